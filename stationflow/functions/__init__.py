@@ -9,6 +9,7 @@ from stationflow.functions.time import (
     ntz_instant,
     utc_date,
     utc_hour,
+    utc_seconds_wall_clock,
     utc_wall_clock,
 )
 

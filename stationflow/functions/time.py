@@ -28,12 +28,22 @@ def ntz_instant(ntz: Column) -> Column:
     return F.timestamp_seconds(F.unix_timestamp(ntz))
 
 
+def _epoch_plus_micros(micros: Column) -> Column:
+    day_us = 86_400_000_000
+    days = F.floor(micros / F.lit(day_us))
+    rest = (micros - days * F.lit(day_us)).cast("decimal(18,0)") / F.lit(1_000_000).cast("decimal(18,0)")
+    interval = F.make_dt_interval(days.cast("int"), F.lit(0), F.lit(0), rest.cast("decimal(18,6)"))
+    return F.expr(_EPOCH_NTZ) + interval
+
+
+def utc_seconds_wall_clock(ts: Column) -> Column:
+    """A TIMESTAMP instant as its UTC wall clock cut to whole seconds, TIMESTAMP_NTZ."""
+    return _epoch_plus_micros(F.unix_seconds(ts) * F.lit(1_000_000))
+
+
 def utc_wall_clock(ts: Column) -> Column:
     """A TIMESTAMP instant as its UTC wall clock, TIMESTAMP_NTZ, microseconds kept."""
-    seconds = F.unix_seconds(ts)
-    micros = F.unix_micros(ts) - seconds * F.lit(1_000_000)
-    whole = F.timestampadd("SECOND", seconds, F.expr(_EPOCH_NTZ))
-    return F.timestampadd("MICROSECOND", micros, whole)
+    return _epoch_plus_micros(F.unix_micros(ts))
 
 
 def utc_date(ts: Column) -> Column:
