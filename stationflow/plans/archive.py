@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 from stationflow.operators.collect import encode_value
 from stationflow.operators.readings import text_readings
 from stationflow.plans.topic import topic_to_readings
-from stationflow.sources.tables import read_table
+from stationflow.sources.tables import read_table, spread
 
 PAIR = ["station_id", "record_time"]
 
 
 def archive(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "archive_objects")
+    return spread(read_table(spark, root, "archive_objects"), keys=("object_key",))
 
 
 def replay_archive_to_readings(spark: SparkSession, root: str) -> DataFrame:

@@ -12,7 +12,7 @@ from stationflow.functions.time import epoch_seconds, utc_hour
 from stationflow.operators.readings import MESSAGE, decode_value, parse_message, reading_columns, topic_readings
 from stationflow.operators.ranking import first_by
 from stationflow.schemas import MESSAGE_FIELDS, READING_COLUMNS, READING_SOURCES
-from stationflow.sources.tables import read_table
+from stationflow.sources.tables import read_table, spread
 from stationflow.sources.topic import from_offsets, offsets_from_time
 
 POSITION = ["partition", "offset"]
@@ -25,7 +25,8 @@ CAST_COLUMNS = [
 
 
 def records(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "topic_records")
+    """Topic records spread over the cluster's cores before their values are parsed."""
+    return spread(read_table(spark, root, "topic_records"), keys=("partition", "offset"))
 
 
 def topic_to_readings(spark: SparkSession, root: str) -> DataFrame:

@@ -17,6 +17,22 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
+def spread(df: DataFrame, keys: tuple[str, ...] = (), min_partitions: int | None = None) -> DataFrame:
+    """``df`` spread over at least ``min_partitions`` tasks (default: the cluster's cores).
+
+    A table stored as a few large row groups scans in a few tasks; before
+    CPU-heavy per-row work (JSON parsing) such input is redistributed round
+    robin, or by a hash of ``keys`` when given (deterministic on retry
+    without sorting the rows first).  Inputs that already have enough
+    splits, as a large topic or archive does, are returned unchanged and are
+    not shuffled.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target, *keys) if keys else df.repartition(target)
+
+
 def stream_path(path: str) -> str:
     """A path the file stream source accepts for ``path``.
 
