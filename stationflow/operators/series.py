@@ -16,13 +16,22 @@ from stationflow.functions.time import epoch_seconds, hour_of
 from stationflow.operators.ranking import first_by
 
 
-def unique_readings(weather: DataFrame) -> DataFrame:
-    """One stored reading per (station_id, record_time): the one with the smallest id."""
+def unique_readings(weather: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """One stored reading per (station_id, record_time): the one with the smallest id.
+
+    ``columns`` names the other columns to keep (default: all); naming them
+    lets the scan read only those, since the aggregate's row struct is opaque
+    to column pruning.
+    """
+    if columns is not None:
+        weather = weather.select("station_id", "record_time", "id", *[c for c in columns if c != "id"])
     return first_by(weather, ["station_id", "record_time"], [F.col("id")])
 
 
-def hourly_series(weather: DataFrame) -> DataFrame:
+def hourly_series(weather: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Per (station_id, hour): the row with the smallest record_time in that hour, then smallest id."""
+    if columns is not None:
+        weather = weather.select("station_id", "record_time", "id", *[c for c in columns if c != "id"])
     with_hour = weather.withColumn("hour", hour_of(F.col("record_time")))
     return first_by(with_hour, ["station_id", "hour"], [F.col("record_time"), F.col("id")])
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationflow.operators.collect import encode_value
+from stationflow.operators.joins import broadcast_if_small
 from stationflow.operators.readings import text_readings
 from stationflow.plans.topic import topic_to_readings
 from stationflow.sources.tables import read_table, spread
@@ -35,7 +36,7 @@ def archive_topic_reconciliation(spark: SparkSession, root: str) -> DataFrame:
         return a.limit(0).select(*PAIR, F.lit(True).alias("in_archive"), F.lit(False).alias("in_topic"))
     t = t.where(F.col("record_time").between(F.lit(bounds["lo"]), F.lit(bounds["hi"])))
     stations = a.select("station_id").distinct()
-    t = t.join(F.broadcast(stations), "station_id", "left_semi").distinct()
+    t = t.join(broadcast_if_small(stations), "station_id", "left_semi").distinct()
     a = a.withColumn("in_archive", F.lit(True))
     t = t.withColumn("in_topic", F.lit(True))
     both = a.join(t, PAIR, "full_outer")

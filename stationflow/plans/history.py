@@ -25,7 +25,7 @@ def weather(spark: SparkSession, root: str) -> DataFrame:
 
 def daily_station_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per station and day: readings, temperature range and mean, precipitation total, top wind."""
-    u = unique_readings(weather(spark, root))
+    u = unique_readings(weather(spark, root), ["temp_c", "precipMM", "windspeed_kmph"])
     return u.groupBy("station_id", F.to_date("record_time").alias("day")).agg(
         F.count(F.lit(1)).alias("readings"),
         F.min("temp_c").alias("min_temp_c"),
@@ -38,7 +38,7 @@ def daily_station_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def degree_days_daily(spark: SparkSession, root: str, base_c: float = 18.0) -> DataFrame:
     """Heating and cooling degree days per station and day against ``base_c``."""
-    u = unique_readings(weather(spark, root)).where(F.col("temp_c").isNotNull())
+    u = unique_readings(weather(spark, root), ["temp_c"]).where(F.col("temp_c").isNotNull())
     daily = u.groupBy("station_id", F.to_date("record_time").alias("day")).agg(
         F.avg(F.col("temp_c").cast("double")).alias("mean_temp_c"))
     base = F.lit(float(base_c))
@@ -100,7 +100,7 @@ def field_completeness(spark: SparkSession, root: str) -> DataFrame:
 
 def wind_direction_distribution(spark: SparkSession, root: str) -> DataFrame:
     """Each station's wind rose: readings per stored direction and their share of the station."""
-    u = unique_readings(weather(spark, root))
+    u = unique_readings(weather(spark, root), ["winddir16point"])
     counts = u.groupBy("station_id", "winddir16point").agg(F.count(F.lit(1)).alias("readings"))
     total = F.sum("readings").over(Window.partitionBy("station_id"))
     return counts.withColumn("share", F.col("readings") / total)
@@ -108,18 +108,18 @@ def wind_direction_distribution(spark: SparkSession, root: str) -> DataFrame:
 
 def rolling_24h_temperature(spark: SparkSession, root: str) -> DataFrame:
     """Per stored reading: count and mean of its station's temperatures in the preceding 24 hours."""
-    u = unique_readings(weather(spark, root)).select("id", "station_id", "record_time", "temp_c")
+    u = unique_readings(weather(spark, root), ["temp_c"]).select("id", "station_id", "record_time", "temp_c")
     stats = trailing_window_stats(u, "temp_c", 86400, "readings_24h", "avg_temp_c_24h")
     return stats.select("id", "station_id", "record_time", "readings_24h", "avg_temp_c_24h")
 
 
-def series(spark: SparkSession, root: str) -> DataFrame:
-    return hourly_series(weather(spark, root))
+def series(spark: SparkSession, root: str, columns: list[str] | None = None) -> DataFrame:
+    return hourly_series(weather(spark, root), columns)
 
 
 def pressure_tendency_3h(spark: SparkSession, root: str) -> DataFrame:
     """Three-hour pressure change per station and hour on the hourly series."""
-    s = series(spark, root).where(F.col("pressure").isNotNull()).select("station_id", "hour", "pressure")
+    s = series(spark, root, ["pressure"]).where(F.col("pressure").isNotNull()).select("station_id", "hour", "pressure")
     earlier = s.select("station_id", (F.col("hour") + F.expr("INTERVAL 3 HOURS")).alias("hour"),
                        F.col("pressure").alias("_p3"))
     return s.join(earlier, ["station_id", "hour"]).select(
@@ -129,7 +129,7 @@ def pressure_tendency_3h(spark: SparkSession, root: str) -> DataFrame:
 
 def interpolate_missing_hours(spark: SparkSession, root: str) -> DataFrame:
     """Single missing hours whose neighbours both have a temperature, filled with their mean."""
-    s = series(spark, root)
+    s = series(spark, root, ["temp_c"])
     hours = s.select("station_id", "hour")
     t = s.where(F.col("temp_c").isNotNull()).select("station_id", "hour", "temp_c")
     before = t.select("station_id", (F.col("hour") + F.expr("INTERVAL 1 HOUR")).alias("hour"),
@@ -143,7 +143,7 @@ def interpolate_missing_hours(spark: SparkSession, root: str) -> DataFrame:
 
 def precipitation_events(spark: SparkSession, root: str) -> DataFrame:
     """Maximal runs of consecutive wet hours per station, with length and total precipitation."""
-    wet = series(spark, root).where(F.col("precipMM") > 0).select("station_id", "hour", "precipMM")
+    wet = series(spark, root, ["precipMM"]).where(F.col("precipMM") > 0).select("station_id", "hour", "precipMM")
     runs = consecutive_runs(wet, "station_id", "hour", "precipMM")
     return runs.select("station_id", "start_hour", "end_hour", "hours", F.col("total").alias("total_precip_mm"))
 
@@ -179,7 +179,7 @@ def backfill_requests(spark: SparkSession, root: str) -> DataFrame:
 
 def temperature_anomalies(spark: SparkSession, root: str, z_limit: float = 3.0) -> DataFrame:
     """Readings more than ``z_limit`` population deviations from their station's same-hour mean."""
-    u = unique_readings(weather(spark, root)).where(F.col("temp_c").isNotNull()) \
+    u = unique_readings(weather(spark, root), ["temp_c"]).where(F.col("temp_c").isNotNull()) \
         .select("id", "station_id", "record_time", "temp_c", F.hour("record_time").alias("_hod"))
     stats = u.groupBy("station_id", "_hod").agg(
         F.avg(F.col("temp_c").cast("double")).alias("_mean"),

@@ -30,7 +30,7 @@ def readings_with_locations(spark: SparkSession, root: str) -> DataFrame:
 
 def hottest_readings_per_country(spark: SparkSession, root: str, k: int = 3) -> DataFrame:
     """The ``k`` hottest stored readings of each resolved country, ties to the smaller id."""
-    u = unique_readings(read_table(spark, root, "weather_data")).where(F.col("temp_c").isNotNull()) \
+    u = unique_readings(read_table(spark, root, "weather_data"), ["temp_c"]).where(F.col("temp_c").isNotNull()) \
         .select("id", "station_id", "record_time", "temp_c")
     located = with_locations(u, chain(spark, root).select("station_id", "country_id")) \
         .where(F.col("country_id").isNotNull())
@@ -40,7 +40,8 @@ def hottest_readings_per_country(spark: SparkSession, root: str, k: int = 3) ->
 
 def monthly_location_rollup(spark: SparkSession, root: str) -> DataFrame:
     """Readings and mean temperature per month at country, continent and all-location level."""
-    u = unique_readings(read_table(spark, root, "weather_data")).select("station_id", "record_time", "temp_c")
+    u = unique_readings(read_table(spark, root, "weather_data"), ["temp_c"]).select(
+        "station_id", "record_time", "temp_c")
     located = with_locations(u, chain(spark, root).select("station_id", "country_id", "continent_id"))
     located = located.withColumn("month", F.trunc("record_time", "month"))
     agg = located.groupingSets(

@@ -33,7 +33,8 @@ VALIDATION_COLUMNS = ["partition", "offset", "station_id", "record_time", "windd
 
 
 def _topic(spark: SparkSession, root: str, work: str) -> DataFrame:
-    return topic_stream(spark, table_path(root, "topic_records"), f"{work}/checkpoint", starting="earliest")
+    return topic_stream(spark, table_path(root, "topic_records"), f"{work}/checkpoint", starting="earliest",
+                        min_partitions=spark.sparkContext.defaultParallelism)
 
 
 def stream_topic_to_readings(spark: SparkSession, root: str) -> DataFrame:

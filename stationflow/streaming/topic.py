@@ -59,13 +59,19 @@ def topic_stream(
     checkpoint: str,
     starting: str | Mapping[tuple[str, int], int] = "latest",
     max_files_per_trigger: int | None = None,
+    min_partitions: int | None = None,
 ) -> DataFrame:
     """The topic records folder as a stream, from the resolved starting offsets.
 
+    ``min_partitions`` spreads each micro-batch over that many tasks by a
+    hash of (partition, offset), for topics stored as a few large files.
     For a Kafka topic use ``sources.topic.read_kafka_topic`` instead; it gives
-    the same columns and Kafka keeps the offsets in the checkpoint itself.
+    the same columns, splits partitions with ``min_partitions`` and keeps
+    the offsets in the checkpoint itself.
     """
     records = read_topic_records(spark, topic_path, stream=True, max_files_per_trigger=max_files_per_trigger)
+    if min_partitions:
+        records = records.repartition(min_partitions, "partition", "offset")
     starts = resolve_starting_offsets(spark, topic_path, checkpoint, starting)
     if not starts:
         return records
