@@ -1,5 +1,5 @@
 """Batch jobs.  Each job takes a session and the folder holding the tables.
 
 Jobs read only the tables they need and return a DataFrame; nothing is
-collected to the driver.  Parameters have the defaults a deployment uses.
+collected to Spark's driver.  Parameters have the defaults a deployment uses.
 """

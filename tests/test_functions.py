@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from stationflow.functions.casts import decimal_number, lenient_integer, parse_record_time
 from stationflow.functions.names import folded_name
-from tests import reference_messages as ref
+from tests import message_rules as ref
 
 INTEGER_CASES = [
     (" 28 ", 28), ("+5", 5), ("28.7", 28), ("-0.9", 0), (".5", 0), ("32767.9", 32767), ("5.", 5),

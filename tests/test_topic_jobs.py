@@ -1,4 +1,4 @@
-"""Topic jobs against a row-by-row Python reference over the whole test tables."""
+"""Topic jobs against a row-by-row Python statement of the message rules, over whole test tables."""
 
 from __future__ import annotations
 
@@ -11,7 +11,7 @@ import pandas as pd
 import pytest
 
 from stationflow.plans import archive, store, topic
-from tests import reference_messages as ref
+from tests import message_rules as ref
 from tests.compare import assert_same_rows, rows_of, spark_rows
 from tests.conftest import data_root
 
