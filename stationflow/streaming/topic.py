@@ -14,6 +14,7 @@ from stationflow.operators.readings import topic_readings
 from stationflow.plans.store import check_readings
 from stationflow.schemas import READING_COLUMNS
 from stationflow.sinks.files import with_record_date
+from stationflow.sinks.jdbc import append_jdbc
 from stationflow.sources import paths
 from stationflow.sources.topic import read_topic_records
 from stationflow.streaming.runner import batch_writer, start, write_batch
@@ -224,3 +225,28 @@ def start_hourly_window_counts(
     )
     return start(counts.writeStream.format("parquet").option("path", sink_path).outputMode("append"),
                  checkpoint, trigger)
+
+
+def start_readings_to_jdbc(
+    records: DataFrame,
+    url: str,
+    table: str,
+    properties: Mapping[str, str],
+    checkpoint: str,
+    trigger: str | None = None,
+    batch_size: int = 1000,
+    num_partitions: int | None = None,
+) -> StreamingQuery:
+    """Append every micro-batch's readings to a JDBC table until stopped.
+
+    Delivery is at least once: a batch replayed after a failure between the
+    insert and the checkpoint commit is inserted again.  Run
+    ``merge_new_readings`` against the table, or use the Parquet sink, where
+    exactly-once output matters.
+    """
+    readings = topic_readings(records)
+
+    def handle(batch: DataFrame, _batch_id: int) -> None:
+        append_jdbc(batch, url, table, properties, batch_size=batch_size, num_partitions=num_partitions)
+
+    return start(readings.writeStream.outputMode("append").foreachBatch(handle), checkpoint, trigger)
