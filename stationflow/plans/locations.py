@@ -75,23 +75,38 @@ def operation_intervals(ops: DataFrame) -> DataFrame:
     return daily.withColumn("_until", F.lead("operation_date").over(w))
 
 
-def as_of_operation(readings: DataFrame, ops: DataFrame) -> DataFrame:
+def as_of_operation(readings: DataFrame, ops: DataFrame, max_broadcast_rows: int | None = None) -> DataFrame:
     """Readings with the station's latest operation on or before the reading's date.
 
-    Operation intervals are broadcast when small and the readings are matched
-    by station and date range without a shuffle; a larger log falls back to a
-    shuffled join on the station.
+    Operation intervals are broadcast when small, and the readings are
+    matched by station and date range without a shuffle.  A larger log is
+    expanded to one row per (station, day) covered by an interval, up to the
+    last reading day, and joined on (station, day), so no join key holds more
+    than one station-day of readings.
     """
     iv = operation_intervals(ops).select(
         F.col("station_id").alias("_op_station"), F.col("id").alias("operation_id"),
         "operation_type", "operation_date", "_until")
     day = F.to_date("record_time")
-    cond = (
-        (readings["station_id"] == F.col("_op_station"))
-        & (F.col("operation_date") <= day)
-        & (F.col("_until").isNull() | (day < F.col("_until")))
-    )
-    return readings.join(broadcast_if_small(iv), cond, "left").drop("_op_station", "_until")
+    limit = {} if max_broadcast_rows is None else {"max_rows": max_broadcast_rows}
+    small = broadcast_if_small(iv, **limit)
+    if small is not iv:
+        cond = (
+            (readings["station_id"] == F.col("_op_station"))
+            & (F.col("operation_date") <= day)
+            & (F.col("_until").isNull() | (day < F.col("_until")))
+        )
+        return readings.join(small, cond, "left").drop("_op_station", "_until")
+    last_day = readings.agg(F.max(day).alias("d")).first()["d"]
+    if last_day is None:
+        return readings.select("*", *[F.lit(None).cast(t).alias(c) for c, t in
+                                      (("operation_id", "bigint"), ("operation_type", "string"),
+                                       ("operation_date", "date"))])
+    end = F.least(F.coalesce(F.date_sub("_until", 1), F.lit(last_day)), F.lit(last_day))
+    daily = iv.where(F.col("operation_date") <= F.lit(last_day)).select(
+        F.col("_op_station").alias("station_id"), "operation_id", "operation_type", "operation_date",
+        F.explode(F.sequence("operation_date", end)).alias("_day"))
+    return readings.withColumn("_day", day).join(daily, ["station_id", "_day"], "left").drop("_day")
 
 
 def station_status_asof(spark: SparkSession, root: str) -> DataFrame:

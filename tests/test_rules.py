@@ -3,12 +3,17 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import functions as F
 
 from stationflow.operators.rules import conform_table, repeated_ids, rule_list, table_rules, with_key_flag
 from stationflow.operators.ranking import bucketed_rank, top_k
-from stationflow.plans.store import dimension_violations, assign_ids
+from stationflow.plans.locations import as_of_operation, operations
+from stationflow.plans.store import assign_ids, dimension_violations
+from stationflow.sources.tables import read_table
+from tests.compare import assert_same_rows, spark_rows
+from tests.conftest import data_root
 
 
 def test_dimension_rules(spark):
@@ -69,3 +74,13 @@ def test_ranks_and_ids(spark):
     ids = assign_ids(with_pos, 1000).collect()
     order = sorted(ids, key=lambda r: (r["record_time"], r["partition"], r["offset"]))
     assert [r["id"] for r in order] == list(range(1001, 1201))
+
+
+def test_as_of_fallback_matches_broadcast(spark):
+    root = os.path.join(data_root(), "odd")
+    readings = read_table(spark, root, "weather_data").select("id", "station_id", "record_time")
+    ops = operations(spark, root)
+    cols = ["id", "station_id", "record_time", "operation_id", "operation_type", "operation_date"]
+    broadcast = as_of_operation(readings, ops).select(*cols)
+    expanded = as_of_operation(readings, ops, max_broadcast_rows=0).select(*cols)
+    assert_same_rows(spark_rows(expanded), spark_rows(broadcast), "as-of fallback")
