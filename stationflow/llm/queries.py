@@ -5,8 +5,12 @@ from __future__ import annotations
 import os
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from stationflow.llm.quality import score_quality
+from stationflow.llm.chat import format_conversations, read_back
+from stationflow.llm.credentials import listed, scan_secrets
 from stationflow.llm.simhash import near_copies
 from stationflow.llm.tokens import count_tokens
 from stationflow.sources.tables import read_table
@@ -14,6 +18,12 @@ from stationflow.sources.tables import read_table
 # Context length that document token counts are held against.
 TOKEN_LIMIT = 512
 
+# Score from which a document counts as good.
+QUALITY_THRESHOLD = 0.7
+
+# Tokens of a chat training window, and of the earlier turns it may repeat.
+CHAT_BUDGET, CHAT_HISTORY = 1024, 256
+
 # SimHash runs of words, and the bits in which near copies may differ.
 SIMHASH_WORDS, SIMHASH_BITS = 4, 4
 
@@ -31,3 +41,32 @@ def document_near_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
 def document_token_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Token count of every document, to plan budgets and find over-long texts."""
     return count_tokens(read_table(spark, sf_dir, "documents"), tokenizer_text("byte_bpe_50k.json"), TOKEN_LIMIT)
+
+
+def learnable(labels: DataFrame) -> DataFrame:
+    """Labels that models may learn from; a quarter of all ids is held out for tests."""
+    return labels.where(~held_out())
+
+
+def held_out() -> Column:
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+
+
+def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Quality score of every document, with the rows marked that the model never learned from."""
+    scores = score_quality(read_table(spark, sf_dir, "documents"), learnable(read_table(spark, sf_dir, "labels")), QUALITY_THRESHOLD)
+    return scores.select("doc_id", held_out().alias("held_out"), "score", "predicted")
+
+
+def document_secrets(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Secrets in every document: counts per pattern, a digest to compare scans, and all spans."""
+    found = scan_secrets(read_table(spark, sf_dir, "documents")).select("doc_id", "spans")
+    fixed = F.filter("spans", lambda s: s["kind"] != "novel")
+    counts = [F.size(F.filter("spans", lambda s, k=kind: s["kind"] == k)).cast("long").alias(f"n_{kind}")
+              for kind in ("assign", "access", "hex")]
+    return found.select("doc_id", *counts, F.sha2(listed(fixed), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+
+
+def conversation_digests(conversations: DataFrame) -> DataFrame:
+    """Format all conversations for training, and digest what the formatted text gives back."""
+    return read_back(format_conversations(conversations, tokenizer_text("byte_bpe_50k.json"), CHAT_BUDGET, CHAT_HISTORY))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import re
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +27,8 @@ _NOT_BY_SPACE = re.compile(r"\s\s|\0")
 REMEMBERED = 300_000
 
 
-def _counter(tokenizer_json: str):
+def token_counter(tokenizer_json: str) -> Callable[[pa.RecordBatch], pa.RecordBatch]:
+    """A function from batches with ``id`` and ``text`` to batches with ``id`` and ``n_tokens``."""
     import regex
 
     from stationflow.llm.bpe import RankMerger
@@ -91,7 +93,7 @@ def count_tokens(docs: DataFrame, tokenizer_json: str, limit: int, id_column: st
     id_type = texts.schema["id"].dataType.simpleString()
 
     def make():
-        count = _counter(tokenizer_json)
+        count = token_counter(tokenizer_json)
 
         def apply(batch: pa.RecordBatch) -> pa.RecordBatch:
             counted = count(batch)
