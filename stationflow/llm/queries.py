@@ -62,7 +62,8 @@ def document_secrets(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Secrets in every document: counts per pattern, a digest to compare scans, and all spans."""
     found = scan_secrets(read_table(spark, sf_dir, "documents")).select("doc_id", "spans")
     fixed = F.filter("spans", lambda s: s["kind"] != "novel")
-    counts = [F.size(F.filter("spans", lambda s, k=kind: s["kind"] == k)).cast("long").alias(f"n_{kind}")
+    kinds = F.transform("spans", lambda s: s["kind"])
+    counts = [(F.size("spans") - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}")
               for kind in ("assign", "access", "hex")]
     return found.select("doc_id", *counts, F.sha2(listed(fixed), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
 
