@@ -8,6 +8,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stationflow.llm.packing import pack_documents
 from stationflow.llm.quality import score_quality
 from stationflow.llm.chat import format_conversations, read_back
 from stationflow.llm.credentials import listed, scan_secrets
@@ -24,6 +25,9 @@ QUALITY_THRESHOLD = 0.7
 # Tokens of a chat training window, and of the earlier turns it may repeat.
 CHAT_BUDGET, CHAT_HISTORY = 1024, 256
 
+# Ids of a packed training sequence.
+SEQUENCE_LENGTH = 2048
+
 # SimHash runs of words, and the bits in which near copies may differ.
 SIMHASH_WORDS, SIMHASH_BITS = 4, 4
 
@@ -71,3 +75,8 @@ def document_secrets(spark: SparkSession, sf_dir: str) -> DataFrame:
 def conversation_digests(conversations: DataFrame) -> DataFrame:
     """Format all conversations for training, and digest what the formatted text gives back."""
     return read_back(format_conversations(conversations, tokenizer_text("byte_bpe_50k.json"), CHAT_BUDGET, CHAT_HISTORY))
+
+
+def packed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Where each piece of every document stands in the packed training sequences."""
+    return pack_documents(read_table(spark, sf_dir, "documents"), tokenizer_text("word_bpe_49k.json"), SEQUENCE_LENGTH)
