@@ -8,6 +8,8 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stationflow.llm.decontamination import find_leaks
+from stationflow.llm.licenses import scan_licenses
 from stationflow.llm.packing import pack_documents
 from stationflow.llm.quality import score_quality
 from stationflow.llm.chat import format_conversations, read_back
@@ -80,3 +82,13 @@ def conversation_digests(conversations: DataFrame) -> DataFrame:
 def packed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Where each piece of every document stands in the packed training sequences."""
     return pack_documents(read_table(spark, sf_dir, "documents"), tokenizer_text("word_bpe_49k.json"), SEQUENCE_LENGTH)
+
+
+def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Documents that hold items of the benchmark, with the share of each item they hold."""
+    return find_leaks(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "benchmark"))
+
+
+def document_licenses(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Licenses that documents state, to keep texts out that may not be used."""
+    return scan_licenses(read_table(spark, sf_dir, "documents"))
