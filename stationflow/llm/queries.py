@@ -14,6 +14,7 @@ from stationflow.llm.packing import pack_documents
 from stationflow.llm.quality import score_quality
 from stationflow.llm.chat import format_conversations, read_back
 from stationflow.llm.credentials import listed, scan_secrets
+from stationflow.llm.repeats import remove_repeats
 from stationflow.llm.simhash import near_copies
 from stationflow.llm.tokens import count_tokens
 from stationflow.sources.tables import read_table
@@ -30,6 +31,9 @@ CHAT_BUDGET, CHAT_HISTORY = 1024, 256
 # Ids of a packed training sequence.
 SEQUENCE_LENGTH = 2048
 
+# Length from which a repeated passage is removed.
+PASSAGE_BYTES = 200
+
 # SimHash runs of words, and the bits in which near copies may differ.
 SIMHASH_WORDS, SIMHASH_BITS = 4, 4
 
@@ -92,3 +96,11 @@ def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
 def document_licenses(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Licenses that documents state, to keep texts out that may not be used."""
     return scan_licenses(read_table(spark, sf_dir, "documents"))
+
+
+def unrepeated_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What remains of every document without the passages that it shares, as counts and a digest."""
+    kept = remove_repeats(read_table(spark, sf_dir, "documents"), PASSAGE_BYTES)
+    removed = F.col("n_bytes") - F.length("kept")
+    return kept.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"),
+                       F.sha2("kept", 256).alias("kept_sha256"))
