@@ -29,7 +29,19 @@ CROSSOVERS, INJECTED = 24, 0.05
 REOPENED = 8
 
 # Words whose ids a task remembers from one batch to the next.
-REMEMBERED = 200_000
+REMEMBERED = 300_000
+
+# Signs that often end a word; the tokenizer never joins them with letters.
+_SIGNS = ",.!?;:*$&%#"
+
+
+def _parts(word: str) -> tuple[str, str]:
+    """A plain word in lower case, which is all that the tokenizer sees, and the signs after it."""
+    core = word.rstrip(_SIGNS)
+    # Only letters are safe to cut after and to change; capital sigma has two small forms.
+    if not core.isalpha() or "\u03a3" in core:
+        return word, ""
+    return core.lower(), word[len(core):]
 
 
 def _piece_reader(tokenizer_json: str, length: int, with_ids: bool) -> Callable[[pa.RecordBatch], pa.RecordBatch]:
@@ -41,18 +53,21 @@ def _piece_reader(tokenizer_json: str, length: int, with_ids: bool) -> Callable[
     known: dict[str, list[int]] = {}
 
     def ids_of(texts: list[str | None]) -> list[np.ndarray]:
-        # No token crosses a space, so each distinct word is encoded once.
+        # No token crosses white space, so each distinct word is encoded once.
         nonlocal known
         seen: dict[str, int] = {}
         flat: list[int] = []
         ends = [0]
         for text in texts:
-            flat += [seen.setdefault(word, len(seen)) for word in (text or "").split(" ")]
+            flat += [seen.setdefault(word, len(seen)) for word in (text or "").replace("\n", " ").split(" ")]
             ends.append(len(flat))
-        new = [word for word in seen if word not in known]
+        parts = [_parts(word) for word in seen]
+        new = [part for part in dict.fromkeys(chain.from_iterable(parts)) if part not in known]
         fresh = dict(zip(new, (e.ids for e in tokenizer.encode_batch_fast(new, add_special_tokens=False)), strict=True))
-        words = [fresh[w] if w in fresh else known[w] for w in seen]
-        known = known | fresh if len(known) + len(fresh) <= REMEMBERED else fresh
+        known.update(fresh)
+        words = [known[core] + known[signs] if signs else known[core] for core, signs in parts]
+        if len(known) > REMEMBERED:
+            known = fresh
         sizes = np.fromiter(map(len, words), dtype=np.int64, count=len(words))
         table = np.fromiter(chain.from_iterable(words), dtype="<u4", count=int(sizes.sum()))
         starts = np.cumsum(sizes) - sizes
