@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import math
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stationflow.llm.batches import stored
-from stationflow.llm.shingles import SIMILARITY, containment, lowest_nearby, shingle_hashes, sketch
+from stationflow.llm.shingles import SIMILARITY, find_passages, shingle_hashes
 
 # Hashes per item.  A window is at most 1.9 times as long as its items, so an
 # item that it holds to four fifths has a Jaccard similarity of 0.38 or more,
@@ -16,13 +19,13 @@ BANDS = 24
 # Items whose lengths differ by less than this ratio share their windows.
 SIZE_RATIO = 1.5
 
-# Bytes of item shingles up to which they are sent to all executors.
-BROADCAST_BYTES = 64 << 20
+# Items searched for in one pass over the documents; more items take more passes.
+ITEMS_PER_PASS = 4000
 
 
 def _items(benchmark: DataFrame, id_column: str, text_column: str) -> DataFrame:
     """Items with their shingles and the window length of their size class."""
-    items = benchmark.select(F.col(id_column).alias("item"), shingle_hashes(F.col(text_column)).alias("part")).where("size(part) > 0")
+    items = benchmark.select(F.col(id_column).alias("passage"), shingle_hashes(F.col(text_column)).alias("part")).where("size(part) > 0")
     longest = F.ceil(F.pow(F.lit(SIZE_RATIO), F.ceil(F.log(F.size("part")) / F.log(F.lit(SIZE_RATIO)) - 1e-9)))
     return items.distinct().withColumn("width", F.ceil(longest * 1.25).cast("int"))
 
@@ -44,19 +47,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = SIMILA
     a document of just these words.  Rows with a null id match as a null id,
     repeated rows give one pair, and empty tables give an empty result.
     """
-    items = stored(_items(benchmark, item_id_column, item_text_column), "items")
-    shingles = items.agg(F.coalesce(F.sum(F.size("part") + 8), F.lit(0))).first()[0]
-    side = F.broadcast if shingles * 8 * BANDS <= BROADCAST_BYTES else (lambda df: df)
-    lows = items.select("item", "width", F.explode(sketch(F.col("part"), BANDS)).alias("s")).select(
-        "item", "width", "s.band", "s.low", F.col("s.shingle").alias("key"))
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    places = texts.select("id", F.posexplode(shingle_hashes(F.col("text"))).alias("place", "shingle"))
-    hits = places.join(side(lows), F.col("shingle") == F.col("key")).groupBy(F.col("id").alias("hit_id")).agg(
-        F.collect_set(F.struct("item", "width", "band", "low", "place")).alias("hits"))
-    near = texts.join(stored(hits, "hits"), F.col("id").eqNullSafe(F.col("hit_id"))).select(
-        "id", "hits", shingle_hashes(F.col("text")).alias("whole"))
-    agreeing = F.filter("hits", lambda h: lowest_nearby(F.col("whole"), h["place"], h["band"], h["low"], h["width"]))
-    pairs = near.select("id", "whole", F.explode(F.array_distinct(F.transform(agreeing, lambda h: h["item"]))).alias("found"))
-    checked = pairs.join(side(items), F.col("found").eqNullSafe(F.col("item")))
-    return checked.select(F.col("id").alias(id_column), "item", containment(F.col("part"), F.col("whole")).alias("containment")).where(
-        F.col("containment") >= similarity).distinct()
+    items = stored(_items(benchmark, item_id_column, item_text_column), "items")
+    passes = math.ceil(items.count() / ITEMS_PER_PASS) or 1
+    found = [find_passages(texts, items.where(F.pmod(F.xxhash64("part"), F.lit(passes)) == k), BANDS, similarity) for k in range(passes)]
+    return reduce(DataFrame.unionByName, found).select(F.col("id").alias(id_column), F.col("passage").alias("item"), "containment")

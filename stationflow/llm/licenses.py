@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stationflow.llm.shingles import SIMILARITY, containment, lowest_nearby, shingle_hashes, sketch
+from stationflow.llm.shingles import SIMILARITY, find_passages, shingle_hashes
 
 # Statements by which software and texts name their license, with the SPDX
 # name of each: short notices, standard file headers and opening grants.
@@ -47,26 +47,19 @@ BANDS = 24
 
 
 def _templates(docs: DataFrame, templates: Sequence[tuple[str, str]]) -> DataFrame:
-    rows = F.array(*[F.struct(F.lit(i).alias("template"), F.lit(name).alias("license"), F.lit(text).alias("notice"))
+    rows = F.array(*[F.struct(F.lit(i).alias("passage"), F.lit(name).alias("license"), F.lit(text).alias("notice"))
                      for i, (name, text) in enumerate(templates)])
     table = docs.sparkSession.range(1).select(F.inline(rows)).withColumn("part", shingle_hashes(F.col("notice")))
     return table.withColumn("width", F.ceil(F.size("part") * 1.25).cast("int")).drop("notice")
 
 
-def _at(shingles: Column, keys: list[int]) -> Column:
-    """Places of the shingles that are the smallest of some template under some band."""
-    return F.filter(F.transform(shingles, lambda s, i: F.struct(s.alias("shingle"), i.alias("place"))), lambda p: p["shingle"].isin(keys))
-
-
 def scan_licenses(docs: DataFrame, templates: Sequence[tuple[str, str]] = TEMPLATES, similarity: float = SIMILARITY,
                   id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """License statements that each whole text holds, wherever they stand.
 
     MinHash bands over overlapping windows of the text retrieve the
-    templates.  A band can only agree where the text has the template's own
-    smallest shingle, so windows are hashed around these places alone.
-    Exact containment of word shingles then verifies each retrieved
-    template.  ``templates`` are (license, text) pairs, a list made by hand.
+    templates, and exact containment of word shingles verifies each of them.
+    ``templates`` are (license, text) pairs, a list made by hand.
 
     Returns the id, ``license`` and ``containment`` (of the best template),
     one row per document and license it states; other columns are ignored.
@@ -75,13 +68,6 @@ def scan_licenses(docs: DataFrame, templates: Sequence[tuple[str, str]] = TEMPLA
     result.
     """
     table = _templates(docs, templates)
-    bands = table.select("template", "width", F.inline(sketch(F.col("part"), BANDS)))
-    keys = [row[0] for row in bands.select("shingle").distinct().collect()]
-    # The explodes keep the hashes of a text from being computed once per use.
-    texts = docs.select(F.col(id_column).alias("id"), F.explode(F.array(shingle_hashes(F.col(text_column)))).alias("whole"))
-    places = texts.select("id", "whole", F.explode(_at(F.col("whole"), keys)).alias("at"))
-    agreeing = places.join(F.broadcast(bands), F.col("at.shingle") == F.col("shingle")).where(
-        lowest_nearby(F.col("whole"), F.col("at.place"), F.col("band"), F.col("low"), F.col("width")))
-    checked = agreeing.select("id", "whole", "template").join(F.broadcast(table), "template").select(
-        "id", "license", containment(F.col("part"), F.col("whole")).alias("containment")).where(F.col("containment") >= similarity)
-    return checked.groupBy(F.col("id").alias(id_column), "license").agg(F.max("containment").alias("containment"))
+    texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
+    found = find_passages(texts, table.drop("license"), BANDS, similarity).join(F.broadcast(table.select("passage", "license")), "passage")
+    return found.groupBy(F.col("id").alias(id_column), "license").agg(F.max("containment").alias("containment"))

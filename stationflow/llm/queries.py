@@ -17,6 +17,7 @@ from stationflow.llm.credentials import listed, scan_secrets
 from stationflow.llm.repeats import remove_repeats
 from stationflow.llm.simhash import near_copies
 from stationflow.llm.tokens import count_tokens
+from stationflow.llm.vectors import near_vectors
 from stationflow.sources.tables import read_table
 
 # Context length that document token counts are held against.
@@ -34,6 +35,9 @@ SEQUENCE_LENGTH = 2048
 # Length from which a repeated passage is removed.
 PASSAGE_BYTES = 200
 
+# Cosine from which two embeddings are near copies.
+COSINE = 0.95
+
 # SimHash runs of words, and the bits in which near copies may differ.
 SIMHASH_WORDS, SIMHASH_BITS = 4, 4
 
@@ -104,3 +108,8 @@ def unrepeated_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     removed = F.col("n_bytes") - F.length("kept")
     return kept.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"),
                        F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def near_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Links and groups of near copies among all embeddings."""
+    return near_vectors(read_table(spark, sf_dir, "embeddings"), COSINE)

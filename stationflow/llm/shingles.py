@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Words per shingle, and the share of a passage's shingles that makes a match.
@@ -52,3 +52,29 @@ def lowest_nearby(shingles: Column, place: Column, band: Column, low: Column, wi
 def containment(part: Column, whole: Column) -> Column:
     """Share of the distinct shingles of ``part`` that ``whole`` holds as well."""
     return F.size(F.array_intersect(part, whole)) / F.size(F.array_distinct(part))
+
+
+def find_passages(texts: DataFrame, passages: DataFrame, bands: int, similarity: float) -> DataFrame:
+    """Pairs of a text and a passage whose shingles it holds to ``similarity`` or more.
+
+    ``texts`` has ``id`` and ``text``; ``passages`` has ``passage``, its
+    shingles ``part`` and the ``width`` of the windows it is compared with,
+    and is small enough to be sent to all executors.
+
+    A passage is retrieved when a window of the text has the same MinHash in
+    one of ``bands``.  That can only be where the text holds the passage's
+    own smallest shingle, so windows are hashed around these places alone.
+    What is retrieved is verified by exact containment.  Texts stay where
+    they are: nothing but the pairs found is shuffled.
+    """
+    lows = passages.select("passage", "width", F.inline(sketch(F.col("part"), bands)))
+    keys = [row[0] for row in lows.select("shingle").distinct().collect()]
+    # Behind an explode, the hashes of a text are computed once and not once per use.
+    hashed = texts.select("id", F.explode(F.array(shingle_hashes(F.col("text")))).alias("whole"))
+    marked = F.transform("whole", lambda s, i: F.struct(s.alias("shingle"), i.alias("place")))
+    places = hashed.select("id", "whole", F.explode(F.filter(marked, lambda p: p["shingle"].isin(keys))).alias("at"))
+    agreeing = places.join(F.broadcast(lows), F.col("at.shingle") == F.col("shingle")).where(
+        lowest_nearby(F.col("whole"), F.col("at.place"), F.col("band"), F.col("low"), F.col("width")))
+    checked = agreeing.select("id", "whole", "passage").join(F.broadcast(passages), "passage")
+    return checked.select("id", "passage", containment(F.col("part"), F.col("whole")).alias("containment")).where(
+        F.col("containment") >= similarity).groupBy("id", "passage").agg(F.max("containment").alias("containment"))
