@@ -141,6 +141,16 @@ def scan_secrets(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     return map_texts(texts, make, schema).withColumnRenamed("id", id_column)
 
 
+def redact_secrets(docs: DataFrame, text_column: str = "text") -> DataFrame:
+    """The same rows and columns, with every secret in the texts replaced by a mark."""
+    def make() -> Callable[[pa.RecordBatch], pa.RecordBatch]:
+        def apply(batch: pa.RecordBatch) -> pa.RecordBatch:
+            clean = [redact(text, find_secrets(text)) if text else text for text in batch.column(text_column).to_pylist()]
+            return batch.set_column(batch.schema.get_field_index(text_column), text_column, pa.array(clean, pa.string()))
+        return apply
+    return map_texts(docs, make, docs.schema, column=text_column)
+
+
 def listed(spans: Column) -> Column:
     """Spans written as ``kind:start:end``, comma-joined."""
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")

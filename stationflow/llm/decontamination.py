@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stationflow.llm.batches import stored
+from stationflow.llm.batches import spare_name, stored
 from stationflow.llm.shingles import SIMILARITY, find_passages, shingle_hashes
 
 # Hashes per item.  A window is at most 1.9 times as long as its items, so an
@@ -52,3 +52,16 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = SIMILA
     passes = math.ceil(items.count() / ITEMS_PER_PASS) or 1
     found = [find_passages(texts, items.where(F.pmod(F.xxhash64("part"), F.lit(passes)) == k), BANDS, similarity) for k in range(passes)]
     return reduce(DataFrame.unionByName, found).select(F.col("id").alias(id_column), F.col("passage").alias("item"), "containment")
+
+
+def drop_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = SIMILARITY, id_column: str = "doc_id",
+               text_column: str = "text") -> DataFrame:
+    """The documents that hold no benchmark item, with all their columns.
+
+    Documents are told apart by id and text, so a row without id goes only
+    when its own text leaks.
+    """
+    key = spare_name(docs, "key")
+    keyed = docs.withColumn(key, F.struct(F.col(id_column), F.xxhash64(text_column)))
+    leaks = find_leaks(keyed, benchmark, similarity, id_column=key, text_column=text_column)
+    return keyed.join(leaks.select(key).distinct(), key, "left_anti").select(docs.columns)

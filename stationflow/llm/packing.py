@@ -11,6 +11,7 @@ from itertools import chain
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -52,36 +53,33 @@ def _piece_reader(tokenizer_json: str, length: int, with_ids: bool) -> Callable[
     tokenizer = Tokenizer.from_str(tokenizer_json)
     known: dict[str, list[int]] = {}
 
-    def ids_of(texts: list[str | None]) -> list[np.ndarray]:
+    def ids_of(texts: pa.Array) -> list[np.ndarray]:
         # No token crosses white space, so each distinct word is encoded once.
         nonlocal known
-        seen: dict[str, int] = {}
-        flat: list[int] = []
-        ends = [0]
-        for text in texts:
-            flat += [seen.setdefault(word, len(seen)) for word in (text or "").replace("\n", " ").split(" ")]
-            ends.append(len(flat))
-        parts = [_parts(word) for word in seen]
-        new = [part for part in dict.fromkeys(chain.from_iterable(parts)) if part not in known]
+        split = pc.split_pattern(pc.replace_substring(texts.fill_null(""), "\n", " "), " ")
+        words = split.flatten().dictionary_encode()
+        parts = [part for word in words.dictionary.to_numpy(zero_copy_only=False).tolist() for part in _parts(word)]
+        new = [part for part in dict.fromkeys(parts) if part not in known]
         fresh = dict(zip(new, (e.ids for e in tokenizer.encode_batch_fast(new, add_special_tokens=False)), strict=True))
         known.update(fresh)
-        words = [known[core] + known[signs] if signs else known[core] for core, signs in parts]
+        ids = [known[part] for part in parts]
         if len(known) > REMEMBERED:
             known = fresh
-        sizes = np.fromiter(map(len, words), dtype=np.int64, count=len(words))
-        table = np.fromiter(chain.from_iterable(words), dtype="<u4", count=int(sizes.sum()))
-        starts = np.cumsum(sizes) - sizes
-        result = []
-        for a, b in zip(ends, ends[1:], strict=False):
-            at = np.array(flat[a:b], dtype=np.int64)
-            n = sizes[at]
-            place = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
-            result.append(np.append(table[np.repeat(starts[at], n) + place], np.uint32(END_ID)))
+        table = np.fromiter(chain.from_iterable(ids), dtype="<u4")
+        ends = np.cumsum(np.fromiter(map(len, ids), dtype=np.int64, count=len(ids)))[1::2]
+        starts = np.append(0, ends[:-1])
+        result, at = [], words.indices.to_numpy()
+        offsets = split.offsets.to_numpy() - split.offsets[0].as_py()
+        for a, b in zip(offsets, offsets[1:], strict=False):
+            first = starts[at[a:b]]
+            n = ends[at[a:b]] - first
+            place = np.arange(n.sum()) + np.repeat(first - np.cumsum(n) + n, n)
+            result.append(np.append(table[place], np.uint32(END_ID)))
         return result
 
     def read(batch: pa.RecordBatch) -> pa.RecordBatch:
         rows = []
-        for key, ids in zip(batch.column("id").to_pylist(), ids_of(batch.column("text").to_pylist()), strict=True):
+        for key, ids in zip(batch.column("id").to_pylist(), ids_of(batch.column("text")), strict=True):
             for number, start in enumerate(range(0, len(ids), length)):
                 part = ids[start:start + length]
                 rows.append((key, number, start, len(part), zlib.crc32(part.tobytes()), part if with_ids else None))

@@ -7,6 +7,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -132,6 +134,12 @@ def _scorer(slopes: np.ndarray, bias: float):
     return score
 
 
+def _fitted(docs: DataFrame, labels: DataFrame, per_class: int, id_column: str, text_column: str, label_column: str) -> Broadcast:
+    model = _model(docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")),
+                   labels.select(F.col(id_column).alias("id"), F.col(label_column).alias("label")), per_class)
+    return docs.sparkSession.sparkContext.broadcast(model)
+
+
 def score_quality(docs: DataFrame, labels: DataFrame, threshold: float, per_class: int = TRAIN_PER_CLASS,
                   id_column: str = "doc_id", text_column: str = "text", label_column: str = "quality") -> DataFrame:
     """Probability that each whole text has label 1, from its words alone.
@@ -149,7 +157,26 @@ def score_quality(docs: DataFrame, labels: DataFrame, threshold: float, per_clas
     classes every score follows the labels' mean (0.5 without any).
     """
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    slopes, bias = _model(texts, labels.select(F.col(id_column).alias("id"), F.col(label_column).alias("label")), per_class)
-    model = docs.sparkSession.sparkContext.broadcast((slopes, bias))
+    model = _fitted(docs, labels, per_class, id_column, text_column, label_column)
     scored = map_texts(texts, lambda: _scorer(*model.value), f"id {texts.schema['id'].dataType.simpleString()}, score double")
     return scored.select(F.col("id").alias(id_column), "score", (F.col("score") >= threshold).cast("int").alias("predicted"))
+
+
+def drop_poor(docs: DataFrame, labels: DataFrame, threshold: float, per_class: int = TRAIN_PER_CLASS, id_column: str = "doc_id",
+              text_column: str = "text", label_column: str = "quality") -> DataFrame:
+    """The documents that ``score_quality`` gives ``threshold`` or more, with all their columns.
+
+    Rows are filtered where they are read.  Null and empty texts, which have
+    nothing to judge, follow the model's constant; repeated rows share their fate.
+    """
+    model = _fitted(docs, labels, per_class, id_column, text_column, label_column)
+
+    def make():
+        score = _scorer(*model.value)
+
+        def apply(batch: pa.RecordBatch) -> pa.RecordBatch:
+            texts = batch.column(text_column)
+            scores = score(pa.record_batch([pa.nulls(len(texts)), texts], names=["id", "text"])).column("score")
+            return batch.filter(pc.greater_equal(scores, threshold))
+        return apply
+    return map_texts(docs, make, docs.schema, column=text_column)

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 from itertools import combinations
 
 import numpy as np
@@ -11,8 +10,9 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
-from stationflow.llm.batches import map_texts, stored
+from stationflow.llm.batches import map_texts, spare_name, stored
 from stationflow.llm.components import components, local_roots
 
 # Spark's seed for XXH64; any fixed seed would do.
@@ -130,3 +130,15 @@ def near_copies(docs: DataFrame, words: int, max_bits: int, id_column: str = "do
         F.col("fingerprint").alias("mark"), F.coalesce("component", "id").alias("component_id"))
     return marks.join(named, (F.col("fingerprint") == F.col("mark")) & F.col("id").isNotNull(), "left").select(
         F.col("id").alias(id_column), F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def drop_near_copies(docs: DataFrame, words: int, max_bits: int, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """One document of each group of near copies, with all its columns: the one with the smallest id.
+
+    Of rows that repeat an id, one stays.  Rows without id all stay.
+    """
+    single = docs.join(near_copies(docs, words, max_bits, id_column, text_column).where(F.col(id_column) != F.col("component_id"))
+                      .select(id_column).distinct(), id_column, "left_anti").select(docs.columns)
+    rank = F.row_number().over(Window.partitionBy(id_column).orderBy(id_column))
+    number = spare_name(docs, "number")
+    return single.withColumn(number, rank).where((F.col(number) == 1) | F.col(id_column).isNull()).drop(number)
