@@ -18,7 +18,7 @@ from stationflow.llm.suffixes import common_prefix_groups
 GRAM = 40
 
 # Bytes of segments that one task sorts at a time, about; it needs 70 times as much memory.
-SORTED_BYTES = 2 << 20
+SORTED_BYTES = 1 << 19
 
 # Different segments with one key from which their passages are compared one by one.
 CROWDED = 10_000

@@ -4,28 +4,32 @@ from __future__ import annotations
 
 import numpy as np
 
-# Symbols packed into the first sort key: seven of nine bits each.
-_PACKED, _BITS = 7, 9
-
-
 def suffix_order(symbols: np.ndarray, depth: int) -> np.ndarray:
-    """Suffix starts in the order of their first ``depth`` symbols at least (prefix doubling)."""
+    """Suffix starts in the order of their first ``depth`` symbols at least.
+
+    Symbols count up from 0.  Sort keys hold as many symbols as fit into 63
+    bits, then the ranks of two or three neighbouring prefixes, so that the
+    sorted length at least doubles each time.
+    """
     n = len(symbols)
-    padded = np.append(symbols, np.zeros(_PACKED, dtype=np.int64)).astype(np.uint64)
-    keys = np.zeros(n, dtype=np.uint64)
-    for i in range(_PACKED):
-        keys = keys << np.uint64(_BITS) | padded[i:i + n]
-    length = _PACKED
+    bits = max(1, int(symbols.max()).bit_length())
+    joined, step = 63 // bits, 1
+    ranks, length = symbols, joined
     while True:
+        padded = np.append(ranks, np.zeros(joined * step, dtype=np.int64))
+        keys = padded[:n].copy()
+        for i in range(1, joined):
+            keys <<= bits
+            keys |= padded[i * step:i * step + n]
         order = np.argsort(keys)
         keys = keys[order]
-        rank = np.empty(n, dtype=np.int64)
-        rank[order] = np.cumsum(np.append(False, keys[1:] != keys[:-1]))
-        if length >= depth or rank[order[-1]] == n - 1:
+        ranks = np.empty(n, dtype=np.int64)
+        ranks[order] = np.cumsum(np.append(True, keys[1:] != keys[:-1]))
+        if length >= depth or ranks[order[-1]] == n:
             return order
-        following = np.append(rank[length:] + 1, np.zeros(min(length, n), dtype=np.int64))
-        keys = (rank << 32 | following).astype(np.uint64)
-        length *= 2
+        bits = n.bit_length()
+        joined, step = 3 if bits <= 21 else 2, length
+        length *= joined
 
 
 def common_prefix_groups(data: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
@@ -38,7 +42,9 @@ def common_prefix_groups(data: np.ndarray, least: int) -> tuple[np.ndarray, np.n
     increasing order, each boundary once, and the search stops at ``least``:
     boundaries that are still open then have longer common prefixes.
     """
-    symbols = np.append(data.astype(np.int64) + 1, 0)
+    used = np.zeros(257, dtype=np.int64)
+    used[1:][data] = 1
+    symbols = np.append(np.cumsum(used)[1:][data], 0)
     n = len(symbols)
     order = suffix_order(symbols, least + 1)
     place = np.empty(n, dtype=np.int64)
@@ -50,11 +56,11 @@ def common_prefix_groups(data: np.ndarray, least: int) -> tuple[np.ndarray, np.n
     shorter = place[(order + 1) % n]
     same = np.flatnonzero(symbols[order[1:]] == symbols[order[:-1]]) + 1
     before[shorter[same]] = shorter[same - 1]
-    closed = np.zeros(n, dtype=bool)
-    closed[0] = True
+    closed = np.zeros(n + 1, dtype=bool)
+    closed[[0, n]] = True
     new = np.array([0])
     for _ in range(least):
-        bounds = np.append(np.flatnonzero(closed), n)
+        bounds = np.flatnonzero(closed)
         width = bounds[np.searchsorted(bounds, new, side="right")] - new
         start = np.repeat(new, width)
         inside = start + np.arange(len(start)) - np.repeat(np.cumsum(width) - width, width)
@@ -63,4 +69,4 @@ def common_prefix_groups(data: np.ndarray, least: int) -> tuple[np.ndarray, np.n
         closed[new] = True
         if not len(new):
             break
-    return order, np.cumsum(closed)
+    return order, np.cumsum(closed[:n])
