@@ -201,11 +201,13 @@ def remove_repeats(docs: DataFrame, least: int, id_column: str = "doc_id", text_
     data = F.coalesce(F.col(text_column), F.lit("")).cast("binary")
     texts = docs.select(F.col(id_column).cast("long").alias("id"), data.alias("data"), F.crc32(data).alias("check"))
     rows = _segment_rows(texts, least)
-    common = rows.groupBy("key").count().where("count > 1").select("key")
+    # Written, the keys are a plain table, whose joins Spark can split where a key is hot.
+    common = stored(rows.groupBy("key").count().where("count > 1").select("key"), "common")
     shared = stored(rows.join(common, "key", "left_semi"), "shared")
     distinct = shared.groupBy("key", "mark").agg(
         F.count("*").alias("copies"), *[F.first(c).alias(c) for c in ("id", "check", "start", "passages")])
-    crowds = distinct.groupBy("key").count().where(F.col("count") > CROWDED).select("key", F.lit(True).alias("crowd"))
+    distinct = stored(distinct, "distinct")
+    crowds = stored(distinct.groupBy("key").count().where(F.col("count") > CROWDED).select("key", F.lit(True).alias("crowd")), "crowds")
     wanted = distinct.join(crowds, "key", "left").withColumn("crowded", F.coalesce("crowd", F.lit(False)))
     parts = stored(_cut(texts, wanted, least), "segments")
     found = _sorted_segments(parts.where("NOT crowded"), least).unionByName(_single_passages(parts.where("crowded"), least))
