@@ -108,6 +108,8 @@ def _model(docs: DataFrame, labels: DataFrame, per_class: int) -> tuple[np.ndarr
         slopes, bias = train([r[1] for r in rows], [r[2] for r in rows])
         yield pa.record_batch([pa.array([slopes.astype(np.float32).tobytes()]), pa.array([bias])], names=["slopes", "bias"])
     model = sample.repartition(1).mapInArrow(fit, "slopes binary, bias double").first()
+    if model is None:  # Spark runs no task over an empty sample
+        return train([], [])
     # The sample holds the classes in equal parts; the constant returns to their shares.
     counts = {r["label"]: r["count"] for r in usable.groupBy("label").count().collect()}
     used = {k: min(n, per_class) for k, n in counts.items()}

@@ -101,7 +101,7 @@ def _partitions(nodes: DataFrame, count: int, round_: int, least: float) -> Data
 def _neighbours_of_neighbours(graph: DataFrame, nodes: DataFrame, count: int, keep: int, least: float) -> DataFrame:
     """Compare the members of every neighbour list, its owner included, with each other."""
     members = graph.select("v", "u").unionByName(nodes.select(F.col("id").alias("v"), F.col("id").alias("u")))
-    lists = members.join(nodes.select(F.col("id").alias("u"), "unit"), "u")
+    lists = members.join(nodes.select(F.col("id").alias("u"), "dim", "unit"), "u")
     buckets = math.ceil(count / LEAF) or 1
 
     def search(rows: pd.DataFrame) -> pd.DataFrame:
@@ -111,7 +111,7 @@ def _neighbours_of_neighbours(graph: DataFrame, nodes: DataFrame, count: int, ke
         found = _edges([_compare(ids[a:b], unit[a:b], keep, least) for a, b in zip(first, np.append(first[1:], len(ids)), strict=True)])
         best = found.sort_values("cosine", ascending=False)
         return best[(best.groupby("v").cumcount() < keep) | best["chain"]]
-    return lists.groupBy(F.pmod(F.xxhash64("v"), F.lit(buckets))).applyInPandas(search, _EDGES)
+    return lists.groupBy("dim", F.pmod(F.xxhash64("v"), F.lit(buckets))).applyInPandas(search, _EDGES)
 
 
 def _nearest(edges: DataFrame, keep: int, least: float) -> DataFrame:
