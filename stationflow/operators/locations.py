@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stationflow.functions.names import folded_name
-from stationflow.operators.joins import broadcast_if_small
 from stationflow.operators.ranking import first_by
 
 NAME_COLUMNS = {
@@ -45,9 +44,9 @@ def location_chain(stations: DataFrame, cities: DataFrame, countries: DataFrame,
         F.col("id").alias("country_id"), "country_name", "continent_id")
     cn = resolve_ids(continents, "continent").select(F.col("id").alias("continent_id"), "continent")
     return (
-        st.join(broadcast_if_small(ci), "city_id", "left")
-        .join(broadcast_if_small(co), "country_id", "left")
-        .join(broadcast_if_small(cn), "continent_id", "left")
+        st.join(ci, "city_id", "left")
+        .join(co, "country_id", "left")
+        .join(cn, "continent_id", "left")
         .select("station_id", "station_name", "city_id", "city_name", "country_id", "country_name",
                 "continent_id", "continent")
     )
@@ -55,7 +54,7 @@ def location_chain(stations: DataFrame, cities: DataFrame, countries: DataFrame,
 
 def with_locations(df: DataFrame, chain: DataFrame, station_col: str = "station_id") -> DataFrame:
     """``df`` with the chain's columns for its station (NULL when the station is unknown)."""
-    right = broadcast_if_small(chain.withColumnRenamed("station_id", "_chain_station"))
+    right = chain.withColumnRenamed("station_id", "_chain_station")
     return df.join(right, df[station_col] == F.col("_chain_station"), "left").drop("_chain_station")
 
 

@@ -18,7 +18,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stationflow.operators.joins import broadcast_if_small
 
 
 def first_by(
@@ -27,17 +26,22 @@ def first_by(
     order: Sequence[Column],
     columns: Sequence[str] | None = None,
     largest: bool = False,
+    many_keys: bool = False,
 ) -> DataFrame:
     """One row per ``keys``: the one with the smallest (or largest) ``order`` tuple.
 
     ``order`` should end in a unique column so the choice is deterministic.
     Returns ``keys`` followed by ``columns`` (default: all other columns).
+    Partial results are combined before the shuffle; with ``many_keys``, where
+    a key has few rows and that would save nothing, rows are shuffled first
+    and sorted once.
     """
     columns = [c for c in (columns or df.columns) if c not in keys]
     picker = F.max_by if largest else F.min_by
     row = F.struct(*[F.col(c) for c in columns])
+    rows = df.repartition(*keys) if many_keys else df
     return (
-        df.groupBy(*keys)
+        rows.groupBy(*keys)
         .agg(picker(row, F.struct(*order)).alias("_row"))
         .select(*keys, *[F.col("_row")[c].alias(c) for c in columns])
     )
@@ -91,7 +95,7 @@ def bucketed_rank(
     sizes = with_bucket.groupBy(*group, "_bucket").agg(F.count(F.lit(1)).alias("_size"))
     running = Window.partitionBy(*group).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.withColumn("_offset", F.coalesce(F.sum("_size").over(running), F.lit(0))).drop("_size")
-    joined = with_bucket.join(broadcast_if_small(offsets), [*group, "_bucket"])
+    joined = with_bucket.join(offsets, [*group, "_bucket"])
     if keep_below is not None:
         joined = joined.where(F.col("_offset") < keep_below)
     inner = Window.partitionBy(*group, "_bucket").orderBy(*order)

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stationflow.functions.casts import decimal_number, lenient_integer, parse_record_time
-from stationflow.functions.json import utf8_text
+from stationflow.functions.json import sole_object, utf8_text
 from stationflow.schemas import READING_MESSAGE_SCHEMA, READING_SOURCES
 from pyspark.sql.types import StructType
 
@@ -27,13 +27,24 @@ def decode_value(value: Column) -> Column:
 
 
 def parse_message(text: Column, schema: StructType = READING_MESSAGE_SCHEMA) -> Column:
-    """The message text parsed permissively into the declared struct.
+    """The message text parsed into the declared struct.
 
     Field names are case-sensitive, unknown keys are ignored and a repeated
-    key keeps its last value.  A field of the wrong JSON type is NULL while the
-    others are kept; cut-off text or a non-object gives NULL in every field.
+    key keeps its last value.  Text that is not exactly one JSON object gives
+    NULL.
     """
-    return F.from_json(text, schema)
+    return sole_object(text, schema)
+
+
+def json_integer(value: Column) -> Column:
+    """A VARIANT's value when it is a JSON integer in the INT range, else NULL."""
+    return F.when(F.schema_of_variant(value) == "BIGINT", F.try_variant_get(value, "$", "int"))
+
+
+def first_list_value(text: Column) -> Column:
+    """``value`` of the first element of a JSON list of objects, given as text."""
+    first = F.get(F.from_json(text, "array<string>"), 0)
+    return F.from_json(first, "value string")["value"]
 
 
 def reading_columns(message: Column) -> list[Column]:
@@ -42,7 +53,7 @@ def reading_columns(message: Column) -> list[Column]:
     for name, field, kind in READING_SOURCES:
         raw = message[field]
         if kind == "int_json":
-            value = raw
+            value = json_integer(raw)
         elif kind == "record_time":
             value = parse_record_time(raw)
         elif kind in ("smallint", "int"):
@@ -50,7 +61,7 @@ def reading_columns(message: Column) -> list[Column]:
         elif kind == "float":
             value = decimal_number(raw, "float")
         elif kind == "first_value":
-            value = F.get(raw, 0)["value"]
+            value = first_list_value(raw)
         else:
             value = raw
         out.append(value.alias(name))

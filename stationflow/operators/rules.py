@@ -12,9 +12,7 @@ from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
-from stationflow.operators.joins import broadcast_if_small
 from stationflow.schemas import STORE_TABLES
 
 
@@ -51,7 +49,7 @@ def with_key_flag(df: DataFrame, column: str, keys: DataFrame, flag: str, key: s
     """
     distinct = keys.select(F.col(key).alias("_key")).where(F.col("_key").isNotNull()).distinct()
     distinct = distinct.withColumn("_found", F.lit(True))
-    joined = df.join(broadcast_if_small(distinct), df[column] == F.col("_key"), "left")
+    joined = df.join(distinct, df[column] == F.col("_key"), "left")
     return joined.withColumn(
         flag, F.when(F.col(column).isNull(), F.lit(None)).otherwise(F.coalesce(F.col("_found"), F.lit(False)))
     ).drop("_key", "_found")
@@ -74,11 +72,3 @@ def conform_table(df: DataFrame, table: str) -> DataFrame:
     return df.select(
         *[(F.col(c).cast(t) if c in present else F.lit(None).cast(t)).alias(c) for c, t in cols]
     )
-
-
-def table_schema(table: str) -> StructType:
-    spec = STORE_TABLES[table]
-    return StructType(
-        [StructField("id", LongType(), False)]
-        + [StructField(c, t, not req) for c, t, req in spec["columns"]]
-    )

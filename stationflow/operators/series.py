@@ -25,7 +25,7 @@ def unique_readings(weather: DataFrame, columns: list[str] | None = None) -> Dat
     """
     if columns is not None:
         weather = weather.select("station_id", "record_time", "id", *[c for c in columns if c != "id"])
-    return first_by(weather, ["station_id", "record_time"], [F.col("id")])
+    return first_by(weather, ["station_id", "record_time"], [F.col("id")], many_keys=True)
 
 
 def hourly_series(weather: DataFrame, columns: list[str] | None = None) -> DataFrame:
@@ -33,7 +33,7 @@ def hourly_series(weather: DataFrame, columns: list[str] | None = None) -> DataF
     if columns is not None:
         weather = weather.select("station_id", "record_time", "id", *[c for c in columns if c != "id"])
     with_hour = weather.withColumn("hour", hour_of(F.col("record_time")))
-    return first_by(with_hour, ["station_id", "hour"], [F.col("record_time"), F.col("id")])
+    return first_by(with_hour, ["station_id", "hour"], [F.col("record_time"), F.col("id")], many_keys=True)
 
 
 def trailing_window_stats(

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stationflow.functions.time import epoch_seconds, hour_of
-from stationflow.operators.joins import broadcast_if_small
 from stationflow.operators.ranking import bucketed_rank, first_by, uniform_key
 from stationflow.operators.series import (
     consecutive_gaps,
@@ -185,7 +184,7 @@ def temperature_anomalies(spark: SparkSession, root: str, z_limit: float = 3.0)
         F.avg(F.col("temp_c").cast("double")).alias("_mean"),
         F.stddev_pop(F.col("temp_c").cast("double")).alias("_sd"))
     z = (F.col("temp_c").cast("double") - F.col("_mean")) / F.col("_sd")
-    return u.join(broadcast_if_small(stats), ["station_id", "_hod"]).where(F.col("_sd") > 0) \
+    return u.join(stats, ["station_id", "_hod"]).where(F.col("_sd") > 0) \
         .select("id", "station_id", "record_time", "temp_c", z.alias("z")).where(F.abs("z") > F.lit(z_limit))
 
 
@@ -219,7 +218,7 @@ def sample_readings_per_station(spark: SparkSession, root: str, fraction: float
         F.greatest(F.lit(1), F.floor(F.col("_n") * F.lit(fraction))).alias("_quota"),
         F.greatest(F.lit(1), F.ceil(F.col("_n") / F.lit(bucket_rows))).alias("_buckets"),
     )
-    keyed = w.join(broadcast_if_small(quota), "station_id")
+    keyed = w.join(quota, "station_id")
     ranked = bucketed_rank(keyed, ["station_id"], F.floor(F.col("_u") * F.col("_buckets")),
                            [F.col("_u"), F.col("id")], keep_below=F.col("_quota"))
     return ranked.where(F.col("_rank") <= F.col("_quota")).select(*cols)

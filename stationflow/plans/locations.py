@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stationflow.functions.names import folded_name
-from stationflow.operators.joins import broadcast_if_small
+from stationflow.functions.names import folded_name, trimmed
 from stationflow.operators.locations import location_chain, match_name, resolve_ids, with_locations
 from stationflow.operators.ranking import first_by, top_k
 from stationflow.operators.series import unique_readings
@@ -60,7 +59,7 @@ def operations(spark: SparkSession, root: str) -> DataFrame:
     """Logged operations with a date and a type; type trimmed and upper-cased, repeats removed."""
     ops = read_table(spark, root, "station_operation").where(
         F.col("operation_date").isNotNull() & F.col("operation_type").isNotNull())
-    return ops.select("id", "station_id", F.upper(F.trim("operation_type")).alias("operation_type"),
+    return ops.select("id", "station_id", F.upper(trimmed(F.col("operation_type"))).alias("operation_type"),
                       "operation_date").distinct()
 
 
@@ -75,38 +74,21 @@ def operation_intervals(ops: DataFrame) -> DataFrame:
     return daily.withColumn("_until", F.lead("operation_date").over(w))
 
 
-def as_of_operation(readings: DataFrame, ops: DataFrame, max_broadcast_rows: int | None = None) -> DataFrame:
+def as_of_operation(readings: DataFrame, ops: DataFrame) -> DataFrame:
     """Readings with the station's latest operation on or before the reading's date.
 
-    Operation intervals are broadcast when small, and the readings are
-    matched by station and date range without a shuffle.  A larger log is
-    expanded to one row per (station, day) covered by an interval, up to the
-    last reading day, and joined on (station, day), so no join key holds more
-    than one station-day of readings.
+    The operation is found once for each day on which a station reports, and
+    joined to that day's readings, so no key holds more than a station-day.
     """
     iv = operation_intervals(ops).select(
         F.col("station_id").alias("_op_station"), F.col("id").alias("operation_id"),
         "operation_type", "operation_date", "_until")
-    day = F.to_date("record_time")
-    limit = {} if max_broadcast_rows is None else {"max_rows": max_broadcast_rows}
-    small = broadcast_if_small(iv, **limit)
-    if small is not iv:
-        cond = (
-            (readings["station_id"] == F.col("_op_station"))
-            & (F.col("operation_date") <= day)
-            & (F.col("_until").isNull() | (day < F.col("_until")))
-        )
-        return readings.join(small, cond, "left").drop("_op_station", "_until")
-    last_day = readings.agg(F.max(day).alias("d")).first()["d"]
-    if last_day is None:
-        return readings.select("*", *[F.lit(None).cast(t).alias(c) for c, t in
-                                      (("operation_id", "bigint"), ("operation_type", "string"),
-                                       ("operation_date", "date"))])
-    end = F.least(F.coalesce(F.date_sub("_until", 1), F.lit(last_day)), F.lit(last_day))
-    daily = iv.where(F.col("operation_date") <= F.lit(last_day)).select(
-        F.col("_op_station").alias("station_id"), "operation_id", "operation_type", "operation_date",
-        F.explode(F.sequence("operation_date", end)).alias("_day"))
-    return readings.withColumn("_day", day).join(daily, ["station_id", "_day"], "left").drop("_day")
+    dated = readings.withColumn("_day", F.to_date("record_time"))
+    days = dated.select("station_id", "_day").distinct()
+    status = days.join(
+        iv, (F.col("station_id") == F.col("_op_station")) & (F.col("operation_date") <= F.col("_day"))
+        & (F.col("_until").isNull() | (F.col("_day") < F.col("_until")))).drop("_op_station", "_until")
+    return dated.join(status, ["station_id", "_day"], "left").drop("_day")
 
 
 def station_status_asof(spark: SparkSession, root: str) -> DataFrame:
@@ -154,7 +136,7 @@ def orphan_readings(spark: SparkSession, root: str) -> DataFrame:
     """Stored readings whose station id is in no station row."""
     stations = read_table(spark, root, "weather_stations").select(F.col("id").alias("station_id")).distinct()
     w = read_table(spark, root, "weather_data").select("id", "station_id", "record_time")
-    return w.join(broadcast_if_small(stations), "station_id", "left_anti").select("id", "station_id", "record_time")
+    return w.join(stations, "station_id", "left_anti").select("id", "station_id", "record_time")
 
 
 def match_location_names(spark: SparkSession, root: str, text: str = "VESMARQUAY") -> DataFrame:

@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stationflow.functions.casts import parse_record_time
-from stationflow.functions.json import is_json_object, utf8_text
+from stationflow.functions.json import is_json_object, sole_object, utf8_text
 from stationflow.functions.time import epoch_seconds, utc_hour
 from stationflow.operators.readings import MESSAGE, decode_value, parse_message, reading_columns, topic_readings
 from stationflow.operators.ranking import first_by
 from stationflow.schemas import MESSAGE_FIELDS, READING_COLUMNS, READING_SOURCES
+from stationflow.session import work_dir
+from stationflow.sinks.files import write_quarantine
 from stationflow.sources.tables import read_table, spread
-from stationflow.sources.topic import from_offsets, offsets_from_time
 
 POSITION = ["partition", "offset"]
 
@@ -78,7 +79,7 @@ def top_reporting_stations(spark: SparkSession, root: str, k: int = 10) -> DataF
 
 def topic_partition_progress(spark: SparkSession, root: str) -> DataFrame:
     """Per (topic, partition): rows, offset range, skipped offsets, NULL values and time range."""
-    return records(spark, root).groupBy("topic", "partition").agg(
+    return read_table(spark, root, "topic_records").groupBy("topic", "partition").agg(
         F.count(F.lit(1)).alias("records"),
         F.min("offset").alias("min_offset"),
         F.max("offset").alias("max_offset"),
@@ -95,15 +96,11 @@ def topic_partition_progress(spark: SparkSession, root: str) -> DataFrame:
 def duplicate_messages(spark: SparkSession, root: str) -> DataFrame:
     """Groups of byte-identical values published more than once.
 
-    A first pass groups an 8-byte hash of each value, so the shuffle carries
-    hashes rather than bodies; only rows whose hash repeats are read again
-    and grouped by their exact bytes.
+    Values are grouped by their SHA-256 digest, so the topic is read once and
+    the shuffle carries digests, not bodies.
     """
-    rec = records(spark, root).where(F.col("value").isNotNull())
-    hashed = rec.select(F.xxhash64("value").alias("_h"))
-    repeated = hashed.groupBy("_h").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select("_h")
-    candidates = rec.withColumn("_h", F.xxhash64("value")).join(repeated, "_h", "left_semi")
-    groups = candidates.groupBy("_h", "value").agg(
+    rec = read_table(spark, root, "topic_records").where(F.col("value").isNotNull())
+    groups = rec.groupBy(F.sha2("value", 256).alias("_digest")).agg(
         F.min(F.struct("partition", "offset")).alias("_first"),
         F.count(F.lit(1)).alias("copies"),
         F.min("timestamp").alias("first_seen"),
@@ -118,15 +115,19 @@ def duplicate_messages(spark: SparkSession, root: str) -> DataFrame:
 def dedupe_readings(spark: SparkSession, root: str) -> DataFrame:
     """One reading per (station_id, record_time): the one with the smallest (partition, offset)."""
     r = positioned_readings(spark, root)
-    kept = first_by(r, ["station_id", "record_time"], [F.col("partition"), F.col("offset")])
+    kept = first_by(r, ["station_id", "record_time"], [F.col("partition"), F.col("offset")], many_keys=True)
     return kept.select("station_id", "record_time", *POSITION, *READING_COLUMNS[2:])
 
 
 def replay_topic_from_time(spark: SparkSession, root: str, start: str = "2025-02-01 00:00:00+00:00") -> DataFrame:
-    """Readings of every message at or after each partition's first offset stamped at or after ``start``."""
-    rec = records(spark, root)
-    starts = offsets_from_time(rec, start)
-    return topic_readings(from_offsets(rec, starts), keep=POSITION)
+    """Readings of every message that arrived at or after ``start``, in every partition.
+
+    The filter on the arrival time reaches the scan, so older values are
+    never read.  Against a live broker, start each partition at
+    ``offsets_from_time`` instead.
+    """
+    arrived = read_table(spark, root, "topic_records").where(F.col("timestamp") >= F.lit(start).cast("timestamp"))
+    return topic_readings(spread(arrived, keys=("partition", "offset")), keep=POSITION)
 
 
 def approx_distinct_stations_daily(spark: SparkSession, root: str, lg_k: int = 14) -> DataFrame:
@@ -146,7 +147,7 @@ def _message_columns(records_df: DataFrame, extra_schema: T.StructType | None =
     parts = [F.col(c) for c in ("topic", *POSITION, "value")]
     row = [parse_message(text).alias(MESSAGE)]
     if extra_schema is not None:
-        row.append(F.from_json(text, extra_schema).alias("_present"))
+        row.append(sole_object(text, extra_schema).alias("_present"))
     return records_df.select(*parts, F.inline(F.array(F.struct(*row))))
 
 
@@ -166,7 +167,8 @@ def cast_failure_report(spark: SparkSession, root: str) -> DataFrame:
 
 def unknown_message_keys(spark: SparkSession, root: str) -> DataFrame:
     """Top-level message keys outside the declared schema, with the messages carrying each."""
-    keys = F.json_object_keys(utf8_text(F.col("value")))
+    text = utf8_text(F.col("value"))
+    keys = F.when(is_json_object(text), F.json_object_keys(text))
     unknown = F.filter(F.array_distinct(keys), lambda k: ~k.isin(*MESSAGE_FIELDS))
     return (
         records(spark, root).select(F.explode(unknown).alias("key_name"))
@@ -181,7 +183,6 @@ def quarantined_messages(records_df: DataFrame) -> DataFrame:
         "topic", *POSITION, "value",
         F.inline(F.array(F.struct(
             text.isNotNull().alias("_utf8"),
-            is_json_object(text).alias("_object"),
             parse_message(text).alias(MESSAGE),
         ))),
     )
@@ -190,13 +191,15 @@ def quarantined_messages(records_df: DataFrame) -> DataFrame:
     reason = (
         F.when(F.col("value").isNull(), "null_value")
         .when(~F.col("_utf8"), "invalid_utf8")
-        .when(~F.col("_object"), "malformed_json")
+        .when(F.col(MESSAGE).isNull(), "malformed_json")
         .when(rt.isNull(), "missing_record_time")
         .otherwise("bad_record_time")
     )
     return dropped.select("topic", *POSITION, "value", reason.alias("reason"))
 
 
-def quarantine_bad_messages(spark: SparkSession, root: str) -> DataFrame:
-    """Every dropped topic message with its drop reason."""
-    return quarantined_messages(records(spark, root)).drop("value")
+def quarantine_bad_messages(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+    """Write every dropped message with its bytes to the quarantine; returns positions and reasons."""
+    path = f"{work or work_dir(spark, 'quarantine')}/quarantine"
+    write_quarantine(quarantined_messages(records(spark, root)), path)
+    return spark.read.parquet(path).select("topic", *POSITION, "reason")

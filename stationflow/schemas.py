@@ -4,10 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import types as T
 
-_VALUE_LIST = T.ArrayType(T.StructType([T.StructField("value", T.StringType())]))
-
 # The 23 fields of an observation message, in wire order: 21 provider fields
 # followed by the two stamps the collector adds.  Names are case-sensitive.
+# Lists such as weatherIconUrl stay JSON text; the station keeps its JSON type.
 MESSAGE_FIELDS = [
     "observation_time", "temp_C", "temp_F", "weatherCode", "weatherIconUrl",
     "weatherDesc", "windspeedMiles", "windspeedKmph", "winddirDegree",
@@ -20,9 +19,7 @@ MESSAGE_SCHEMA = T.StructType(
     [
         T.StructField(
             name,
-            _VALUE_LIST if name in ("weatherIconUrl", "weatherDesc")
-            else T.IntegerType() if name == "station_id"
-            else T.StringType(),
+            T.VariantType() if name == "station_id" else T.StringType(),
         )
         for name in MESSAGE_FIELDS
     ]
@@ -76,19 +73,6 @@ READING_SCHEMA = T.StructType(
 # Measurement columns of a stored reading (everything but the id, station and time).
 MEASURE_COLUMNS = READING_COLUMNS[2:]
 
-# Kafka-shaped topic records, as a Kafka source delivers them.
-TOPIC_RECORD_SCHEMA = T.StructType(
-    [
-        T.StructField("key", T.BinaryType()),
-        T.StructField("value", T.BinaryType()),
-        T.StructField("topic", T.StringType()),
-        T.StructField("partition", T.IntegerType()),
-        T.StructField("offset", T.LongType()),
-        T.StructField("timestamp", T.TimestampType()),
-        T.StructField("timestampType", T.IntegerType()),
-    ]
-)
-
 # The store's tables.  Each entry lists (column, type, required) after the
 # auto-increment id, then the table's length limits and foreign keys.
 _S, _L = T.StringType(), T.LongType()

@@ -34,23 +34,29 @@ def read_archive(spark: SparkSession, root: str) -> DataFrame:
 
 def latest_archive(spark: SparkSession, root: str) -> DataFrame:
     """One object per archive key: the latest fetch wins, ties to the larger response id."""
-    return first_by(read_archive(spark, root), ["archive_key"], [F.col("fetched_at"), F.col("response_id")],
-                    largest=True)
+    return latest_objects(read_archive(spark, root))
 
 
-def write_readings_files(readings: DataFrame, path: str, mode: str = "append") -> None:
-    """Readings as Parquet partitioned by record date, sorted by station inside each file."""
-    (
-        with_record_date(readings)
-        .sortWithinPartitions("record_date", "station_id", "record_time")
-        .write.mode(mode).partitionBy("record_date").parquet(path)
-    )
+def latest_objects(messages: DataFrame) -> DataFrame:
+    """One archive object per key: the latest fetch wins, ties to the larger response id."""
+    return first_by(messages.select(*ARCHIVE_COLUMNS), ["archive_key"], [F.col("fetched_at"), F.col("response_id")], largest=True)
+
+
+def write_archive_objects(spark: SparkSession, log: str, path: str) -> None:
+    """Write the archive that a log of archived batches adds up to, one object per key."""
+    write_archive(latest_archive(spark, log), path)
 
 
 def with_record_date(readings: DataFrame) -> DataFrame:
     return readings.withColumn("record_date", F.to_date("record_time"))
 
 
+def by_record_date(readings: DataFrame, files: int = 4) -> DataFrame:
+    """Readings dealt so that each date is written by at most ``files`` tasks."""
+    salt = F.pmod(F.xxhash64("station_id", "record_time"), F.lit(files))
+    return readings.repartition("record_date", salt)
+
+
 def write_quarantine(dropped: DataFrame, path: str, mode: str = "append") -> None:
     """Dropped messages with their raw bytes and reason, partitioned by reason."""
     dropped.write.mode(mode).partitionBy("reason").parquet(path)

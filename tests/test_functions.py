@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 
 import pytest
 from hypothesis import given, settings
@@ -11,6 +12,9 @@ from pyspark.sql import functions as F
 
 from stationflow.functions.casts import decimal_number, lenient_integer, parse_record_time
 from stationflow.functions.names import folded_name
+from stationflow.operators.collect import PARSED, observations, response_outcome, with_parsed_body
+from stationflow.operators.readings import text_readings
+from stationflow.plans.topic import quarantined_messages
 from tests import message_rules as ref
 
 INTEGER_CASES = [
@@ -70,3 +74,41 @@ def test_folded_names(spark):
     ).collect()
     assert [tuple(r) for r in rows] == [(True, False, True), (False, True, False), (False, False, True),
                                          (None, None, None)]
+
+
+def test_names_of_different_length_differ(spark):
+    pairs = [("Stra\u00dfe", "Strasse", False), ("a\u200bb", "ab", False), ("\tHue\n", "hue", True), ("e\u0301a", "EA", True), ("A-B", "AB", False)]
+    df = spark.createDataFrame(pairs, "a STRING, b STRING, same BOOLEAN")
+    got = df.select(folded_name(F.col("a"), trim=True) == folded_name(F.col("b"), trim=True)).collect()
+    assert [r[0] for r in got] == [same for *_, same in pairs]
+
+
+GOOD = '{"station_id":5,"record_time":"2025-01-01 00:00:00","weatherIconUrl":[{"value":"a"}]}'
+MESSAGES = [
+    (GOOD, (5, "a")), (f" {GOOD}\n", (5, "a")), (GOOD + " xyz", None), (GOOD + GOOD, None), (f"{GOOD},{GOOD}", None),
+    (f"{GOOD}],[{GOOD}", None), (GOOD.replace('"', "'"), None), (GOOD[:-2], None), (f"[{GOOD}]", None), ("null", None),
+    (GOOD.replace("5,", '5,"station_id":"x",'), (None, "a")), (GOOD.replace("5,", '"x","station_id":7,'), (7, "a")),
+    (GOOD.replace("5,", '"5",'), (None, "a")), (GOOD.replace("5,", "5.0,"), (None, "a")), (GOOD.replace("5,", "99999999999,"), (None, "a")),
+    (GOOD.replace("}]", "},5]"), (5, "a")), (GOOD.replace("}]", '}],"weatherIconUrl":[]'), (5, None)),
+    (GOOD.replace('"a"', '"a","value":"b"'), (5, "b")),
+]
+
+
+def test_messages_are_exactly_one_object(spark):
+    df = spark.createDataFrame([(i, text) for i, (text, _) in enumerate(MESSAGES)], "i INT, text STRING")
+    got = {r["i"]: (r["station_id"], r["icon_url"]) for r in text_readings(df, "text", keep=("i",)).collect()}
+    assert [got.get(i) for i in range(len(MESSAGES))] == [want for _, want in MESSAGES]
+    records = df.select(F.lit("t").alias("topic"), F.lit(0).alias("partition"), F.col("i").alias("offset"), F.encode("text", "UTF-8").alias("value"))
+    dropped = {r["offset"]: r["reason"] for r in quarantined_messages(records).collect()}
+    assert dropped == {i: "malformed_json" for i, (_, want) in enumerate(MESSAGES) if want is None}
+
+
+def test_provider_bodies_are_exactly_one_value(spark):
+    body = '{"data":{"current_condition":[{"a":1,"a":{"b":1,"b":2}}]}}'
+    rows = [(1, body), (2, body + " x"), (3, body + body), (4, "null"), (5, None), (6, '{"data":{"current_condition":[]}}')]
+    df = spark.createDataFrame([(i, 7, "C", "D", 200, dt.datetime(2025, 1, 1), b) for i, b in rows],
+                               "response_id BIGINT, station_id BIGINT, city STRING, country STRING, status_code INT, fetched_at TIMESTAMP, body STRING")
+    got = observations(df).collect()
+    assert [(r["response_id"], json.loads(r["message"])["a"]) for r in got] == [(1, {"b": 2})]
+    outcomes = with_parsed_body(df).select("response_id", response_outcome(F.col("status_code"), F.col(PARSED))).collect()
+    assert dict(map(tuple, outcomes)) == {1: "ok", 2: "malformed", 3: "malformed", 4: "no_current_condition", 5: "malformed", 6: "no_current_condition"}

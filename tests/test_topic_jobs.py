@@ -173,12 +173,7 @@ def test_top_stations_and_distinct_days(spark, case):
 def test_replay_from_time(spark, case):
     root, records, _ = case
     start = pd.Timestamp("2025-02-01 00:00:00", tz="UTC")
-    first = {}
-    for r in records:
-        if pd.Timestamp(r["timestamp"]) >= start:
-            k = (r["topic"], r["partition"])
-            first[k] = min(first.get(k, r["offset"]), r["offset"])
-    chosen = [r for r in records if (r["topic"], r["partition"]) in first and r["offset"] >= first[(r["topic"], r["partition"])]]
+    chosen = [r for r in records if pd.Timestamp(r["timestamp"]) >= start]
     want = _expected_readings(chosen)
     df = topic.replay_topic_from_time(spark, root)
     assert_same_rows(spark_rows(df), rows_of(want, df.columns, 6), "replay_from_time")
@@ -206,8 +201,13 @@ def test_archive_replay_and_reconciliation(spark, case):
                 for s, t in a_pairs ^ t_in]
     else:
         want = []
-    df = archive.archive_topic_reconciliation(spark, root)
-    assert_same_rows(spark_rows(df), rows_of(want, df.columns, 6), "reconciliation")
+    for zone in ("UTC", "America/New_York"):
+        spark.conf.set("spark.sql.session.timeZone", zone)
+        try:
+            df = archive.archive_topic_reconciliation(spark, root)
+            assert_same_rows(spark_rows(df), rows_of(want, df.columns, 6), f"reconciliation in {zone}")
+        finally:
+            spark.conf.set("spark.sql.session.timeZone", "UTC")
 
     missing = [dict(object_key=r["object_key"], value=r["body"].encode("utf-8")) for r in replay
                if r["station_id"] is not None and (r["station_id"], r["record_time"]) not in t_pairs]
