@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
+import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationflow.functions.time import epoch_seconds
-from stationflow.operators.ranking import bucketed_rank, first_by
+from stationflow.operators.ranking import first_by
 from stationflow.operators.rules import (
     foreign_key_rule,
     length_rules,
@@ -19,6 +19,8 @@ from stationflow.operators.rules import (
 )
 from stationflow.plans.topic import POSITION, positioned_readings
 from stationflow.schemas import DIMENSION_TABLES, READING_COLUMNS, STORE_TABLES
+from stationflow.session import work_dir
+from stationflow.sinks.store import append_rows, stored_rows, with_new_ids, write_rejects
 from stationflow.sources.tables import read_table
 
 VALIDATION_COLUMNS = [*POSITION, "station_id", "record_time", "winddir16point", "icon_url", "rules"]
@@ -43,70 +45,102 @@ def validated_readings(spark: SparkSession, root: str) -> DataFrame:
     return check_readings(positioned_readings(spark, root), read_table(spark, root, "weather_stations"))
 
 
-def validate_readings(spark: SparkSession, root: str) -> DataFrame:
-    """Every topic reading with the names of the store rules it breaks; empty means accepted."""
-    return validated_readings(spark, root).select(*VALIDATION_COLUMNS)
+def checked_readings(spark: SparkSession, root: str, work: str) -> DataFrame:
+    """The topic's readings with the rules they break, parsed once and written; rejects get their own output."""
+    path = f"{work}/checked-{uuid.uuid4().hex[:12]}"
+    validated_readings(spark, root).write.parquet(path)
+    checked = spark.read.parquet(path)
+    write_rejects(checked, f"{work}/rejects")
+    return checked
 
 
-def accepted_readings(spark: SparkSession, root: str) -> DataFrame:
-    return validated_readings(spark, root).where(F.size("rules") == 0).drop("rules")
+def max_stored_id(*tables: DataFrame | None) -> int:
+    """The largest id in the given tables (0 if they are empty): one aggregate row each."""
+    return max(int(t.agg(F.max("id")).first()[0] or 0) for t in tables if t is not None)
 
 
-def max_stored_id(weather: DataFrame) -> int:
-    """The largest stored id (0 for an empty table): one aggregate row."""
-    row = weather.agg(F.max("id").alias("m")).first()
-    return int(row["m"] or 0)
+def _append(spark: SparkSession, root: str, rows: DataFrame, work: str) -> DataFrame:
+    """Append readings to the store below ``work`` with ids after all stored ones; returns them with their ids."""
+    start = max_stored_id(read_table(spark, root, "weather_data"), stored_rows(spark, f"{work}/store", "weather_data"))
+    numbered = with_new_ids(rows, start, ["record_time", *POSITION], work)
+    append_rows(numbered, f"{work}/store", "weather_data")
+    return numbered
 
 
-def assign_ids(df: DataFrame, start_after: int, time_col: str = "record_time",
-               order: tuple[str, ...] = POSITION) -> DataFrame:
-    """New ids after ``start_after`` in (time, order) order, numbered per minute bucket.
+def validate_readings(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+    """Every topic reading with the names of the store rules it breaks; empty means accepted.
 
-    Bucket sizes are counted and turned into offsets on the small per-minute
-    table, so no task numbers more than one minute of rows.
+    Accepted readings are appended to ``weather_data`` below ``work`` and
+    rejected ones written to its rejects, so a bad row never stops the job.
     """
-    bucket = F.floor(epoch_seconds(F.col(time_col)) / F.lit(60))
-    ranked = bucketed_rank(df, [], bucket, [F.col(time_col), *[F.col(c) for c in order]], rank_col="_rank")
-    return ranked.withColumn("id", F.col("_rank") + F.lit(start_after)).drop("_rank")
+    work = work or work_dir(spark, "validate_readings")
+    checked = checked_readings(spark, root, work)
+    _append(spark, root, checked.where(F.size("rules") == 0), work)
+    return checked.select(*VALIDATION_COLUMNS)
 
 
-def load_readings(spark: SparkSession, root: str) -> DataFrame:
-    """Accepted readings with new ids continuing after the stored ones."""
-    weather = read_table(spark, root, "weather_data")
-    ids = assign_ids(accepted_readings(spark, root), max_stored_id(weather))
-    return ids.select("id", *READING_COLUMNS)
+def load_readings(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+    """Append the accepted readings to ``weather_data`` below ``work``; returns them with their new ids."""
+    work = work or work_dir(spark, "load_readings")
+    accepted = checked_readings(spark, root, work).where(F.size("rules") == 0)
+    return _append(spark, root, accepted, work).select("id", *READING_COLUMNS)
 
 
-def merge_new_readings(spark: SparkSession, root: str) -> DataFrame:
-    """Accepted readings whose (station_id, record_time) is not stored yet, one per pair."""
-    weather = read_table(spark, root, "weather_data").select(
-        F.col("station_id").cast("int").alias("station_id"), "record_time").distinct()
-    acc = accepted_readings(spark, root)
-    first = first_by(acc, ["station_id", "record_time"], [F.col("partition"), F.col("offset")])
-    new = first.join(weather, ["station_id", "record_time"], "left_anti")
-    return new.select("station_id", "record_time", *POSITION, *READING_COLUMNS[2:])
+def merge_new_readings(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+    """Append the accepted readings whose station and time are not stored yet, one per pair.
 
-
-def dimension_violations(tables: dict[str, DataFrame]) -> DataFrame:
-    """One row per distinct (table_name, id, rule) broken in the dimension tables."""
-    parts = []
+    Readings that an earlier run appended below the same ``work`` count as
+    stored, so a replay of the topic adds nothing.
+    """
+    work = work or work_dir(spark, "merge_new_readings")
+    pair = ["station_id", "record_time"]
+    stored = [t.select(*pair) for t in (read_table(spark, root, "weather_data"), stored_rows(spark, f"{work}/store", "weather_data"))
+              if t is not None]
+    known = reduce(DataFrame.unionByName, stored).select(F.col("station_id").alias("_station"), F.col("record_time").alias("_time"))
+    accepted = checked_readings(spark, root, work).where(F.size("rules") == 0).drop("rules")
+    first = first_by(accepted, pair, [F.col("partition"), F.col("offset")], many_keys=True)
+    new = first.join(known, (F.col("station_id").cast("bigint") == F.col("_station")) & (F.col("record_time") == F.col("_time")), "left_anti")
+    return _append(spark, root, new, work).select(*pair, *POSITION, *READING_COLUMNS[2:])
+
+
+def checked_dimensions(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """Each dimension table with ``rules``: the store rules that a row breaks."""
+    out = {}
     for name in DIMENSION_TABLES:
-        df = tables[name]
         rules, parents = table_rules(name)
-        flagged = df
+        flagged = tables[name]
         for column, parent in parents.items():
             flagged = with_key_flag(flagged, column, tables[parent], f"_{column}_known")
             rules.append(foreign_key_rule(column, f"_{column}_known"))
-        row_rules = flagged.select("id", F.explode(rule_list(rules)).alias("rule"))
-        unique = repeated_ids(df).select("id", F.lit("id_unique").alias("rule"))
-        parts.append(row_rules.unionByName(unique).withColumn("table_name", F.lit(name)))
-    return reduce(DataFrame.unionByName, parts).select("table_name", "id", "rule").distinct()
+        repeated = repeated_ids(tables[name]).select(F.col("id").alias("_repeated"))
+        flagged = flagged.join(repeated, F.col("id").eqNullSafe(F.col("_repeated")), "left")
+        rules.append(("id_unique", F.col("_repeated").isNotNull()))
+        out[name] = flagged.withColumn("rules", rule_list(rules)).select(*tables[name].columns, "rules")
+    return out
+
+
+def broken_rules(checked: dict[str, DataFrame]) -> DataFrame:
+    """One row per distinct (table_name, id, rule) that a checked table breaks."""
+    return reduce(DataFrame.unionByName, [
+        df.select(F.lit(name).alias("table_name"), "id", F.explode("rules").alias("rule")) for name, df in checked.items()]).distinct()
 
 
 def load_dimensions(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     return {name: read_table(spark, root, name) for name in DIMENSION_TABLES}
 
 
-def validate_dimensions(spark: SparkSession, root: str) -> DataFrame:
-    """Every broken not-null, length, primary-key and foreign-key rule of the five dimension tables."""
-    return dimension_violations(load_dimensions(spark, root))
+def validate_dimensions(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+    """Every broken not-null, length, primary-key and foreign-key rule of the five dimension tables.
+
+    Rows without a broken rule are written per table below ``work``, the
+    others with the names of their rules to its rejects.
+    """
+    work = work or work_dir(spark, "validate_dimensions")
+    checked = {}
+    for name, rows in checked_dimensions(load_dimensions(spark, root)).items():
+        path = f"{work}/checked/{name}"
+        rows.write.parquet(path)
+        checked[name] = spark.read.parquet(path)
+        append_rows(checked[name].where(F.size("rules") == 0), f"{work}/store", name)
+        write_rejects(checked[name], f"{work}/rejects/{name}")
+    return broken_rules(checked)

@@ -3,17 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
-import os
 
 from pyspark.sql import functions as F
 
 from stationflow.operators.rules import conform_table, repeated_ids, rule_list, table_rules, with_key_flag
 from stationflow.operators.ranking import bucketed_rank, top_k
-from stationflow.plans.locations import as_of_operation, operations
-from stationflow.plans.store import assign_ids, dimension_violations
-from stationflow.sources.tables import read_table
-from tests.compare import assert_same_rows, spark_rows
-from tests.conftest import data_root
+from stationflow.plans.store import broken_rules, checked_dimensions
+from stationflow.sinks.store import with_new_ids
 
 
 def test_dimension_rules(spark):
@@ -27,9 +23,9 @@ def test_dimension_rules(spark):
     ops = spark.createDataFrame([(1, 5, "INSTALL", dt.date(2024, 1, 1), None, "é" * 40000)],
                                 "id BIGINT, station_id BIGINT, operation_type STRING, operation_date DATE, "
                                 "provider_name STRING, note STRING")
-    got = {tuple(r) for r in dimension_violations(dict(
+    got = {tuple(r) for r in broken_rules(checked_dimensions(dict(
         continents=continents, countries=countries, cities=cities, weather_stations=stations,
-        station_operation=ops)).collect()}
+        station_operation=ops))).collect()}
     assert got == {
         ("continents", 1, "id_unique"), ("continents", 2, "continent_not_null"), ("continents", 3, "continent_length"),
         ("countries", 11, "iso_code_length"), ("countries", 11, "continent_id_foreign_key"),
@@ -58,7 +54,7 @@ def test_conform_and_flags(spark):
     assert empty.first()["r"] == []
 
 
-def test_ranks_and_ids(spark):
+def test_ranks_and_ids(spark, tmp_path):
     rows = [(i % 3, i, dt.datetime(2025, 1, 1, 0, i % 7, i % 60)) for i in range(200)]
     df = spark.createDataFrame(rows, "g INT, v INT, t TIMESTAMP_NTZ")
     ranked = bucketed_rank(df, ["g"], F.floor(F.col("v") / 17), [F.col("v")], rank_col="r")
@@ -71,16 +67,6 @@ def test_ranks_and_ids(spark):
                                                                      (1, 2, 196), (2, 1, 197), (2, 2, 194)}
     with_pos = df.withColumn("partition", F.lit(0)).withColumn("offset", F.col("v").cast("bigint")) \
         .withColumnRenamed("t", "record_time")
-    ids = assign_ids(with_pos, 1000).collect()
+    ids = with_new_ids(with_pos, 1000, ["record_time", "partition", "offset"], str(tmp_path)).collect()
     order = sorted(ids, key=lambda r: (r["record_time"], r["partition"], r["offset"]))
     assert [r["id"] for r in order] == list(range(1001, 1201))
-
-
-def test_as_of_fallback_matches_broadcast(spark):
-    root = os.path.join(data_root(), "odd")
-    readings = read_table(spark, root, "weather_data").select("id", "station_id", "record_time")
-    ops = operations(spark, root)
-    cols = ["id", "station_id", "record_time", "operation_id", "operation_type", "operation_date"]
-    broadcast = as_of_operation(readings, ops).select(*cols)
-    expanded = as_of_operation(readings, ops, max_broadcast_rows=0).select(*cols)
-    assert_same_rows(spark_rows(expanded), spark_rows(broadcast), "as-of fallback")

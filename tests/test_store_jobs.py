@@ -8,36 +8,68 @@ import os
 import pandas as pd
 from pyspark.sql import functions as F
 
-from stationflow.plans import collector, history, store
+from stationflow.plans import archive, collector, history, store, topic
+from stationflow.schemas import DIMENSION_TABLES
+from stationflow.sinks.files import read_archive
+from tests.compare import assert_same_rows, spark_rows
 from tests.conftest import data_root
 
 ROOT = os.path.join(data_root(), "sf0.01")
 
 
-def test_load_readings_ids(spark):
-    loaded = store.load_readings(spark, ROOT)
-    accepted = store.validate_readings(spark, ROOT).where(F.size("rules") == 0)
-    stored_max = spark.read.parquet(f"{ROOT}/weather_data.parquet").agg(F.max("id")).first()[0]
-    assert loaded.count() == accepted.count()
-    assert loaded.select("id").distinct().count() == loaded.count()
-    assert loaded.agg(F.min("id")).first()[0] == stored_max + 1
-    assert loaded.agg(F.max("id")).first()[0] == stored_max + loaded.count()
+def test_load_readings_appends_with_new_ids(spark, tmp_path):
+    work = str(tmp_path)
+    loaded = store.load_readings(spark, ROOT, work)
+    checked = store.validated_readings(spark, ROOT)
+    accepted = checked.where(F.size("rules") == 0)
+    start = spark.read.parquet(f"{ROOT}/weather_data.parquet").agg(F.max("id")).first()[0]
+    assert sorted(r[0] for r in loaded.select("id").collect()) == list(range(start + 1, start + 1 + accepted.count()))
+    by_time = [r["record_time"] for r in loaded.orderBy("id").collect()]
+    assert by_time == sorted(by_time)
+    appended = spark.read.parquet(f"{work}/store/weather_data.parquet")
+    assert_same_rows(spark_rows(appended.select(*loaded.columns)), spark_rows(loaded), "appended")
+    rejects = spark.read.parquet(f"{work}/rejects")
+    assert_same_rows(spark_rows(rejects.select("partition", "offset", "rules")),
+                     spark_rows(checked.where(F.size("rules") > 0).select("partition", "offset", "rules")), "rejects")
 
 
 def test_merge_twice_adds_nothing(spark, tmp_path):
-    new = store.merge_new_readings(spark, ROOT)
-    assert new.count() == new.select("station_id", "record_time").distinct().count()
-    weather = spark.read.parquet(f"{ROOT}/weather_data.parquet")
-    start = weather.agg(F.max("id")).first()[0]
-    merged_rows = store.assign_ids(new, start).select(*[c for c in weather.columns])
-    merged = weather.unionByName(merged_rows.select(
-        *[F.col(c).cast(weather.schema[c].dataType) for c in weather.columns]))
+    new = store.merge_new_readings(spark, ROOT, str(tmp_path))
+    assert new.count() == new.select("station_id", "record_time").distinct().count() > 0
+    assert store.merge_new_readings(spark, ROOT, str(tmp_path)).count() == 0
+    assert spark.read.parquet(f"{tmp_path}/store/weather_data.parquet").count() == new.count()
+
+
+def test_merge_with_large_stored_station_ids(spark, tmp_path):
     folder = tmp_path / "tables"
     folder.mkdir()
-    merged.write.parquet(str(folder / "weather_data.parquet"))
+    weather = spark.read.parquet(f"{ROOT}/weather_data.parquet").limit(5)
+    weather.withColumn("station_id", F.lit(5_000_000_000)).write.parquet(str(folder / "weather_data.parquet"))
     for name in ("topic_records", "weather_stations"):
         os.symlink(f"{ROOT}/{name}.parquet", folder / f"{name}.parquet")
-    assert store.merge_new_readings(spark, str(folder)).count() == 0
+    assert store.merge_new_readings(spark, str(folder)).count() > 0
+
+
+def test_written_outputs(spark, tmp_path):
+    quarantined = topic.quarantine_bad_messages(spark, ROOT, str(tmp_path))
+    raw = spark.read.parquet(f"{tmp_path}/quarantine")
+    source = spark.read.parquet(f"{ROOT}/topic_records.parquet")
+    assert raw.join(source.withColumnRenamed("value", "sent"), ["topic", "partition", "offset"]).where("value <=> sent").count() == quarantined.count()
+    sent = archive.republish_missing_observations(spark, ROOT, str(tmp_path))
+    assert_same_rows(spark_rows(spark.read.parquet(f"{tmp_path}/topic").select("value")), spark_rows(sent.select("value")), "republished")
+    broken = store.validate_dimensions(spark, ROOT, str(tmp_path))
+    for name in DIMENSION_TABLES:
+        kept = spark.read.parquet(f"{tmp_path}/store/{name}.parquet")
+        rejected = spark.read.parquet(f"{tmp_path}/rejects/{name}")
+        assert kept.count() + rejected.count() == spark.read.parquet(f"{ROOT}/{name}.parquet").count()
+        assert rejected.select("id").distinct().count() == broken.where(F.col("table_name") == name).select("id").distinct().count()
+
+
+def test_collection_outputs(spark, tmp_path):
+    messages = collector.collect_observations(spark, ROOT, str(tmp_path))
+    stored = read_archive(spark, f"{tmp_path}/archive")
+    assert stored.count() == stored.select("archive_key").distinct().count() == messages.select("archive_key").distinct().count()
+    assert spark.read.parquet(f"{tmp_path}/topic").count() == messages.count()
 
 
 def test_collected_messages(spark):
