@@ -73,47 +73,49 @@ def fetch_responses(
     transport: Transport,
     retries: int = 1,
     delay_s: float = 60.0,
-    concurrency: int | None = None,
+    concurrency: int = 32,
     sleep: Callable[[float], None] = time.sleep,
     clock: Callable[[], dt.datetime] = _now,
 ) -> DataFrame:
     """A fetch log: one row per attempt, with body, fetch time, status and error.
 
-    ``requests`` is the output of ``build_requests``.  An attempt fails on a
-    transport error (timeout, refused connection), a non-200 status or a body
-    without a current condition; it is then retried up to ``retries`` times,
-    ``delay_s`` seconds apart.  The result is lazy and side-effecting: write
-    it once and read the written log, never act on it twice.
+    ``requests`` is the output of ``build_requests``; they are dealt to
+    ``concurrency`` tasks.  An attempt fails on a transport error (timeout,
+    refused connection), a non-200 status or a body without a current
+    condition.  Each task retries its failed requests together, up to
+    ``retries`` times, after one wait of ``delay_s`` seconds.  The result is
+    lazy and side-effecting: write it once and read the written log, never
+    act on it twice.
     """
 
+    def attempt(request: dict, number: int) -> dict:
+        requested_at = clock()
+        try:
+            status, body = transport({k: request[k] for k in PARAM_COLUMNS})
+            error = None if status == 200 else f"HTTP {status}"
+            fetched_at = clock()
+        except Exception as failure:  # recorded in the log, not raised
+            status, body, error, fetched_at = None, None, f"{type(failure).__name__}: {failure}", None
+        if error is None and not has_observation(status, body):
+            error = "no current condition"
+        return dict(station_id=request["station_id"], city=request["city"], country=request["country"],
+                    requested_at=requested_at, fetched_at=fetched_at, attempt=number,
+                    status_code=status, body=body, error=error)
+
     def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            rows = []
-            for rec in pdf.to_dict("records"):
-                params = {k: rec[k] for k in PARAM_COLUMNS}
-                for attempt in range(1, retries + 2):
-                    requested_at = clock()
-                    try:
-                        status, body = transport(params)
-                        error = None if status == 200 else f"HTTP {status}"
-                        fetched_at = clock()
-                    except Exception as exc:  # the attempt's failure is recorded, not raised
-                        status, body, error, fetched_at = None, None, f"{type(exc).__name__}: {exc}", None
-                    ok = has_observation(status, body)
-                    if error is None and not ok:
-                        error = "no current condition"
-                    rows.append(dict(station_id=rec["station_id"], city=rec["city"], country=rec["country"],
-                                     requested_at=requested_at, fetched_at=fetched_at, attempt=attempt,
-                                     status_code=status, body=body, error=error))
-                    if ok:
-                        break
-                    if attempt <= retries:
-                        sleep(delay_s)
+        for batch in batches:
+            waiting, rows = batch.to_dict("records"), []
+            for number in range(1, retries + 2):
+                tried = [(request, attempt(request, number)) for request in waiting]
+                rows += [row for _, row in tried]
+                waiting = [request for request, row in tried if row["error"] is not None]
+                if not waiting or number > retries:
+                    break
+                sleep(delay_s)
             out = pd.DataFrame(rows, columns=[c.split()[0] for c in FETCH_LOG_SCHEMA.split(", ")])
             out["status_code"] = out["status_code"].astype("Int32")
             yield out
 
-    source = requests.repartition(concurrency) if concurrency else requests
-    log = source.mapInPandas(fetch, FETCH_LOG_SCHEMA)
+    log = requests.repartition(concurrency).mapInPandas(fetch, FETCH_LOG_SCHEMA)
     response_id = F.abs(F.xxhash64("station_id", "requested_at", "attempt"))
     return log.select(response_id.alias("response_id"), *[c.split()[0] for c in FETCH_LOG_SCHEMA.split(", ")])

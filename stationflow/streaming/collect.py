@@ -1,25 +1,54 @@
-"""Streaming collection: fetched responses to the archive and the topic."""
+"""Collected messages on their way to the archive and the topic."""
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from stationflow.operators.collect import observations
 from stationflow.sinks.files import write_archive
-from stationflow.sinks.topic import publish_files
+from stationflow.sinks.topic import publish_files, publish_kafka
 from stationflow.streaming.runner import batch_folder, start, write_batch
 
 MESSAGE_COLUMNS = ["response_id", "station_id", "record_time", "archive_key", "message",
                    "city", "country", "fetched_at"]
 
+# An output takes a batch of messages and the batch's number.
+Output = Callable[[DataFrame, int], None]
+
+
+def archive_to(path: str) -> Output:
+    """Log each batch's archive objects; ``write_archive_objects`` makes one object per key of the log."""
+    return lambda messages, batch: write_archive(messages, batch_folder(path, batch), mode="overwrite")
+
+
+def publish_to_files(path: str) -> Output:
+    return lambda messages, batch: publish_files(messages, batch_folder(path, batch), mode="overwrite")
+
+
+def publish_to_kafka(servers: str, topic: str) -> Output:
+    return lambda messages, batch: publish_kafka(messages, servers, topic)
+
+
+def deliver(messages: DataFrame, batch_id: int, outputs: Sequence[Output]) -> None:
+    """Give the messages to every output; failures are raised after all were tried."""
+    failures = []
+    for output in outputs:
+        try:
+            output(messages, batch_id)
+        except Exception as failure:
+            failures.append(failure)
+    if failures:
+        raise ExceptionGroup("messages did not reach every output", failures)
+
 
 def start_collect_observations(
     spark: SparkSession,
     responses: DataFrame,
     messages_path: str,
-    archive_path: str,
-    topic_path: str,
+    outputs: Sequence[Output],
     checkpoint: str,
     trigger: str | None = "availableNow",
 ) -> StreamingQuery:
@@ -27,16 +56,14 @@ def start_collect_observations(
 
     Repeated log rows are dropped by ``response_id`` with streaming state, so
     a copy arriving in a later batch is not collected again.  Each batch's
-    messages are computed once and written to their batch folder; the
-    archive and topic writes both read that folder, so they receive the same
-    text, and a replayed batch overwrites its own outputs.
+    messages are computed once and written to their batch folder, which all
+    ``outputs`` read, so they receive the same text.  A replayed batch
+    overwrites its own files; on a broker its messages can appear twice.
     """
     distinct = responses.dropDuplicates(["response_id"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         write_batch(observations(batch).select(*MESSAGE_COLUMNS), messages_path, batch_id)
-        stored = spark.read.parquet(batch_folder(messages_path, batch_id))
-        write_archive(stored, batch_folder(archive_path, batch_id), mode="overwrite")
-        publish_files(stored, batch_folder(topic_path, batch_id), mode="overwrite")
+        deliver(spark.read.parquet(batch_folder(messages_path, batch_id)), batch_id, outputs)
 
     return start(distinct.writeStream.foreachBatch(handle), checkpoint, trigger)

@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 
 from stationflow.schemas import READING_COLUMNS
 from stationflow.session import work_dir
-from stationflow.sinks.files import latest_archive
+from stationflow.sinks.files import write_archive_objects
 from stationflow.sources.tables import stream_table, table_path
-from stationflow.streaming.collect import start_collect_observations
-from stationflow.streaming.runner import latest_rows, read_batches, run_to_end
+from stationflow.streaming.collect import archive_to, publish_to_files, start_collect_observations
+from stationflow.streaming.runner import latest_rows, newest_batch, read_batches, run_to_end
 from stationflow.streaming.topic import (
     start_dedupe_messages,
     start_hourly_window_counts,
@@ -73,7 +73,7 @@ def stream_latest_conditions(spark: SparkSession, root: str) -> DataFrame:
     """The latest reading per station after streaming the whole topic."""
     work = work_dir(spark, "stream_latest_conditions")
     run_to_end(start_latest_conditions(_topic(spark, root, work), f"{work}/latest", f"{work}/checkpoint"))
-    return latest_rows(spark, f"{work}/latest", ["station_id"]).select(
+    return newest_batch(spark, f"{work}/latest").select(
         "station_id", "record_time", "partition", "offset", "temp_c", "pressure", "precipMM", "icon_url")
 
 
@@ -81,27 +81,23 @@ def stream_late_arrival_monitor(spark: SparkSession, root: str) -> DataFrame:
     """Readings, late readings and worst delay per arrival hour after streaming the topic."""
     work = work_dir(spark, "stream_late_arrival_monitor")
     run_to_end(start_late_arrival_monitor(_topic(spark, root, work), f"{work}/hours", f"{work}/checkpoint"))
-    return latest_rows(spark, f"{work}/hours", ["arrival_hour"]).select(
+    return newest_batch(spark, f"{work}/hours").select(
         "arrival_hour", "readings", "late", "max_delay_seconds")
 
 
 def stream_hourly_window_counts(spark: SparkSession, root: str) -> DataFrame:
-    """Closed one-hour event-time windows per station after streaming the topic."""
+    """Readings per station and one-hour event-time window after streaming the topic."""
     work = work_dir(spark, "stream_hourly_window_counts")
     run_to_end(start_hourly_window_counts(_topic(spark, root, work), f"{work}/windows", f"{work}/checkpoint"))
-    return spark.read.parquet(f"{work}/windows")
+    return latest_rows(spark, f"{work}/windows", ["station_id", "window_start", "window_end"])
 
 
 def stream_collect_observations(spark: SparkSession, root: str) -> DataFrame:
     """The fetch log streamed into messages, archive and topic; returns the emitted messages."""
     work = work_dir(spark, "stream_collect_observations")
     responses = stream_table(spark, root, "provider_responses")
-    run_to_end(start_collect_observations(spark, responses, f"{work}/messages", f"{work}/archive",
-                                          f"{work}/topic", f"{work}/checkpoint"))
+    run_to_end(start_collect_observations(spark, responses, f"{work}/messages",
+                                          [archive_to(f"{work}/archive_log"), publish_to_files(f"{work}/topic")], f"{work}/checkpoint"))
+    write_archive_objects(spark, f"{work}/archive_log", f"{work}/archive")
     return read_batches(spark, f"{work}/messages").select(
         "response_id", "station_id", "record_time", "archive_key", "message")
-
-
-def archive_after_collection(spark: SparkSession, work: str) -> DataFrame:
-    """The archive objects that remain after a collection run: one per key."""
-    return latest_archive(spark, f"{work}/archive")

@@ -7,14 +7,14 @@ waiting, so an hour missed while the job was down is never back-filled.
 from __future__ import annotations
 
 import time
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from stationflow.operators.collect import observations
-from stationflow.sinks.files import write_archive
-from stationflow.sinks.topic import publish_files
 from stationflow.sources.http import Transport, fetch_responses
+from stationflow.streaming.collect import Output, deliver
 from stationflow.streaming.runner import batch_folder, start, write_batch
 
 
@@ -24,20 +24,19 @@ def poll_once(
     transport: Transport,
     work: str,
     poll_id: int,
+    outputs: Sequence[Output],
     **fetch_options,
 ) -> None:
-    """Fetch every station once, then write the log, the messages, the archive and the topic.
+    """Fetch every station once, then write the log and the messages and give them to the outputs.
 
     The fetch log is written first and everything else reads the written log,
-    so each request is sent once and archive and topic get identical text.
+    so each request is sent once and all outputs get identical text.
     """
     log_path = batch_folder(f"{work}/fetch_log", poll_id)
     fetch_responses(requests, transport, **fetch_options).write.mode("overwrite").parquet(log_path)
     fetched = spark.read.parquet(log_path)
     write_batch(observations(fetched), f"{work}/messages", poll_id)
-    stored = spark.read.parquet(batch_folder(f"{work}/messages", poll_id))
-    write_archive(stored, batch_folder(f"{work}/archive", poll_id), mode="overwrite")
-    publish_files(stored, batch_folder(f"{work}/topic", poll_id), mode="overwrite")
+    deliver(spark.read.parquet(batch_folder(f"{work}/messages", poll_id)), poll_id, outputs)
 
 
 def start_poll_stations(
@@ -45,6 +44,7 @@ def start_poll_stations(
     requests: DataFrame,
     transport: Transport,
     work: str,
+    outputs: Sequence[Output],
     every: str = "1 hour",
     **fetch_options,
 ) -> StreamingQuery:
@@ -52,7 +52,7 @@ def start_poll_stations(
     ticks = spark.readStream.format("rate").option("rowsPerSecond", "1").load()
 
     def handle(_batch: DataFrame, batch_id: int) -> None:
-        poll_once(spark, requests, transport, work, batch_id, **fetch_options)
+        poll_once(spark, requests, transport, work, batch_id, outputs, **fetch_options)
 
     return start(ticks.writeStream.foreachBatch(handle), f"{work}/checkpoint", trigger=every)
 

@@ -66,6 +66,13 @@ def read_batches(spark: SparkSession, path: str, schema=None) -> DataFrame:
     return reader.parquet(path)
 
 
+def newest_batch(spark: SparkSession, path: str) -> DataFrame:
+    """The table behind a complete-mode stream: what its last batch wrote."""
+    rows = read_batches(spark, path)
+    last = rows.agg(F.max(BATCH_COLUMN)).first()[0]
+    return rows.where(F.col(BATCH_COLUMN) == last).drop(BATCH_COLUMN)
+
+
 def latest_rows(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:
     """The current table behind an update-mode change log: the last batch's row per key."""
     rows = read_batches(spark, path)

@@ -9,11 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from stationflow.functions.time import ntz_instant
+from stationflow.functions.time import ntz_instant, utc_hour
 from stationflow.operators.readings import topic_readings
 from stationflow.plans.store import check_readings
 from stationflow.schemas import READING_COLUMNS
-from stationflow.sinks.files import with_record_date
+from stationflow.sinks.files import by_record_date, with_record_date
 from stationflow.sinks.jdbc import append_jdbc
 from stationflow.sources import paths
 from stationflow.sources.topic import read_topic_records
@@ -95,7 +95,7 @@ def start_write_readings_files(
     records: DataFrame, sink_path: str, checkpoint: str, trigger: str | None = "availableNow",
 ) -> StreamingQuery:
     """Readings with their record date, appended as Parquet partitioned by record_date."""
-    readings = with_record_date(topic_readings(records)).select("record_date", *READING_COLUMNS)
+    readings = by_record_date(with_record_date(topic_readings(records)).select("record_date", *READING_COLUMNS))
     writer = readings.writeStream.format("parquet").option("path", sink_path).partitionBy("record_date")
     return start(writer.outputMode("append"), checkpoint, trigger)
 
@@ -160,15 +160,15 @@ def start_latest_conditions(
     """Keep each station's latest reading as streaming aggregate state.
 
     The newest reading wins by (record_time, partition, offset), so a late
-    message never replaces a newer one.  Each batch appends the stations it
-    changed to a change log; ``latest_rows`` reads the current table.
+    message never replaces a newer one.  Each batch writes the whole table,
+    one row per station; ``newest_batch`` reads it.
     """
     readings = topic_readings(records, keep=("partition", "offset")).where(F.col("station_id").isNotNull())
     cols = ["record_time", "partition", "offset", "temp_c", "pressure", "precipMM", "icon_url"]
     latest = readings.groupBy("station_id").agg(
         F.max_by(F.struct(*cols), F.struct("record_time", "partition", "offset")).alias("_r")
     ).select("station_id", *[F.col(f"_r.{c}").alias(c) for c in cols])
-    return start(latest.writeStream.outputMode("update").foreachBatch(batch_writer(log_path)), checkpoint, trigger)
+    return start(latest.writeStream.outputMode("complete").foreachBatch(batch_writer(log_path)), checkpoint, trigger)
 
 
 def start_late_arrival_monitor(
@@ -176,29 +176,21 @@ def start_late_arrival_monitor(
     log_path: str,
     checkpoint: str,
     threshold_s: int = 3600,
-    arrival_lateness: str = "1 day",
     trigger: str | None = "availableNow",
 ) -> StreamingQuery:
     """Per UTC arrival hour: readings, late readings and the largest delay.
 
-    Hours are windows on the broker timestamp; a watermark of
-    ``arrival_lateness`` lets Spark drop the state of closed hours.  Each
-    batch appends the hours it updated to a change log.
+    Every reading counts, in whatever batch it comes: partitions of a topic
+    are read at different speeds, so there is no watermark.  State is one row
+    per hour; each batch writes the whole table, which ``newest_batch`` reads.
     """
     readings = topic_readings(records, keep=("timestamp",))
     delay = F.unix_seconds(F.col("timestamp")) - F.unix_timestamp(F.col("record_time"))
-    agg = (
-        readings.withColumn("delay_seconds", delay)
-        .withWatermark("timestamp", arrival_lateness)
-        .groupBy(F.window("timestamp", "1 hour").alias("w"))
-        .agg(
-            F.count(F.lit(1)).alias("readings"),
-            F.sum(F.when(F.col("delay_seconds") > threshold_s, 1).otherwise(0)).cast("bigint").alias("late"),
-            F.max("delay_seconds").alias("max_delay_seconds"),
-        )
-        .select(F.col("w.start").alias("arrival_hour"), "readings", "late", "max_delay_seconds")
-    )
-    return start(agg.writeStream.outputMode("update").foreachBatch(batch_writer(log_path)), checkpoint, trigger)
+    hours = readings.select(utc_hour(F.col("timestamp")).alias("arrival_hour"), delay.alias("delay")).groupBy("arrival_hour").agg(
+        F.count(F.lit(1)).alias("readings"),
+        F.sum(F.when(F.col("delay") > threshold_s, 1).otherwise(0)).cast("bigint").alias("late"),
+        F.max("delay").alias("max_delay_seconds"))
+    return start(hours.writeStream.outputMode("complete").foreachBatch(batch_writer(log_path)), checkpoint, trigger)
 
 
 def start_hourly_window_counts(
@@ -208,11 +200,12 @@ def start_hourly_window_counts(
     lateness: str = "2 hours",
     trigger: str | None = "availableNow",
 ) -> StreamingQuery:
-    """Readings per station in one-hour event-time windows, emitted when a window closes.
+    """Readings per station in one-hour event-time windows.
 
     Event time is the reading's record_time; the watermark trails the newest
     event time by ``lateness``, and readings older than the watermark are
-    discarded.  A window is appended once, after the watermark passes it.
+    discarded.  Each batch logs the windows it changed, open ones included;
+    ``latest_rows`` gives the current counts.
     """
     readings = topic_readings(records).where(F.col("station_id").isNotNull())
     counts = (
@@ -223,8 +216,7 @@ def start_hourly_window_counts(
         .select("station_id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                 "readings")
     )
-    return start(counts.writeStream.format("parquet").option("path", sink_path).outputMode("append"),
-                 checkpoint, trigger)
+    return start(counts.writeStream.outputMode("update").foreachBatch(batch_writer(sink_path)), checkpoint, trigger)
 
 
 def start_readings_to_jdbc(

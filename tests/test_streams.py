@@ -7,20 +7,25 @@ import tempfile
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
+from stationflow.functions.time import ntz_instant, utc_hour
 from stationflow.operators.ranking import first_by
 from stationflow.operators.readings import topic_readings
 from stationflow.plans import collector, store, topic
-from stationflow.sinks.files import latest_archive
+from stationflow.sinks.files import read_archive, write_archive_objects
 from stationflow.sources.tables import read_table
-from stationflow.streaming.collect import start_collect_observations
-from stationflow.streaming.runner import latest_rows, read_batches, run_to_end
+from stationflow.streaming.collect import archive_to, deliver, publish_to_files, start_collect_observations
+from stationflow.streaming.runner import latest_rows, newest_batch, read_batches, run_to_end
 from stationflow.streaming.topic import (
     start_dedupe_messages,
+    start_hourly_window_counts,
+    start_late_arrival_monitor,
     start_latest_conditions,
     start_topic_to_readings,
     start_validate_readings,
+    start_write_readings_files,
     topic_stream,
 )
 from tests.compare import assert_same_rows, spark_rows
@@ -94,7 +99,8 @@ def test_stateful_streams_across_batches(spark):
 
     stream = topic_stream(spark, source, f"{work}/l_ck", starting="earliest", max_files_per_trigger=1)
     run_to_end(start_latest_conditions(stream, f"{work}/latest", f"{work}/l_ck"))
-    latest = latest_rows(spark, f"{work}/latest", ["station_id"])
+    latest = newest_batch(spark, f"{work}/latest")
+    assert latest.count() == latest.select("station_id").distinct().count()
     readings = topic.positioned_readings(spark, ROOT).where(F.col("station_id").isNotNull())
     want = first_by(readings, ["station_id"], [F.col("record_time"), F.col("partition"), F.col("offset")],
                     columns=["record_time", "partition", "offset", "temp_c", "pressure", "precipMM", "icon_url"],
@@ -120,14 +126,55 @@ def test_collect_stream_archive_and_topic(spark):
     work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     schema = spark.read.parquet(files[0]).schema
     responses = spark.readStream.schema(schema).option("maxFilesPerTrigger", "1").parquet(source)
-    run_to_end(start_collect_observations(spark, responses, f"{work}/messages", f"{work}/archive",
-                                          f"{work}/topic", f"{work}/ck"))
+    run_to_end(start_collect_observations(spark, responses, f"{work}/messages",
+                                          [archive_to(f"{work}/archive_log"), publish_to_files(f"{work}/topic")], f"{work}/ck"))
+    write_archive_objects(spark, f"{work}/archive_log", f"{work}/archive")
     cols = ["response_id", "station_id", "record_time", "archive_key", "message"]
     got = read_batches(spark, f"{work}/messages").select(*cols)
     want = collector.collect_observations(spark, ROOT)
     assert_same_rows(spark_rows(got), spark_rows(want), "collect stream")
     values = spark.read.parquet(f"{work}/topic").select(F.col("value").cast("string").alias("message"))
     assert_same_rows(spark_rows(values), spark_rows(want.select("message")), "published")
-    kept = latest_archive(spark, f"{work}/archive").select("archive_key", "response_id")
+    kept = read_archive(spark, f"{work}/archive").select("archive_key", "response_id")
     expected = collector.archive_latest_objects(spark, ROOT).select("archive_key", "response_id")
     assert_same_rows(spark_rows(kept), spark_rows(expected), "archive keys")
+
+
+def test_late_monitor_reads_partitions_at_their_own_speed(spark):
+    """One file per topic partition and one file per batch: no reading may count as too late."""
+    table = pq.read_table(os.path.join(ROOT, "topic_records.parquet")).to_pandas()
+    source, work = tempfile.mkdtemp(prefix="run-", dir="/tmp"), tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for partition, rows in table.groupby("partition"):
+        pq.write_table(pa.Table.from_pandas(rows, preserve_index=False), os.path.join(source, f"part-{partition:03d}.parquet"))
+    stream = topic_stream(spark, source, f"{work}/ck", starting="earliest", max_files_per_trigger=1)
+    run_to_end(start_late_arrival_monitor(stream, f"{work}/hours", f"{work}/ck"))
+    delayed = topic.with_delay(topic.positioned_readings(spark, ROOT, extra=("timestamp",)))
+    want = delayed.groupBy(utc_hour(F.col("timestamp")).alias("arrival_hour")).agg(
+        F.count("*").alias("readings"), F.count_if(F.col("delay_seconds") > 3600).alias("late"), F.max("delay_seconds").alias("max_delay_seconds"))
+    assert_same_rows(spark_rows(newest_batch(spark, f"{work}/hours").select(*want.columns)), spark_rows(want), "late monitor")
+
+
+def test_hourly_windows_and_dated_files(spark):
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    path = os.path.join(ROOT, "topic_records.parquet")
+    run_to_end(start_hourly_window_counts(topic_stream(spark, path, f"{work}/w_ck", starting="earliest"), f"{work}/windows", f"{work}/w_ck"))
+    got = latest_rows(spark, f"{work}/windows", ["station_id", "window_start", "window_end"])
+    readings = topic.topic_to_readings(spark, ROOT)
+    # A single batch has no watermark yet, so every reading with a station counts, open windows included.
+    want = readings.where("station_id IS NOT NULL").groupBy("station_id", utc_hour(ntz_instant(F.col("record_time"))).alias("window_start")).agg(
+        F.count("*").alias("readings"))
+    assert_same_rows(spark_rows(got.select(*want.columns)), spark_rows(want), "windows")
+    run_to_end(start_write_readings_files(topic_stream(spark, path, f"{work}/f_ck", starting="earliest"), f"{work}/files", f"{work}/f_ck"))
+    files = spark.read.parquet(f"{work}/files")
+    assert files.where("record_date <> to_date(record_time)").count() == 0
+    assert_same_rows(spark_rows(files.select(*readings.columns)), spark_rows(readings), "dated files")
+
+
+def test_every_output_is_tried(spark):
+    seen = []
+
+    def broken(messages, batch):
+        raise OSError("archive is down")
+    with pytest.raises(ExceptionGroup, match="did not reach"):
+        deliver(spark.range(3), 7, [broken, lambda messages, batch: seen.append((messages.count(), batch))])
+    assert seen == [(3, 7)]
