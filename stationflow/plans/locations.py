@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stationflow.functions.names import folded_name, trimmed
-from stationflow.operators.locations import location_chain, match_name, resolve_ids, with_locations
+from stationflow.functions.time import hour_of
+from stationflow.operators.locations import NAME_COLUMNS, location_chain, match_name, with_locations
 from stationflow.operators.ranking import first_by, top_k
-from stationflow.operators.series import unique_readings
+from stationflow.operators.series import hourly_series, unique_readings
 from stationflow.sources.tables import read_table
 
 STATUS_TYPES = ("INSTALL", "REACTIVATE", "DECOMMISSION")
@@ -158,3 +161,55 @@ def duplicate_location_names(spark: SparkSession, root: str) -> DataFrame:
     b = keyed.select("country_id", F.col("id").alias("other_city_id"), "_name")
     return a.join(b, ["country_id", "_name"]).where(F.col("city_id") < F.col("other_city_id")) \
         .select("country_id", "city_id", "other_city_id").distinct()
+
+
+def station_name_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    """Ids in the location tables whose rows disagree on name or parent, with the row that resolution keeps."""
+    parts = []
+    for table, parent in (("continents", None), ("countries", "continent_id"), ("cities", "country_id"), ("weather_stations", "city_id")):
+        rows = read_table(spark, root, table).select(
+            F.lit(table).alias("table_name"), "id", F.col(NAME_COLUMNS[table]).alias("name"),
+            (F.col(parent) if parent else F.lit(None)).cast("bigint").alias("parent"))
+        parts.append(rows)
+    first = F.min(F.struct(F.col("name").isNull(), "name", F.col("parent").isNull(), "parent"))
+    return reduce(DataFrame.unionByName, parts).groupBy("table_name", "id").agg(
+        F.countDistinct(F.struct("name")).alias("names"), F.countDistinct(F.struct("parent")).alias("parents"),
+        first["name"].alias("kept_name"), first["parent"].alias("kept_parent_id"),
+    ).where("names > 1 OR parents > 1")
+
+
+def station_availability_monthly(spark: SparkSession, root: str) -> DataFrame:
+    """Per station and month, the share of its hours in operation that have a stored reading.
+
+    Hours count from the first to the last reading of the whole network, two
+    values read to bound the calendar.
+    """
+    weather = read_table(spark, root, "weather_data")
+    hours = weather.select("station_id", hour_of(F.col("record_time")).alias("hour")).distinct()
+    bounds = [F.lit(str(b)).cast("timestamp_ntz") for b in weather.agg(F.min("record_time"), F.max("record_time")).first() if b is not None]
+    status = operation_intervals(operations(spark, root).where(F.col("operation_type").isin(*STATUS_TYPES)))
+    stations = read_table(spark, root, "weather_stations").select(F.col("id").alias("station_id")).distinct()
+    active = status.where("operation_type <> 'DECOMMISSION'").join(stations, "station_id")
+    start, end = (hour_of(b) for b in bounds) if bounds else [F.lit(None).cast("timestamp_ntz")] * 2
+    first, last = F.greatest("operation_date", F.to_date(start)), F.least(F.coalesce(F.date_sub("_until", 1), F.to_date(end)), F.to_date(end))
+    days = active.where(first <= last).select("station_id", F.explode(F.sequence(first, last)).alias("day"))
+    covered = hours.groupBy("station_id", F.to_date("hour").alias("day")).agg(F.count("*").alias("covered"))
+    whole = F.when(F.col("day") == F.to_date(end), F.hour(end) + 1).otherwise(24) - F.when(F.col("day") == F.to_date(start), F.hour(start)).otherwise(0)
+    monthly = days.join(covered, ["station_id", "day"], "left").groupBy("station_id", F.trunc("day", "month").alias("month")).agg(
+        F.sum(whole).cast("bigint").alias("expected_hours"), F.coalesce(F.sum("covered"), F.lit(0)).alias("covered_hours"))
+    return monthly.withColumn("availability", F.col("covered_hours") / F.col("expected_hours"))
+
+
+def neighbour_temperature_bias(spark: SparkSession, root: str) -> DataFrame:
+    """How much warmer each station reads than the others of its city, month by month.
+
+    City and hour sums, less the station's own value, give the neighbours'
+    mean without pairing stations.
+    """
+    series = hourly_series(read_table(spark, root, "weather_data"), ["temp_c"]).where("temp_c IS NOT NULL")
+    located = with_locations(series.select("station_id", "hour", F.col("temp_c").cast("bigint").alias("temp_c")),
+                             chain(spark, root).select("station_id", "city_id")).where("city_id IS NOT NULL")
+    city = located.groupBy("city_id", "hour").agg(F.sum("temp_c").alias("total"), F.count("*").alias("stations")).where("stations > 1")
+    difference = F.col("temp_c") - (F.col("total") - F.col("temp_c")) / (F.col("stations") - 1)
+    return located.join(city, ["city_id", "hour"]).groupBy("station_id", F.trunc("hour", "month").alias("month")).agg(
+        F.count("*").alias("hours"), F.avg(difference).alias("mean_difference"))

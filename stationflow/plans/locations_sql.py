@@ -105,3 +105,44 @@ ORPHAN_READINGS = """
 SELECT id, station_id, record_time FROM weather_data w
 WHERE NOT EXISTS (SELECT 1 FROM weather_stations s WHERE s.id = w.station_id)
 """
+
+STATION_NAME_CONFLICTS = """
+WITH r AS (
+  SELECT 'continents' AS table_name, id, continent AS name, CAST(NULL AS BIGINT) AS parent FROM continents
+  UNION ALL SELECT 'countries', id, country_name, continent_id FROM countries
+  UNION ALL SELECT 'cities', id, city_name, country_id FROM cities
+  UNION ALL SELECT 'weather_stations', id, station_name, city_id FROM weather_stations),
+k AS (SELECT *, row_number() OVER (PARTITION BY table_name, id ORDER BY name NULLS LAST, parent NULLS LAST) AS rn FROM r),
+c AS (SELECT table_name, id, count(DISTINCT name) + max(CAST(name IS NULL AS INTEGER)) AS names,
+             count(DISTINCT parent) + max(CAST(parent IS NULL AS INTEGER)) AS parents FROM r GROUP BY 1, 2)
+SELECT c.*, k.name AS kept_name, k.parent AS kept_parent_id
+FROM c JOIN k ON k.table_name = c.table_name AND k.id = c.id AND k.rn = 1 WHERE names > 1 OR parents > 1
+"""
+
+STATION_AVAILABILITY_MONTHLY = f"""
+WITH {_OPS},
+span AS (SELECT unnest(generate_series(date_trunc('hour', min(record_time)), date_trunc('hour', max(record_time)), INTERVAL 1 HOUR)) AS hour
+         FROM weather_data),
+st AS (SELECT DISTINCT id AS station_id FROM weather_stations),
+h AS (
+  SELECT st.station_id, span.hour,
+         (SELECT o.operation_type FROM ops o WHERE o.station_id = st.station_id AND o.operation_date <= CAST(span.hour AS DATE)
+            AND o.operation_type IN ('INSTALL', 'REACTIVATE', 'DECOMMISSION') ORDER BY o.operation_date DESC, o.id DESC LIMIT 1) AS status
+  FROM st CROSS JOIN span),
+w AS (SELECT DISTINCT station_id, date_trunc('hour', record_time) AS hour FROM weather_data)
+SELECT h.station_id, CAST(date_trunc('month', h.hour) AS DATE) AS month, count(*) AS expected_hours, count(w.hour) AS covered_hours,
+       count(w.hour) / count(*) AS availability
+FROM h LEFT JOIN w ON w.station_id = h.station_id AND w.hour = h.hour WHERE h.status <> 'DECOMMISSION' GROUP BY 1, 2
+"""
+
+NEIGHBOUR_TEMPERATURE_BIAS = f"""
+WITH {_CHAIN},
+s AS (SELECT * FROM (
+  SELECT station_id, date_trunc('hour', record_time) AS hour, temp_c,
+         row_number() OVER (PARTITION BY station_id, date_trunc('hour', record_time) ORDER BY record_time, id) AS rn
+  FROM weather_data) WHERE rn = 1 AND temp_c IS NOT NULL),
+l AS (SELECT s.station_id, s.hour, s.temp_c, c.city_id FROM s JOIN chain c ON c.station_id = s.station_id WHERE c.city_id IS NOT NULL),
+d AS (SELECT a.station_id, a.hour, any_value(a.temp_c) - avg(b.temp_c) AS difference
+      FROM l a JOIN l b ON a.city_id = b.city_id AND a.hour = b.hour AND a.station_id <> b.station_id GROUP BY 1, 2)
+SELECT station_id, CAST(date_trunc('month', hour) AS DATE) AS month, count(*) AS hours, avg(difference) AS mean_difference FROM d GROUP BY 1, 2
+"""

@@ -21,7 +21,7 @@ from stationflow.plans.topic import POSITION, positioned_readings
 from stationflow.schemas import DIMENSION_TABLES, READING_COLUMNS, STORE_TABLES
 from stationflow.session import work_dir
 from stationflow.sinks.store import append_rows, stored_rows, with_new_ids, write_rejects
-from stationflow.sources.tables import read_table
+from stationflow.sources.tables import read_table, table_path
 
 VALIDATION_COLUMNS = [*POSITION, "station_id", "record_time", "winddir16point", "icon_url", "rules"]
 
@@ -45,6 +45,10 @@ def validated_readings(spark: SparkSession, root: str) -> DataFrame:
     return check_readings(positioned_readings(spark, root), read_table(spark, root, "weather_stations"))
 
 
+def accepted_readings(spark: SparkSession, root: str) -> DataFrame:
+    return validated_readings(spark, root).where(F.size("rules") == 0).drop("rules")
+
+
 def checked_readings(spark: SparkSession, root: str, work: str) -> DataFrame:
     """The topic's readings with the rules they break, parsed once and written; rejects get their own output."""
     path = f"{work}/checked-{uuid.uuid4().hex[:12]}"
@@ -144,3 +148,51 @@ def validate_dimensions(spark: SparkSession, root: str, work: str | None = None)
         append_rows(checked[name].where(F.size("rules") == 0), f"{work}/store", name)
         write_rejects(checked[name], f"{work}/rejects/{name}")
     return broken_rules(checked)
+
+
+# Location and station tables, parents first: the column that names a row and the one that holds its parent.
+LOCATION_TABLES = {
+    "continents": ("continent", None),
+    "countries": ("country_name", "continent_id"),
+    "cities": ("city_name", "country_id"),
+    "weather_stations": ("station_name", "city_id"),
+    "station_operation": ("operation_type", "station_id"),
+}
+
+
+def load_location_tables(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+    """Store the location and station tables, parents first, so that all that is stored keeps every rule.
+
+    A row is loaded when it breaks no not-null or length rule and its parent
+    is stored; of several rows with one id, the one with the smallest name
+    and parent is.  Ids that an earlier run stored below ``work`` stay as
+    they are.  Rows not loaded go to the rejects with the reasons.  Returns
+    all ids that the store then holds.
+    """
+    work = work or work_dir(spark, "load_location_tables")
+    loaded = []
+    for table, (name, parent) in LOCATION_TABLES.items():
+        rules, _ = table_rules(table)
+        rows = read_table(spark, root, table).distinct()
+        if parent:
+            rows = with_key_flag(rows, parent, loaded[-1], "_stored")
+            rules.append(("parent_not_stored", F.col(parent).isNotNull() & ~F.col("_stored")))
+        path = f"{work}/checked-{uuid.uuid4().hex[:12]}/{table}"
+        rows.withColumn("rules", rule_list(rules)).drop("_stored").write.parquet(path)
+        checked = spark.read.parquet(path)
+        before = stored_rows(spark, f"{work}/store", table)
+        good = checked.where((F.size("rules") == 0) & F.col("id").isNotNull())
+        others = [F.col(c) for c in good.columns if c not in ("id", "rules", name, parent)]
+        order = [F.col(name), *([F.col(parent)] if parent else []), *others]
+        chosen = first_by(good.drop("rules"), ["id"], order).select(*good.drop("rules").columns)
+        new = chosen if before is None else chosen.join(before, "id", "left_anti")
+        new.write.parquet(f"{path}-new")
+        new = spark.read.parquet(f"{path}-new")
+        append_rows(new, f"{work}/store", table)
+        repeated = good.drop("rules").exceptAll(new).withColumn("rules", F.array(F.lit("id_already_stored")))
+        write_rejects(checked.where((F.size("rules") > 0) | F.col("id").isNull()).unionByName(repeated), f"{work}/rejects/{table}")
+        loaded.append(spark.read.parquet(table_path(f"{work}/store", table)))
+    return reduce(DataFrame.unionByName, [
+        df.select(F.lit(table).alias("table_name"), "id", F.col(name).alias("name"),
+                  (F.col(parent) if parent else F.lit(None)).cast("bigint").alias("parent_id"))
+        for df, (table, (name, parent)) in zip(loaded, LOCATION_TABLES.items(), strict=True)])
