@@ -24,7 +24,7 @@ def sliced(batches: Iterable[pa.RecordBatch], column: str = "text", max_bytes: i
 
 
 def map_texts(df: DataFrame, make: Callable[[], Callable[[pa.RecordBatch], pa.RecordBatch]], schema: str | StructType,
-              column: str = "text") -> DataFrame:
+              column: str = "text", max_bytes: int = SLICE_BYTES) -> DataFrame:
     """Apply a per-batch function to all rows of ``df``.
 
     ``make`` runs once per task and returns the function, so that models and
@@ -32,7 +32,7 @@ def map_texts(df: DataFrame, make: Callable[[], Callable[[pa.RecordBatch], pa.Re
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         apply = make()
-        for batch in sliced(batches, column):
+        for batch in sliced(batches, column, max_bytes):
             yield apply(batch)
     return df.mapInArrow(run, schema)
 

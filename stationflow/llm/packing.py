@@ -5,7 +5,8 @@ from __future__ import annotations
 import math
 import os
 import zlib
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -29,8 +30,11 @@ CROSSOVERS, INJECTED = 24, 0.05
 # Of each group's bins, the emptiest one in so many is packed again with those of other groups.
 REOPENED = 8
 
-# Words whose ids a task remembers from one batch to the next.
-REMEMBERED = 300_000
+# Strings whose ids a worker remembers from one batch to the next.
+REMEMBERED = 600_000
+
+# Text tokenized at a time: the more, the more often a word repeats within it.
+TOKENIZED_BYTES = 12 << 20
 
 # Signs that often end a word; the tokenizer never joins them with letters.
 _SIGNS = ",.!?;:*$&%#"
@@ -45,37 +49,61 @@ def _parts(word: str) -> tuple[str, str]:
     return core.lower(), word[len(core):]
 
 
+class _WordIds:
+    """Token ids of words, each encoded once by the tokenizer and kept in one flat table."""
+
+    def __init__(self, tokenizer_json: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        from tokenizers import Tokenizer
+
+        self._tokenizer = Tokenizer.from_str(tokenizer_json)
+        self._forget()
+
+    def _forget(self) -> None:
+        self._at: dict[str, int] = {}
+        self._ids, self._ends = np.zeros(0, dtype="<u4"), np.zeros(1, dtype=np.int64)
+
+    def _add(self, words: list[str], ids: np.ndarray, sizes: np.ndarray) -> None:
+        self._at.update(zip(words, range(len(self._ends) - 1, len(self._ends) - 1 + len(words)), strict=True))
+        self._ids = np.append(self._ids, ids)
+        self._ends = np.append(self._ends, self._ends[-1] + np.cumsum(sizes))
+
+    def find(self, words: list[str]) -> np.ndarray:
+        """Places of the words in the table; new ones are encoded first."""
+        if len(self._at) > REMEMBERED:
+            self._forget()
+        new = [(word, *_parts(word)) for word in words if word not in self._at]
+        parts = [part for part in dict.fromkeys(chain.from_iterable(n[1:] for n in new)) if part not in self._at]
+        encoded = [e.ids for e in self._tokenizer.encode_batch_fast(parts, add_special_tokens=False)]
+        self._add(parts, np.fromiter(chain.from_iterable(encoded), dtype="<u4"), np.fromiter(map(len, encoded), dtype=np.int64))
+        joined = [n for n in new if n[0] not in self._at]
+        halves = np.array([(self._at[core], self._at[signs]) for _, core, signs in joined], dtype=np.int64).reshape(-1, 2)
+        self._add([n[0] for n in joined], self.ids(halves.ravel()), (self._ends[halves + 1] - self._ends[halves]).sum(axis=1))
+        return np.fromiter(map(self._at.__getitem__, words), dtype=np.int64, count=len(words))
+
+    def ids(self, places: np.ndarray) -> np.ndarray:
+        """The ids of several words, one after the other."""
+        first = self._ends[places]
+        sizes = self._ends[places + 1] - first
+        return self._ids[np.arange(sizes.sum()) + np.repeat(first - np.cumsum(sizes) + sizes, sizes)]
+
+
+# Tasks that run in one worker after the other share what it has learned.
+_word_ids = lru_cache(maxsize=1)(_WordIds)
+
+
 def _piece_reader(tokenizer_json: str, length: int, with_ids: bool) -> Callable[[pa.RecordBatch], pa.RecordBatch]:
     """A function from texts to their pieces of at most ``length`` ids."""
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    from tokenizers import Tokenizer
-
-    tokenizer = Tokenizer.from_str(tokenizer_json)
-    known: dict[str, list[int]] = {}
+    table = _word_ids(tokenizer_json)
 
-    def ids_of(texts: pa.Array) -> list[np.ndarray]:
-        # No token crosses white space, so each distinct word is encoded once.
-        nonlocal known
+    def ids_of(texts: pa.Array) -> Iterator[np.ndarray]:
+        # No token crosses white space, so texts are put together from their words.
         split = pc.split_pattern(pc.replace_substring(texts.fill_null(""), "\n", " "), " ")
         words = split.flatten().dictionary_encode()
-        parts = [part for word in words.dictionary.to_numpy(zero_copy_only=False).tolist() for part in _parts(word)]
-        new = [part for part in dict.fromkeys(parts) if part not in known]
-        fresh = dict(zip(new, (e.ids for e in tokenizer.encode_batch_fast(new, add_special_tokens=False)), strict=True))
-        known.update(fresh)
-        ids = [known[part] for part in parts]
-        if len(known) > REMEMBERED:
-            known = fresh
-        table = np.fromiter(chain.from_iterable(ids), dtype="<u4")
-        ends = np.cumsum(np.fromiter(map(len, ids), dtype=np.int64, count=len(ids)))[1::2]
-        starts = np.append(0, ends[:-1])
-        result, at = [], words.indices.to_numpy()
+        at = table.find(words.dictionary.to_numpy(zero_copy_only=False).tolist())[words.indices.to_numpy()]
         offsets = split.offsets.to_numpy() - split.offsets[0].as_py()
         for a, b in zip(offsets, offsets[1:], strict=False):
-            first = starts[at[a:b]]
-            n = ends[at[a:b]] - first
-            place = np.arange(n.sum()) + np.repeat(first - np.cumsum(n) + n, n)
-            result.append(np.append(table[place], np.uint32(END_ID)))
-        return result
+            yield np.append(table.ids(at[a:b]), np.uint32(END_ID))
 
     def read(batch: pa.RecordBatch) -> pa.RecordBatch:
         rows = []
@@ -231,7 +259,8 @@ def pack_documents(docs: DataFrame, tokenizer_json: str, length: int, with_ids:
     """
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     schema = f"id {texts.schema['id'].dataType.simpleString()}, piece int, start bigint, length bigint, ids_crc32 bigint"
-    read = map_texts(texts, lambda: _piece_reader(tokenizer_json, length, with_ids), schema + ", ids array<int>" * with_ids)
+    read = map_texts(texts, lambda: _piece_reader(tokenizer_json, length, with_ids), schema + ", ids array<int>" * with_ids,
+                     max_bytes=TOKENIZED_BYTES)
     # Written with their numbers: these must not change when a task runs again.
     pieces = stored(read.withColumn("item", F.monotonically_increasing_id()), "pieces")
     placed = place_pieces(pieces.select("item", "length"), length)
