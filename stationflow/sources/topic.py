@@ -76,14 +76,3 @@ def offsets_from_time(records: DataFrame, start) -> DataFrame:
         .groupBy("topic", "partition")
         .agg(F.min("offset").alias("start_offset"))
     )
-
-
-def from_offsets(records: DataFrame, starts: DataFrame) -> DataFrame:
-    """Records at or after each partition's start offset; other partitions give nothing.
-
-    ``starts`` has one row per topic partition, a size the topic's partition
-    count bounds, so it is broadcast and the records are not shuffled.
-    """
-    return records.join(F.broadcast(starts), ["topic", "partition"], "inner").where(
-        F.col("offset") >= F.col("start_offset")
-    ).drop("start_offset")
