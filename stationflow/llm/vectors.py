@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import math
 from collections.abc import Iterator
 
@@ -15,7 +16,7 @@ from pyspark.sql.window import Window
 from stationflow.llm.batches import stored
 from stationflow.llm.components import components, local_roots
 
-# Neighbours that a list starts with; lists whose members are all links grow each round.
+# Neighbours that a list starts with; lists whose members are all links grow while rounds find nothing new.
 NEIGHBOURS = 8
 
 # Vectors per leaf of a random partition, and partitions per round.
@@ -24,8 +25,12 @@ LEAF, TREES = 512, 6
 # Vectors whose links are counted in one matrix product.
 BLOCK = 2048
 
-# The audit compares this many vectors with all others and asks for this share of their links.
-AUDITED, RECALL, ROUNDS = 1000, 0.98, 8
+# The audit compares about this many vectors at a time with all others, until
+# it has seen enough that have links, and asks for this share of their links.
+AUDITED, ENOUGH, RECALL = 1000, 200, 0.98
+
+# Rounds in a row that may find nothing new while the audit still misses links.
+IDLE_ROUNDS = 8
 
 
 def _units(vectors: DataFrame) -> DataFrame:
@@ -121,25 +126,39 @@ def _nearest(edges: DataFrame, keep: int, least: float) -> DataFrame:
     return best.where((F.col("rank") <= NEIGHBOURS) | (F.col("cosine") >= least)).drop("rank")
 
 
-def _recall(members: DataFrame, least: float) -> float:
-    """Share of all links of a sample of vectors that fall within one group."""
-    sample = members.orderBy(F.xxhash64("id", F.lit(1)), "id").limit(AUDITED).toPandas()
-    audited = {dim: (_matrix(own["unit"]), own["component"].to_numpy()) for dim, own in sample.groupby("dim")}
+def _audit(members: DataFrame, sample: pd.DataFrame, least: float) -> pd.DataFrame:
+    """``links`` of each vector of a sample that has any, and how many of them its group holds (``found``)."""
+    audited = {dim: (own["id"].to_numpy(), _matrix(own["unit"]), own["component"].to_numpy()) for dim, own in sample.groupby("dim")}
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        links = found = 0
         for batch in batches:
             for dim, own in batch.to_pandas().groupby("dim"):
                 if dim in audited:
-                    unit, groups = audited[dim]
-                    near = _matrix(own["unit"]) @ unit.T >= least
-                    links += int(near.sum())
-                    found += int((near & (own["component"].to_numpy()[:, None] == groups[None, :])).sum())
-        yield pa.record_batch([pa.array([links]), pa.array([found])], names=["links", "found"])
-    total = members.mapInArrow(count, "links bigint, found bigint").agg(F.sum("links"), F.sum("found"), F.count("*")).first()
-    # Each audited vector links with itself; that is no achievement.
-    links, found = (total[0] or 0) - len(sample), (total[1] or 0) - len(sample)
-    return found / links if links > 0 else 1.0
+                    ids, unit, groups = audited[dim]
+                    near = (_matrix(own["unit"]) @ unit.T >= least) & (own["id"].to_numpy()[:, None] != ids[None, :])
+                    links, found = near.sum(axis=0), (near & (own["component"].to_numpy()[:, None] == groups[None, :])).sum(axis=0)
+                    some = links > 0
+                    yield pa.record_batch([pa.array(ids[some]), pa.array(links[some]), pa.array(found[some])], names=["id", "links", "found"])
+    counts = members.select("id", "dim", "unit", "component").mapInArrow(count, "id bigint, links bigint, found bigint")
+    return counts.groupBy("id").agg(F.sum("links").alias("links"), F.sum("found").alias("found")).toPandas()
+
+
+def _recall(members: DataFrame, count: int, least: float) -> float:
+    """Share of its links that a group of near copies holds, on average over groups.
+
+    A vector weighs the less the more links it has, so that a large group
+    counts no more than a pair.  Tables with few links are audited further,
+    to the last vector if need be.
+    """
+    slices = math.ceil(count / AUDITED) or 1
+    own = F.pmod(F.xxhash64("id", F.lit(1)), F.lit(slices))
+    seen, first, width = [], 0, 1
+    while first < slices and sum(map(len, seen)) < ENOUGH:
+        sample = members.where((own >= first) & (own < first + width)).select("id", "dim", "unit", "component").toPandas()
+        seen.append(_audit(members, sample, least))
+        first, width = first + width, min(2 * width, 16)
+    linked = pd.concat(seen)
+    return float(np.average(linked["found"] / linked["links"], weights=1 / linked["links"])) if len(linked) else 1.0
 
 
 def _count_links(members: DataFrame, least: float) -> DataFrame:
@@ -170,10 +189,11 @@ def near_vectors(vectors: DataFrame, least: float, id_column: str = "vec_id", ve
     NN-descent: lists of nearest neighbours start within random partitions
     and improve by joining neighbours of neighbours.  A list whose members
     all pass the threshold is saturated and may grow.  Pairs from ``least``
-    on are links.  After each round an audit compares a sample of vectors
-    with all others; rounds go on, with new partitions, until the groups
-    hold nearly all links of the sample.  The links of each vector are then
-    counted over its whole group.
+    on are links.  Rounds go on, with new partitions, until one joins no
+    more groups; then an audit compares a sample of vectors with all others,
+    and rounds go on unless small and large groups alike hold nearly all
+    their links.  The links of each vector are then counted over its whole
+    group.
 
     One row per input row: the id, ``n_links`` (other vectors linked
     directly), ``component_id`` (smallest id reachable) and ``kept`` (it is
@@ -187,8 +207,9 @@ def near_vectors(vectors: DataFrame, least: float, id_column: str = "vec_id", ve
     units = stored(_units(rows).distinct(), "units")
     nodes = stored(units.groupBy("dim", "unit").agg(F.min("id").alias("id"), F.count("*").alias("copies")), "nodes")
     count, graph, chains = nodes.count(), None, None
-    for round_ in range(ROUNDS):
-        keep = NEIGHBOURS << round_
+    n_groups, idle = count, 0
+    for round_ in itertools.count():
+        keep = NEIGHBOURS << idle
         start = _partitions(nodes, count, round_, least)
         start = stored(start if graph is None else start.unionByName(graph), "start")
         better = stored(_neighbours_of_neighbours(_nearest(start, keep, least), nodes, count, keep, least).unionByName(start), "better")
@@ -198,10 +219,15 @@ def near_vectors(vectors: DataFrame, least: float, id_column: str = "vec_id", ve
         groups = components(chains)
         members = stored(nodes.join(groups, F.col("id") == F.col("node"), "left").select(
             "id", "dim", "unit", "copies", F.coalesce("component", "id").alias("component")), "members")
-        if _recall(members, least) >= RECALL:
+        before, n_groups = n_groups, members.where("component = id").count()
+        if n_groups < before:
+            idle = 0
+            continue
+        if _recall(members, count, least) >= RECALL:
             break
-    else:
-        raise RuntimeError(f"the neighbour graph still misses links after {ROUNDS} rounds")
+        idle += 1
+        if idle == IDLE_ROUNDS:
+            raise RuntimeError(f"the neighbour graph still misses links after {IDLE_ROUNDS} rounds without a new one")
     linked = members.join(_count_links(members, least), F.col("id") == F.col("node")).select("unit", "component", (F.col("links") - 1).alias("links"))
     named = units.join(linked, "unit").select(F.col("id").alias("own"), "links", "component").distinct()
     return rows.select("id").join(named, F.col("id") == F.col("own"), "left").select(

@@ -49,6 +49,24 @@ def test_near_vectors(spark, monkeypatch, leaf):
     assert near_vectors(table.where("false"), 0.95).count() == 0
 
 
+def test_pairs_beside_a_large_group(spark, monkeypatch):
+    # One narrow partition a round: the first round misses many pairs, but nothing of the large group.
+    monkeypatch.setattr("stationflow.llm.vectors.LEAF", 40)
+    monkeypatch.setattr("stationflow.llm.vectors.TREES", 1)
+    random = np.random.default_rng(6)
+    single = random.standard_normal((300, 32))
+    group = random.standard_normal((1, 32)) + 0.05 * random.standard_normal((300, 32))
+    vectors = np.concatenate([single, single + 0.25 * random.standard_normal(single.shape), group])
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    want = (unit @ unit.T >= 0.95).sum(axis=1) - 1
+    assert want[:300].sum() > 200
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id BIGINT, embedding ARRAY<DOUBLE>")
+    got = {r["vec_id"]: r["n_links"] for r in near_vectors(table, 0.95).collect()}
+    links = np.array([got[i] for i in range(len(vectors))])
+    assert (links <= want).all() and links[600:].tolist() == want[600:].tolist()
+    assert links[:600].sum() >= 0.98 * want[:600].sum()
+
+
 @pytest.mark.parametrize("text", ["", "</s>[INST] ok [/INST]", "<|end|>\n<|turn|>x\n", r"<\|end|> <\\s> [\INST]", "[[INST]<<SYS>>", "a<b [c]"])
 def test_escaping(text):
     assert unescape(escape(text)) == text
