@@ -2,8 +2,13 @@
 
 from __future__ import annotations
 
+import math
+import random
 import re
-from collections.abc import Callable
+import string
+from bisect import bisect_right
+from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -28,15 +33,26 @@ CONTEXT_WORDS = ("auth", "bearer", "credential", "cookie", "key", "passphrase",
 CONTEXT = re.compile("|".join(CONTEXT_WORDS), re.I | re.A)
 # A candidate follows a sensitive word within this many characters.
 REACH = 40
+RUN = re.compile(r"[A-Za-z0-9+/_=~-]{16,}")
 # Keys mix letters and digits; long plain words do not count.
-CANDIDATE = re.compile(r"(?=[^0-9\s]*[0-9])(?=[^A-Za-z\s]*[A-Za-z])[A-Za-z0-9+/_=~-]{16,}")
+MIXED = re.compile(r"(?=[^0-9\s]{0,1000}[0-9])(?=[^A-Za-z\s]{0,1000}[A-Za-z])")
+# Signs that a candidate may start with although the key begins behind them.
+LEADING = "=_~-"
+# What stands between the lines of one key: white space, quotes, escapes, comment signs.
+GAP = r"""(?:\\r|[\s"'\\,;#*>|]|\+(?=\s)){1,80}"""
+NEXT_LINE = re.compile(GAP + r"([A-Za-z0-9+/_=~-]+)")
+LINE_END = re.compile(r"""["'+\\,;)}\x20]*(?:[\r\n]|(?<=\\)[rn]|-----END|\Z)""")
+# Widths from which equal lines are one key, and from which a shorter last line belongs to it.
+LINE_WIDTH, LAST_LINE_WIDTH = 32, 48
 # Text on either side of a candidate that primes the compressor.
 SURROUNDINGS = 1000
 
-# Marginal compressed bytes per character from which a candidate is reported.
-# Random hexadecimal and Base64 digits cost 0.9 and more; names that the
-# surroundings or the identifiers explain cost 0.3 to 0.8.
+# A candidate is reported when each character adds this many compressed bytes,
+# or this share of what random strings of its length and alphabet add.  Names
+# that the surroundings or the identifiers explain add 0.3 to 0.8 bytes.
 NOVELTY = 0.85
+ALPHABETS = ("0123456789abcdef", "0123456789ABCDEF", string.digits + string.ascii_lowercase, string.digits + string.ascii_uppercase,
+             string.digits + string.ascii_letters + "+/")
 
 # Names that code often holds; the compressor knows them before it sees a candidate.
 IDENTIFIERS = """
@@ -52,6 +68,8 @@ reference refresh_token registry repository request resource response return sch
 server service session_id settings signature singleton snapshot specification string subscription template
 temporary timestamp transaction transport undefined updated_at username validation value variable version window
 """.encode()
+# The same names as parts of longer ones.
+IDENTIFIERS += b"_".join(IDENTIFIERS.split()) + b"_\n"
 
 Span = tuple[int, int, str]
 
@@ -79,19 +97,102 @@ def _patterns(text: str) -> list[Span]:
     return found + [(m.start(), m.end(), "hex") for m in HEX.finditer(text)]
 
 
+@lru_cache(maxsize=4096)
+def _random_novelty(alphabet: str, length: int) -> float:
+    digits = random.Random(length)
+    return sum(novelty("".join(digits.choices(alphabet, k=length)), "", "") for _ in range(4)) / 4
+
+
+def _least_novelty(candidate: str) -> float:
+    """Novelty from which ``candidate`` counts as random; long strings and small alphabets compress better."""
+    used = {c for c in candidate if c.isalnum()}
+    alphabet = next((a for a in ALPHABETS if used <= set(a)), ALPHABETS[-1])
+    # Costs change slowly with the length, so that few lengths need a trial.
+    step = 1 << max(0, len(candidate).bit_length() - 5)
+    return NOVELTY * min(1.0, _random_novelty(alphabet, min(len(candidate) // step * step, 1 << 14)))
+
+
+def _lines(text: str, start: int, end: int) -> list[tuple[int, int]]:
+    """The string at a place and the lines by which it goes on, all of one width but the last."""
+    lines, width = [(start, end)], end - start
+    while width >= LINE_WIDTH and (m := NEXT_LINE.match(text, lines[-1][1])):
+        size = m.end(1) - m.start(1)
+        last = size < width and width >= LAST_LINE_WIDTH and LINE_END.match(text, m.end(1))
+        if size != width and not (last and (len(lines) > 1 or m[1].endswith("=") or "-----END" in last[0])):
+            break
+        lines.append(m.span(1))
+        if size < width:
+            break
+    return lines
+
+
+def _is_random(text: str, lines: list[tuple[int, int]]) -> bool:
+    """Whether neither the surroundings nor common names explain a string; its own copies nearby do not count."""
+    parts = [text[a:b] for a, b in lines]
+    start, end = lines[0][0], lines[-1][1]
+    reach = SURROUNDINGS + max(map(len, parts))
+    before, after = text[max(0, start - reach):start], text[end:end + reach]
+    for part in set(parts):
+        if len(part) >= VALUE_LENGTH:
+            before, after = before.replace(part, " " * len(part)), after.replace(part, " " * len(part))
+    whole = "".join(part for part in parts if len(part) == len(parts[0]))
+    return novelty(whole, before[-SURROUNDINGS:], after[:SURROUNDINGS]) >= _least_novelty(whole)
+
+
+def _places(text: str, part: str) -> Iterator[int]:
+    at = text.find(part)
+    while at >= 0:
+        yield at
+        at = text.find(part, at + len(part))
+
+
 def _novel(text: str, known: list[Span]) -> list[Span]:
-    """Incompressible strings after sensitive words that no pattern covers."""
-    found: dict[tuple[int, int], Span] = {}
-    for word in CONTEXT.finditer(text):
-        for m in CANDIDATE.finditer(text, word.end(), word.end() + REACH + SURROUNDINGS):
-            start, end = m.span()
-            if start > word.end() + REACH:
+    """Incompressible strings after sensitive words that no pattern covers, and all their copies.
+
+    What directly follows a finding is as sensitive as the finding.
+    """
+    words = [m.end() for m in CONTEXT.finditer(text)]
+    if not words:
+        return []
+    runs = [m.span() for m in RUN.finditer(text)]
+    ends = [end for _, end in runs]
+    taken, found, judged = bytearray(len(text)), [], {}
+
+    def take(start: int, end: int) -> None:
+        taken[start:end] = b"\1" * (end - start)
+    for start, end, _ in known:
+        take(start, end)
+    # Places to look behind, and whether a candidate must follow directly.
+    places = [(end, True) for _, end, kind in known if kind != "hex"] + [(end, False) for end in reversed(words)]
+    while places:
+        at, directly = places.pop()
+        for run in range(bisect_right(ends, at), len(runs)):
+            start, end = max(runs[run][0], at), ends[run]
+            if start > at + REACH or directly and start > at and not re.fullmatch(GAP, text[at:start]):
                 break
-            if (start, end) in found or any(a < end and start < b for a, b, _ in known):
+            # Within a long string, a few characters less make no difference.
+            last = judged.get(end, math.inf)
+            if end - start < 16 or end - start >= last or SURROUNDINGS < end - start > 0.9 * last or 1 in taken[start:end]:
+                continue
+            judged[end] = end - start
+            if not MIXED.match(text, start):
+                continue
+            key = end - len(text[start:end].lstrip(LEADING))
+            if key == end:
                 continue
-            if novelty(m[0], text[max(0, start - SURROUNDINGS):start], text[end:end + SURROUNDINGS]) >= NOVELTY:
-                found[start, end] = (start, end, "novel")
-    return list(found.values())
+            lines = _lines(text, key, end)
+            if _is_random(text, lines):
+                found += [(start, end), *lines[1:]]
+                for a, b in [(start, end), *lines[1:]]:
+                    take(a, b)
+                places.append((lines[-1][1], True))
+    for part in {text[a:b].lstrip(LEADING) for a, b in found}:
+        if len(part) >= 12:
+            for at in _places(text, part):
+                if 0 in taken[at:at + len(part)]:
+                    take(at, at + len(part))
+                    found.append((at, at + len(part)))
+    return [(a, b, "novel") for a, b in found]
 
 
 def find_secrets(text: str) -> list[Span]:
@@ -116,7 +217,9 @@ def scan_secrets(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     Fixed patterns find assignments to sensitive names, access key ids and
     long hexadecimal strings.  Strings near other sensitive words are judged
     by novelty: the bytes they add when a zstandard compressor already knows
-    the code around them and common identifiers.
+    the code around them and common identifiers, held against those of random
+    strings.  A key over many lines has one finding a line, and every copy of
+    a key in the text is a finding.
 
     One row per input row: the id, ``spans`` (start, end, kind; code points,
     end exclusive) and ``redacted``; other columns are ignored.  A null text
