@@ -2,16 +2,50 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stationflow.llm.batches import stored
 from stationflow.llm.shingles import SIMILARITY, find_passages, shingle_hashes
 
 # Statements by which software and texts name their license, with the SPDX
 # name of each: short notices, standard file headers and opening grants.
+# Relatives differ in a few words, so each version and family has its own.
+GNU = (("GPL", "General", ("1", "2", "3")), ("AGPL", "Affero General", ("3",)), ("LGPL", "Lesser General", ("2.1", "3")))
+CREATIVE_COMMONS = (("BY", "Attribution"), ("BY-SA", "Attribution-ShareAlike"), ("BY-ND", "Attribution-NoDerivatives"),
+                    ("BY-NC", "Attribution-NonCommercial"), ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
+                    ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"))
+
+
+def _gnu_notices() -> Iterator[tuple[str, str]]:
+    for short, family, versions in GNU:
+        notice = f"This work is licensed under the GNU {family} Public License"
+        headers = [f"This {kind} is free software: you can redistribute it and/or modify it under the terms of the GNU {family} Public "
+                   "License as published by the Free Software Foundation" for kind in ("program", "library")]
+        yield from ((short, text) for text in (notice, *headers))
+        for version in versions:
+            name = f"{short}-{version}" if "." in version else f"{short}-{version}.0"
+            yield name, f"{notice}, version {version}."
+            yield from ((name, f"{header}, either version {version} of the License, or (at your option) any later version.") for header in headers)
+
+
+def _creative_commons_notices() -> Iterator[tuple[str, str]]:
+    for short, family in CREATIVE_COMMONS:
+        for version, edition in (("4.0", "International"), ("3.0", "Unported"), ("2.0", "Generic")):
+            yield f"CC-{short}-{version}", f"This work is licensed under a Creative Commons {family} {version} {edition} License."
+            yield f"CC-{short}-{version}", f"Licensed under CC {short} {version}."
+
+
 TEMPLATES = (
+    *_gnu_notices(),
+    *_creative_commons_notices(),
+    ("EPL-1.0", "This program and the accompanying materials are made available under the terms of the Eclipse Public License v1.0"),
+    ("EPL-2.0", "This program and the accompanying materials are made available under the terms of the Eclipse Public License v2.0"),
+    ("EPL-2.0", "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0"),
+    ("EPL-1.0", "This work is licensed under the Eclipse Public License, version 1.0."),
+    ("EPL-2.0", "This work is licensed under the Eclipse Public License, version 2.0."),
     ("MIT", "Released under the MIT License."),
     ("MIT", "Licensed under the MIT License."),
     ("MIT", "This project is licensed under the terms of the MIT license."),
@@ -27,15 +61,7 @@ TEMPLATES = (
     ("BSD", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
             "following conditions are met:"),
     ("BSD-3-Clause", "Use of this source code is governed by a BSD-style license that can be found in the LICENSE file."),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
-            "Public License as published by the Free Software Foundation"),
-    ("LGPL", "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser "
-             "General Public License as published by the Free Software Foundation"),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
-    ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("CC0-1.0", "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work."),
     ("Unlicense", "This is free and unencumbered software released into the public domain."),
 )
@@ -59,7 +85,9 @@ def scan_licenses(docs: DataFrame, templates: Sequence[tuple[str, str]] = TEMPLA
 
     MinHash bands over overlapping windows of the text retrieve the
     templates, and exact containment of word shingles verifies each of them.
-    ``templates`` are (license, text) pairs, a list made by hand.
+    ``templates`` are (license, text) pairs, a list made by hand.  Where all
+    that a text holds of one template belongs to a better match, as with
+    versions of one license, only the better one counts.
 
     Returns the id, ``license`` and ``containment`` (of the best template),
     one row per document and license it states; other columns are ignored.
@@ -67,7 +95,15 @@ def scan_licenses(docs: DataFrame, templates: Sequence[tuple[str, str]] = TEMPLA
     stays null; repeated rows give one row; an empty table gives an empty
     result.
     """
-    table = _templates(docs, templates)
-    texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
+    table = stored(_templates(docs, templates), "templates")
+    # Different texts may share an id, or have none; their matches are weighed apart.
+    texts = docs.select(F.struct(F.col(id_column).alias("doc"), F.xxhash64(text_column).alias("content")).alias("id"), F.col(text_column).alias("text"))
     found = find_passages(texts, table.drop("license"), BANDS, similarity).join(F.broadcast(table.select("passage", "license")), "passage")
-    return found.groupBy(F.col("id").alias(id_column), "license").agg(F.max("containment").alias("containment"))
+    matches = found.groupBy("id").agg(F.collect_list(F.struct("license", "containment", "held")).alias("all"))
+
+    def outdone(match: Column) -> Column:
+        return F.exists("all", lambda other: (F.size(F.array_except(match["held"], other["held"])) == 0) & (
+            (other["containment"] > match["containment"])
+            | ((other["containment"] == match["containment"]) & (F.size(other["held"]) > F.size(match["held"])))))
+    stated = matches.select(F.col("id.doc").alias("doc"), F.inline(F.filter("all", lambda match: ~outdone(match))))
+    return stated.groupBy(F.col("doc").alias(id_column), "license").agg(F.max("containment").alias("containment"))

@@ -64,7 +64,8 @@ def find_passages(texts: DataFrame, passages: DataFrame, bands: int, similarity:
     A passage is retrieved when a window of the text has the same MinHash in
     one of ``bands``.  That can only be where the text holds the passage's
     own smallest shingle, so windows are hashed around these places alone.
-    What is retrieved is verified by exact containment.  Texts stay where
+    What is retrieved is verified by exact containment; ``held`` has the
+    shingles of the passage that (one of) the texts holds.  Texts stay where
     they are: nothing but the pairs found is shuffled.
     """
     lows = passages.select("passage", "width", F.inline(sketch(F.col("part"), bands)))
@@ -76,5 +77,6 @@ def find_passages(texts: DataFrame, passages: DataFrame, bands: int, similarity:
     agreeing = places.join(F.broadcast(lows), F.col("at.shingle") == F.col("shingle")).where(
         lowest_nearby(F.col("whole"), F.col("at.place"), F.col("band"), F.col("low"), F.col("width")))
     checked = agreeing.select("id", "whole", "passage").join(F.broadcast(passages), "passage")
-    return checked.select("id", "passage", containment(F.col("part"), F.col("whole")).alias("containment")).where(
-        F.col("containment") >= similarity).groupBy("id", "passage").agg(F.max("containment").alias("containment"))
+    return checked.select("id", "passage", containment(F.col("part"), F.col("whole")).alias("containment"),
+                          F.array_intersect("part", "whole").alias("held")).where(
+        F.col("containment") >= similarity).groupBy("id", "passage").agg(F.max("containment").alias("containment"), F.first("held").alias("held"))
