@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import os
+import unicodedata
 import zlib
 from collections.abc import Callable, Iterator
 from functools import lru_cache
@@ -44,7 +45,8 @@ def _parts(word: str) -> tuple[str, str]:
     """A plain word in lower case, which is all that the tokenizer sees, and the signs after it."""
     core = word.rstrip(_SIGNS)
     # Only letters are safe to cut after and to change; capital sigma has two small forms.
-    if not core.isalpha() or "\u03a3" in core:
+    # A last letter that the tokenizer spells as a letter and a mark joins the sign after it.
+    if not core.isalpha() or "\u03a3" in core or not unicodedata.normalize("NFC", core).lower()[-1:].isalpha():
         return word, ""
     return core.lower(), word[len(core):]
 
