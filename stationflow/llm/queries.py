@@ -15,6 +15,7 @@ from stationflow.llm.quality import score_quality
 from stationflow.llm.chat import format_conversations, read_back
 from stationflow.llm.credentials import listed, scan_secrets
 from stationflow.llm.repeats import remove_repeats
+from stationflow.llm.sharding import assign_shards
 from stationflow.llm.simhash import near_copies
 from stationflow.llm.tokens import count_tokens
 from stationflow.llm.vectors import near_vectors
@@ -38,6 +39,9 @@ PASSAGE_BYTES = 200
 # Cosine from which two embeddings are near copies.
 COSINE = 0.95
 
+# Shards of a training corpus.
+SHARDS = 24
+
 # SimHash runs of words, and the bits in which near copies may differ.
 SIMHASH_WORDS, SIMHASH_BITS = 4, 4
 
@@ -113,3 +117,10 @@ def unrepeated_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 def near_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Links and groups of near copies among all embeddings."""
     return near_vectors(read_table(spark, sf_dir, "embeddings"), COSINE)
+
+
+def sharded_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The shard and slot of every document, with shards of nearly equal size."""
+    placed = assign_shards(read_table(spark, sf_dir, "documents"), SHARDS)
+    return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+                         F.lit(None).cast("int").alias("grown_shard"))
