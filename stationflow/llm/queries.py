@@ -8,6 +8,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stationflow.llm.collocations import mine_collocations
 from stationflow.llm.decontamination import find_leaks
 from stationflow.llm.licenses import scan_licenses
 from stationflow.llm.packing import pack_documents
@@ -124,3 +125,8 @@ def sharded_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     placed = assign_shards(read_table(spark, sf_dir, "documents"), SHARDS)
     return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
                          F.lit(None).cast("int").alias("grown_shard"))
+
+
+def document_collocations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The phrases of each language whose words belong together, over all documents."""
+    return mine_collocations(read_table(spark, sf_dir, "documents"))
