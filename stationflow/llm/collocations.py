@@ -17,7 +17,7 @@ from stationflow.llm.wordindex import WordIndex
 from stationflow.operators.ranking import top_k
 
 # Text that one index covers.
-SHARD_BYTES = 24 << 20
+SHARD_BYTES = 8 << 20
 
 # Bits of the filter that tells tasks which phrases are rare everywhere: 16 MB at most, whatever the corpus holds.
 _FILTER_BITS = 27
