@@ -9,8 +9,8 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Closes the list that a text is parsed in.  It comes second only when the
-# text was exactly one value.
+# Closes the list that a text is parsed in, with a digest of the text that no
+# text can hold itself.  It comes second only when the text was exactly one value.
 _END = "_end"
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
@@ -28,8 +28,9 @@ def sole_object(text: Column, schema: T.StructType) -> Column:
     space before or after it.
     """
     fields = T.ArrayType(T.StructType([*schema.fields, T.StructField(_END, T.StringType())]))
-    items = F.from_json(F.concat(F.lit("["), text, F.lit(f',{{"{_END}":"."}}]')), fields, _STRICT)
-    alone = F.filter(F.array(items), lambda a: (F.size(a) == 2) & (F.get(a, 1)[_END] == "."))
+    mark = F.xxhash64(text).cast("string")
+    items = F.from_json(F.concat(F.lit("["), text, F.lit(f',{{"{_END}":"'), mark, F.lit('"}]')), fields, _STRICT)
+    alone = F.filter(F.array(items), lambda a: (F.size(a) == 2) & (F.get(a, 1)[_END] == mark))
     return F.get(F.get(alone, 0), 0)
 
 
@@ -40,8 +41,9 @@ def is_json_object(text: Column) -> Column:
 
 def sole_value(text: Column) -> Column:
     """The one JSON value that the text holds, as a VARIANT; NULL for anything else."""
-    items = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END}"]')))
-    alone = (F.try_variant_get(items, "$[1]", "string") == _END) & F.variant_get(items, "$[2]", "variant").isNull()
+    mark = F.xxhash64(text).cast("string")
+    items = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), mark, F.lit('"]')))
+    alone = (F.try_variant_get(items, "$[1]", "string") == mark) & F.variant_get(items, "$[2]", "variant").isNull()
     return F.when(alone, F.variant_get(items, "$[0]", "variant"))
 
 

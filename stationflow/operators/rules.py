@@ -64,6 +64,20 @@ def repeated_ids(df: DataFrame, key: str = "id") -> DataFrame:
     return df.groupBy(key).agg(F.count(F.lit(1)).alias("_rows")).where(F.col("_rows") > 1).select(key)
 
 
+def check_primary_key(df: DataFrame, existing: DataFrame | None = None, key: str = "id") -> DataFrame:
+    """Values of ``key`` that break the primary key: on several rows of ``df``, or in ``existing`` already.
+
+    Stored ids grow over time, so each stored file covers a range of them.
+    Only the range of the new ids is looked up, and other files are skipped.
+    """
+    repeated = repeated_ids(df, key)
+    if existing is None:
+        return repeated
+    low, high = df.agg(F.min(key), F.max(key)).first()
+    near = existing.where(F.col(key).between(F.lit(low), F.lit(high))).select(key)
+    return repeated.unionByName(df.select(key).join(near, key, "left_semi")).distinct()
+
+
 def conform_table(df: DataFrame, table: str) -> DataFrame:
     """Rows in the column order and types of a store table; missing columns are NULL."""
     spec = STORE_TABLES[table]

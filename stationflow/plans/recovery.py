@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 from collections.abc import Sequence
 from functools import reduce
 
@@ -14,13 +15,13 @@ from stationflow.operators.ranking import first_by
 from stationflow.operators.readings import MESSAGE, decode_value, first_list_value, json_integer, parse_message, text_readings
 from stationflow.plans.archive import archive, replay_archive_to_readings
 from stationflow.plans.collector import responses
-from stationflow.plans.store import accepted_readings, check_readings, max_stored_id
+from stationflow.plans.store import accepted_readings, check_readings, max_stored_id, not_stored
 from stationflow.plans.topic import POSITION, records
 from stationflow.schemas import MESSAGE_SCHEMA, READING_COLUMNS
 from stationflow.session import work_dir
 from stationflow.sinks.store import append_rows, stored_rows, with_new_ids, write_rejects
 from stationflow.sources.tables import read_table
-from stationflow.streaming.collect import Output, archive_to, deliver, publish_to_files
+from stationflow.streaming.collect import Output, archive_in_place, deliver, publish_to_files
 
 PAIR = ["station_id", "record_time"]
 MEASURES = READING_COLUMNS[2:]
@@ -98,9 +99,10 @@ def rebuild_reading_history(spark: SparkSession, root: str, work: str | None = N
 def ingest_fetched_observations(spark: SparkSession, root: str, work: str | None = None, outputs: Sequence[Output] | None = None) -> DataFrame:
     """Fetched responses to messages, archive, topic, checked readings and new rows of the store, in one run.
 
-    Every message goes to all ``outputs`` (by default an archive and a topic
-    export below ``work``); one that fails stops neither the others nor the
-    store, and is reported at the end.  Readings that break a rule go to the
+    Every message goes to all ``outputs``; by default these are an archive
+    below ``work`` with one object per key and a topic export, and each run
+    adds to both.  One that fails stops neither the others nor the store, and
+    is reported at the end.  Readings that break a rule go to the
     rejects; of the others, those not stored yet are appended.
     """
     work = work or work_dir(spark, "ingest_fetched_observations")
@@ -110,12 +112,9 @@ def ingest_fetched_observations(spark: SparkSession, root: str, work: str | None
     checked = check_readings(text_readings(messages, "message", keep=("response_id",)), read_table(spark, root, "weather_stations"))
     write_rejects(checked, f"{work}/rejects")
     weather, appended = read_table(spark, root, "weather_data"), stored_rows(spark, f"{work}/store", "weather_data")
-    known = reduce(DataFrame.unionByName, [t.select(*PAIR) for t in (weather, appended) if t is not None])
     accepted = checked.where(F.size("rules") == 0).drop("rules")
-    first = first_by(accepted, PAIR, [F.col("response_id")], many_keys=True)
-    new = first.join(known.select(F.col("station_id").alias("_station"), F.col("record_time").alias("_time")),
-                     (F.col("station_id").cast("bigint") == F.col("_station")) & (F.col("record_time") == F.col("_time")), "left_anti")
+    new = first_by(not_stored(accepted, weather, appended), PAIR, [F.col("response_id")], many_keys=True)
     numbered = with_new_ids(new, max_stored_id(weather, appended), ["record_time", "response_id"], work)
     append_rows(numbered, f"{work}/store", "weather_data")
-    deliver(messages, 0, outputs or [archive_to(f"{work}/archive"), publish_to_files(f"{work}/topic")])
+    deliver(messages, time.time_ns(), outputs or [archive_in_place(f"{work}/archive", work), publish_to_files(f"{work}/topic")])
     return numbered.select("id", "response_id", *READING_COLUMNS)

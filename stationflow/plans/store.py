@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +9,7 @@ from pyspark.sql import functions as F
 
 from stationflow.operators.ranking import first_by
 from stationflow.operators.rules import (
+    check_primary_key,
     foreign_key_rule,
     length_rules,
     repeated_ids,
@@ -19,8 +19,8 @@ from stationflow.operators.rules import (
 )
 from stationflow.plans.topic import POSITION, positioned_readings
 from stationflow.schemas import DIMENSION_TABLES, READING_COLUMNS, STORE_TABLES
-from stationflow.session import work_dir
-from stationflow.sinks.store import append_rows, stored_rows, with_new_ids, write_rejects
+from stationflow.session import run_folder, work_dir
+from stationflow.sinks.store import append_rows, on_dates, record_dates, stored_rows, with_new_ids, write_rejects
 from stationflow.sources.tables import read_table, table_path
 
 VALIDATION_COLUMNS = [*POSITION, "station_id", "record_time", "winddir16point", "icon_url", "rules"]
@@ -51,7 +51,7 @@ def accepted_readings(spark: SparkSession, root: str) -> DataFrame:
 
 def checked_readings(spark: SparkSession, root: str, work: str) -> DataFrame:
     """The topic's readings with the rules they break, parsed once and written; rejects get their own output."""
-    path = f"{work}/checked-{uuid.uuid4().hex[:12]}"
+    path = run_folder(work, "checked")
     validated_readings(spark, root).write.parquet(path)
     checked = spark.read.parquet(path)
     write_rejects(checked, f"{work}/rejects")
@@ -90,6 +90,15 @@ def load_readings(spark: SparkSession, root: str, work: str | None = None) -> Da
     return _append(spark, root, accepted, work).select("id", *READING_COLUMNS)
 
 
+def not_stored(readings: DataFrame, *tables: DataFrame | None) -> DataFrame:
+    """Readings whose station and time no stored table holds; only their record dates are looked up."""
+    dates = record_dates(readings)
+    known = reduce(DataFrame.unionByName, [on_dates(t, dates).select("station_id", "record_time") for t in tables if t is not None]) \
+        .select(F.col("station_id").alias("_station"), F.col("record_time").alias("_time"))
+    same = (F.col("station_id").cast("bigint") == F.col("_station")) & (F.col("record_time") == F.col("_time"))
+    return readings.join(known, same, "left_anti")
+
+
 def merge_new_readings(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     """Append the accepted readings whose station and time are not stored yet, one per pair.
 
@@ -98,12 +107,9 @@ def merge_new_readings(spark: SparkSession, root: str, work: str | None = None)
     """
     work = work or work_dir(spark, "merge_new_readings")
     pair = ["station_id", "record_time"]
-    stored = [t.select(*pair) for t in (read_table(spark, root, "weather_data"), stored_rows(spark, f"{work}/store", "weather_data"))
-              if t is not None]
-    known = reduce(DataFrame.unionByName, stored).select(F.col("station_id").alias("_station"), F.col("record_time").alias("_time"))
     accepted = checked_readings(spark, root, work).where(F.size("rules") == 0).drop("rules")
-    first = first_by(accepted, pair, [F.col("partition"), F.col("offset")], many_keys=True)
-    new = first.join(known, (F.col("station_id").cast("bigint") == F.col("_station")) & (F.col("record_time") == F.col("_time")), "left_anti")
+    missing = not_stored(accepted, read_table(spark, root, "weather_data"), stored_rows(spark, f"{work}/store", "weather_data"))
+    new = first_by(missing, pair, [F.col("partition"), F.col("offset")], many_keys=True)
     return _append(spark, root, new, work).select(*pair, *POSITION, *READING_COLUMNS[2:])
 
 
@@ -136,16 +142,19 @@ def load_dimensions(spark: SparkSession, root: str) -> dict[str, DataFrame]:
 def validate_dimensions(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     """Every broken not-null, length, primary-key and foreign-key rule of the five dimension tables.
 
-    Rows without a broken rule are written per table below ``work``, the
-    others with the names of their rules to its rejects.
+    Rows without a broken rule are stored per table below ``work``, unless an
+    earlier run did so; the others go to its rejects with the names of their
+    rules.
     """
     work = work or work_dir(spark, "validate_dimensions")
-    checked = {}
+    checked, folder = {}, run_folder(work, "checked")
     for name, rows in checked_dimensions(load_dimensions(spark, root)).items():
-        path = f"{work}/checked/{name}"
+        path = f"{folder}/{name}"
         rows.write.parquet(path)
         checked[name] = spark.read.parquet(path)
-        append_rows(checked[name].where(F.size("rules") == 0), f"{work}/store", name)
+        good = checked[name].where(F.size("rules") == 0)
+        taken = check_primary_key(good, stored_rows(spark, f"{work}/store", name))
+        append_rows(good.join(taken, "id", "left_anti"), f"{work}/store", name)
         write_rejects(checked[name], f"{work}/rejects/{name}")
     return broken_rules(checked)
 
@@ -177,7 +186,7 @@ def load_location_tables(spark: SparkSession, root: str, work: str | None = None
         if parent:
             rows = with_key_flag(rows, parent, loaded[-1], "_stored")
             rules.append(("parent_not_stored", F.col(parent).isNotNull() & ~F.col("_stored")))
-        path = f"{work}/checked-{uuid.uuid4().hex[:12]}/{table}"
+        path = f"{run_folder(work, 'checked')}/{table}"
         rows.withColumn("rules", rule_list(rules)).drop("_stored").write.parquet(path)
         checked = spark.read.parquet(path)
         before = stored_rows(spark, f"{work}/store", table)

@@ -45,6 +45,11 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def run_folder(work: str, name: str) -> str:
+    """A new folder below a job's ``work`` folder, so that the job can run there again."""
+    return f"{work}/{name}-{uuid.uuid4().hex[:12]}"
+
+
 def local_session(app: str = "stationflow", cores: str = "*", shuffle_partitions: int = 8) -> SparkSession:
     """A local session with the recommended settings, for tools and tests."""
     builder = (

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-import uuid
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stationflow.operators.rules import conform_table
+from stationflow.session import run_folder
+from stationflow.sinks.files import by_record_date, with_record_date
 from stationflow.sources import paths
 from stationflow.sources.tables import table_path
 
@@ -17,8 +19,12 @@ _TASK_BIT = 33
 
 
 def append_rows(rows: DataFrame, store: str, table: str) -> None:
-    """Append rows to a store table, in its columns and types."""
-    conform_table(rows, table).write.mode("append").parquet(table_path(store, table))
+    """Append rows to a store table, in its columns and types; readings go to a folder for each record date."""
+    conformed, path = conform_table(rows, table), table_path(store, table)
+    if table == "weather_data":
+        by_record_date(with_record_date(conformed)).write.mode("append").partitionBy("record_date").parquet(path)
+    else:
+        conformed.write.mode("append").parquet(path)
 
 
 def stored_rows(spark: SparkSession, store: str, table: str) -> DataFrame | None:
@@ -27,6 +33,25 @@ def stored_rows(spark: SparkSession, store: str, table: str) -> DataFrame | None
     return spark.read.parquet(path) if paths.exists(spark, path) else None
 
 
+def record_dates(readings: DataFrame) -> list[dt.date]:
+    """The dates that readings fall on: at most one value for each day of the calendar."""
+    return [r[0] for r in readings.select(F.to_date("record_time")).distinct().collect() if r[0]]
+
+
+def on_dates(stored: DataFrame, dates: Sequence[dt.date]) -> DataFrame:
+    """Stored readings of the given record dates.
+
+    Of a table with a folder for each date, only theirs are read; of others,
+    only the parts whose times lie between the first and the last.
+    """
+    if not dates:
+        return stored.limit(0)
+    first, after = min(dates), max(dates) + dt.timedelta(days=1)
+    time = F.col("record_time")
+    near = stored.where((time >= F.lit(str(first)).cast("timestamp_ntz")) & (time < F.lit(str(after)).cast("timestamp_ntz")))
+    return near.where(F.col("record_date").isin(list(dates))) if "record_date" in stored.columns else near
+
+
 def write_rejects(checked: DataFrame, path: str) -> None:
     """Rows that break a rule, with the names of the rules in ``rules``."""
     checked.where(F.size("rules") > 0).write.mode("append").parquet(path)
@@ -38,7 +63,7 @@ def with_new_ids(rows: DataFrame, start_after: int, order: Sequence[str], work:
     The rows are written once below ``work``, cut into ranges of ``order``;
     each task numbers its own range, and one row per task gives the offsets.
     """
-    path = f"{work}/numbered-{uuid.uuid4().hex[:12]}"
+    path = run_folder(work, "numbered")
     ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     ranged.withColumn("_place", F.monotonically_increasing_id()).write.parquet(path)
     placed = rows.sparkSession.read.parquet(path).withColumn("_task", F.shiftright("_place", _TASK_BIT))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from stationflow.operators.collect import observations
-from stationflow.sinks.files import write_archive
+from stationflow.sinks.files import merge_archive, write_archive
 from stationflow.sinks.topic import publish_files, publish_kafka
 from stationflow.streaming.runner import batch_folder, start, write_batch
 
@@ -24,6 +24,11 @@ def archive_to(path: str) -> Output:
     return lambda messages, batch: write_archive(messages, batch_folder(path, batch), mode="overwrite")
 
 
+def archive_in_place(path: str, work: str) -> Output:
+    """Keep one object per key in the archive: a later fetch takes the place of an earlier one."""
+    return lambda messages, batch: merge_archive(messages, path, work)
+
+
 def publish_to_files(path: str) -> Output:
     return lambda messages, batch: publish_files(messages, batch_folder(path, batch), mode="overwrite")
 

@@ -16,6 +16,7 @@ from stationflow.session import work_dir
 from stationflow.sinks.files import write_archive_objects
 from stationflow.sources.tables import stream_table, table_path
 from stationflow.streaming.collect import archive_to, publish_to_files, start_collect_observations
+from stationflow.streaming.conditions import CITY_HOUR, start_city_hourly_conditions
 from stationflow.streaming.runner import latest_rows, newest_batch, read_batches, run_to_end
 from stationflow.streaming.topic import (
     start_dedupe_messages,
@@ -92,6 +93,14 @@ def stream_hourly_window_counts(spark: SparkSession, root: str) -> DataFrame:
     return latest_rows(spark, f"{work}/windows", ["station_id", "window_start", "window_end"])
 
 
+def stream_city_hourly_conditions(spark: SparkSession, root: str) -> DataFrame:
+    """The weather of every city and hour after streaming the topic, each reading counted once."""
+    work = work_dir(spark, "stream_city_hourly_conditions")
+    run_to_end(start_city_hourly_conditions(_topic(spark, root, work), read_table(spark, root, "weather_stations"),
+                                            read_table(spark, root, "cities"), f"{work}/hours", f"{work}/checkpoint"))
+    return latest_rows(spark, f"{work}/hours", CITY_HOUR)
+
+
 def stream_collect_observations(spark: SparkSession, root: str) -> DataFrame:
     """The fetch log streamed into messages, archive and topic; returns the emitted messages."""
     work = work_dir(spark, "stream_collect_observations")

@@ -61,7 +61,7 @@ def wait_for_polls(query: StreamingQuery, polls: int, timeout_s: float = 600.0)
     """Block until ``polls`` micro-batches have completed, then stop the poller."""
     deadline = time.monotonic() + timeout_s
     try:
-        while len(query.recentProgress) < polls:
+        while query.lastProgress is None or query.lastProgress["batchId"] + 1 < polls:
             if query.exception() is not None:
                 raise RuntimeError(str(query.exception()))
             if time.monotonic() > deadline:

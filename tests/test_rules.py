@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from stationflow.operators.rules import conform_table, repeated_ids, rule_list, table_rules, with_key_flag
+from stationflow.operators.rules import check_primary_key, conform_table, repeated_ids, rule_list, table_rules, with_key_flag
 from stationflow.operators.ranking import bucketed_rank, top_k
 from stationflow.plans.store import broken_rules, checked_dimensions
 from stationflow.sinks.store import with_new_ids
@@ -70,3 +70,14 @@ def test_ranks_and_ids(spark, tmp_path):
     ids = with_new_ids(with_pos, 1000, ["record_time", "partition", "offset"], str(tmp_path)).collect()
     order = sorted(ids, key=lambda r: (r["record_time"], r["partition"], r["offset"]))
     assert [r["id"] for r in order] == list(range(1001, 1201))
+
+
+def test_primary_key_against_stored_ids(spark, tmp_path):
+    for first in (0, 1000, 2000):
+        spark.range(first, first + 1000, 1, 1).write.mode("append").parquet(str(tmp_path / "stored"))
+    stored = spark.read.parquet(str(tmp_path / "stored"))
+    new = spark.createDataFrame([(1500,), (2999,), (3000,), (3001,), (3001,), (None,)], "id BIGINT")
+    assert {r[0] for r in check_primary_key(new, stored).collect()} == {1500, 2999, 3001}
+    assert {r[0] for r in check_primary_key(new).collect()} == {3001}
+    plan = check_primary_key(new, stored)._jdf.queryExecution().toString()
+    assert "GreaterThanOrEqual(id,1500)" in plan and "LessThanOrEqual(id,3001)" in plan

@@ -4,13 +4,18 @@ from __future__ import annotations
 
 import json
 import os
+import re
 
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
-from stationflow.plans import archive, collector, history, store, topic
+from stationflow.operators.collect import observations
+from stationflow.plans import archive, collector, history, recovery, store, topic
 from stationflow.schemas import DIMENSION_TABLES
-from stationflow.sinks.files import read_archive
+from stationflow.sinks.files import merge_archive, read_archive
+from stationflow.sinks.store import append_rows, on_dates, record_dates, stored_rows
+from stationflow.streaming.collect import publish_to_files
 from tests.compare import assert_same_rows, spark_rows
 from tests.conftest import data_root
 
@@ -105,3 +110,74 @@ def test_stratified_sample(spark):
     ids_a = {r["id"] for r in sample.select("id").collect()}
     ids_b = {r["id"] for r in other.select("id").collect()}
     assert ids_a != ids_b
+
+
+def later_responses(spark, folder, hours):
+    """Tables whose responses were fetched ``hours`` later, or carry other bodies when 0, made up for the test."""
+    folder.mkdir()
+    rows = spark.read.parquet(f"{ROOT}/provider_responses.parquet")
+    moved = rows.withColumn("response_id", F.col("response_id") + 1_000_000).withColumn("body", F.replace("body", F.lit('"temp_C"'), F.lit('"temp_c"')))
+    for name in ("requested_at", "fetched_at"):
+        moved = moved.withColumn(name, F.col(name) + F.make_dt_interval(hours=F.lit(hours)))
+    moved.write.parquet(str(folder / "provider_responses.parquet"))
+    for name in ("weather_stations", "weather_data"):
+        os.symlink(f"{ROOT}/{name}.parquet", folder / f"{name}.parquet")
+    return str(folder)
+
+
+def test_archive_keeps_one_object_per_key_over_runs(spark, tmp_path):
+    work = str(tmp_path / "work")
+    first = recovery.ingest_fetched_observations(spark, ROOT, work)
+    again = later_responses(spark, tmp_path / "again", 0)
+    later = later_responses(spark, tmp_path / "later", 24 * 9)
+    for root in (again, later):
+        recovery.ingest_fetched_observations(spark, root, work)
+    runs = [collector.archive_latest_objects(spark, root) for root in (ROOT, again, later)]
+    archived = read_archive(spark, f"{work}/archive").select("archive_key", "response_id")
+    # The second run fetched the same hours anew, so its objects took the place of the first ones.
+    want = runs[1].unionByName(runs[2]).select("archive_key", "response_id")
+    assert_same_rows(spark_rows(archived), spark_rows(want), "archive")
+    sent = sum(collector.collect_observations(spark, root).count() for root in (ROOT, again, later))
+    assert spark.read.parquet(f"{work}/topic").count() == sent
+    stored = spark.read.parquet(f"{work}/store/weather_data.parquet")
+    assert stored.count() == stored.select("station_id", "record_time").distinct().count() == stored.select("id").distinct().count() > first.count()
+
+
+def test_archive_rewrites_only_touched_dates(spark, tmp_path):
+    messages = observations(spark.read.parquet(f"{ROOT}/provider_responses.parquet"))
+    merge_archive(messages, f"{tmp_path}/archive", str(tmp_path))
+    files = {p: p.stat().st_mtime_ns for p in (tmp_path / "archive").rglob("*.json")}
+    day = messages.agg(F.max(F.substring("record_time", 1, 10))).first()[0]
+    merge_archive(messages.where(F.col("record_time").startswith(day)), f"{tmp_path}/archive", str(tmp_path))
+    now = {p for p in (tmp_path / "archive").rglob("*.json")}
+    assert {p for p in files if p not in now} == {p for p in files if day in str(p)}
+    assert read_archive(spark, f"{tmp_path}/archive").count() == messages.select("archive_key").distinct().count()
+
+
+def test_merge_reads_only_the_dates_of_new_readings(spark, tmp_path):
+    weather = spark.read.parquet(f"{ROOT}/weather_data.parquet")
+    append_rows(weather, str(tmp_path), "weather_data")
+    stored = stored_rows(spark, str(tmp_path), "weather_data")
+    new = weather.where("to_date(record_time) IN (DATE'2024-12-02', DATE'2024-12-05')")
+    plan = store.not_stored(new, stored)._jdf.queryExecution().toString()
+    assert re.search(r"PartitionFilters: \[[^\]]*record_date#\d+ IN \([^)]*2024-12-0[25]", plan)
+    assert store.not_stored(new, stored).count() == 0
+    assert on_dates(stored, record_dates(new)).count() == new.count() and len(on_dates(stored, record_dates(new)).inputFiles()) > 0
+
+
+def test_jobs_run_twice_in_one_folder(spark, tmp_path):
+    work = str(tmp_path)
+    for _ in range(2):
+        store.validate_dimensions(spark, ROOT, work)
+        collector.collect_observations(spark, ROOT, work)
+    for name in DIMENSION_TABLES:
+        kept = spark.read.parquet(f"{work}/store/{name}.parquet")
+        assert kept.count() == kept.select("id").distinct().count()
+
+
+def test_failed_archive_does_not_stop_publishing(spark, tmp_path):
+    def broken(messages, batch):
+        raise OSError("archive is down")
+    with pytest.raises(ExceptionGroup):
+        collector.collect_observations(spark, ROOT, str(tmp_path), [broken, publish_to_files(f"{tmp_path}/topic")])
+    assert spark.read.parquet(f"{tmp_path}/topic").count() == collector.collect_observations(spark, ROOT).count()
