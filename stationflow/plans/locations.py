@@ -12,7 +12,11 @@ from stationflow.functions.time import hour_of
 from stationflow.operators.locations import NAME_COLUMNS, location_chain, match_name, with_locations
 from stationflow.operators.ranking import first_by, top_k
 from stationflow.operators.series import hourly_series, unique_readings
-from stationflow.sources.tables import read_table
+from stationflow.session import run_folder, work_dir
+from stationflow.sources.tables import read_table, table_path
+
+# Location tables from the top down, with the column that names the place above.
+PARENTS = {"continents": None, "countries": "continent_id", "cities": "country_id", "weather_stations": "city_id"}
 
 STATUS_TYPES = ("INSTALL", "REACTIVATE", "DECOMMISSION")
 
@@ -166,7 +170,7 @@ def duplicate_location_names(spark: SparkSession, root: str) -> DataFrame:
 def station_name_conflicts(spark: SparkSession, root: str) -> DataFrame:
     """Ids in the location tables whose rows disagree on name or parent, with the row that resolution keeps."""
     parts = []
-    for table, parent in (("continents", None), ("countries", "continent_id"), ("cities", "country_id"), ("weather_stations", "city_id")):
+    for table, parent in PARENTS.items():
         rows = read_table(spark, root, table).select(
             F.lit(table).alias("table_name"), "id", F.col(NAME_COLUMNS[table]).alias("name"),
             (F.col(parent) if parent else F.lit(None)).cast("bigint").alias("parent"))
@@ -200,16 +204,106 @@ def station_availability_monthly(spark: SparkSession, root: str) -> DataFrame:
     return monthly.withColumn("availability", F.col("covered_hours") / F.col("expected_hours"))
 
 
+def _city_temperatures(series: DataFrame, cities: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The measured hours of stations in a city, and each city's sum and number of them per hour."""
+    measured = series.where("temp_c IS NOT NULL").select("station_id", "hour", F.col("temp_c").cast("bigint").alias("temp_c"))
+    located = with_locations(measured, cities).where("city_id IS NOT NULL")
+    return located, located.groupBy("city_id", "hour").agg(F.sum("temp_c").alias("total"), F.count("*").alias("stations"))
+
+
 def neighbour_temperature_bias(spark: SparkSession, root: str) -> DataFrame:
     """How much warmer each station reads than the others of its city, month by month.
 
     City and hour sums, less the station's own value, give the neighbours'
     mean without pairing stations.
     """
-    series = hourly_series(read_table(spark, root, "weather_data"), ["temp_c"]).where("temp_c IS NOT NULL")
-    located = with_locations(series.select("station_id", "hour", F.col("temp_c").cast("bigint").alias("temp_c")),
-                             chain(spark, root).select("station_id", "city_id")).where("city_id IS NOT NULL")
-    city = located.groupBy("city_id", "hour").agg(F.sum("temp_c").alias("total"), F.count("*").alias("stations")).where("stations > 1")
+    series = hourly_series(read_table(spark, root, "weather_data"), ["temp_c"])
+    return _bias(*_city_temperatures(series, chain(spark, root).select("station_id", "city_id")))
+
+
+def _bias(located: DataFrame, city: DataFrame) -> DataFrame:
+    city = city.where("stations > 1")
     difference = F.col("temp_c") - (F.col("total") - F.col("temp_c")) / (F.col("stations") - 1)
     return located.join(city, ["city_id", "hour"]).groupBy("station_id", F.trunc("hour", "month").alias("month")).agg(
         F.count("*").alias("hours"), F.avg(difference).alias("mean_difference"))
+
+
+def complete_hourly_temperatures(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+    """Every station's hourly temperatures from its first to its last reading, without gaps where neighbours can fill them.
+
+    A missing hour between two measured ones is interpolated.  Longer gaps
+    take the mean of the city's other stations, moved by how much warmer this
+    station reads than they do in that month.  Estimates rest on measured
+    values only.
+    """
+    path = run_folder(work or work_dir(spark, "complete_hourly_temperatures"), "series")
+    hourly_series(read_table(spark, root, "weather_data"), ["temp_c"]).select("station_id", "hour", "temp_c").write.parquet(path)
+    series = spark.read.parquet(path)
+    cities = chain(spark, root).select("station_id", "city_id")
+    located, city = _city_temperatures(series, cities)
+
+    span = series.groupBy("station_id").agg(F.min("hour").alias("first"), F.max("hour").alias("last"))
+    days = span.select("*", F.explode(F.sequence(F.to_date("first"), F.to_date("last"))).alias("day"))
+    hour = F.make_timestamp_ntz(F.year("day"), F.month("day"), F.day("day"), F.col("h"), F.lit(0), F.lit(0))
+    hours = days.select("*", F.explode(F.sequence(F.lit(0), F.lit(23))).alias("h")).select("station_id", hour.alias("hour"), "first", "last") \
+        .where(F.col("hour").between(F.col("first"), F.col("last"))).drop("first", "last")
+
+    around = [series.where("temp_c IS NOT NULL").select("station_id", (F.col("hour") + F.expr(f"INTERVAL {step} HOUR")).alias("hour"), F.col("temp_c").alias(name))
+              for step, name in ((1, "_before"), (-1, "_after"))]
+    rows = hours.join(series.withColumn("_read", F.lit(True)), ["station_id", "hour"], "left")
+    for side in around:
+        rows = rows.join(side, ["station_id", "hour"], "left")
+    # A station that measured nothing in an hour is not in its city's sum.
+    rows = with_locations(rows, cities).withColumn("month", F.trunc("hour", "month")) \
+        .join(city, ["city_id", "hour"], "left").join(_bias(located, city).drop("hours"), ["station_id", "month"], "left")
+    values = {
+        "measured": F.col("temp_c").cast("double"),
+        "interpolated": F.when(F.col("_read").isNull(), (F.col("_before").cast("double") + F.col("_after").cast("double")) / 2),
+        "neighbours": F.col("total") / F.col("stations") + F.col("mean_difference"),
+    }
+    source = F.coalesce(*[F.when(value.isNotNull(), name) for name, value in values.items()], F.lit("missing"))
+    return rows.select("station_id", "hour", F.coalesce(*values.values()).alias("temp_c"), source.alias("source"))
+
+
+def merged_locations(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """The location tables with ``kept_id`` and the merged ``parent_id`` for each of their ids, from the top down.
+
+    Ids are one place when their names match and they lie in the same merged
+    place above.
+    """
+    out, above = {}, None
+    for table, parent in PARENTS.items():
+        name = NAME_COLUMNS[table]
+        columns = [F.col(name), F.col(parent)] if parent else [F.col(name)]
+        order = [c for column in columns for c in (column.isNull(), column)]
+        others = [F.col(c) for c in tables[table].columns if c not in ("id", name, parent)]
+        rows = first_by(tables[table].where("id IS NOT NULL"), ["id"], order + others)
+        if parent:
+            up = above.select(F.col("id").alias("_up"), F.col("kept_id").alias("_kept"))
+            rows = rows.join(up, F.col(parent) == F.col("_up"), "left").withColumn("parent_id", F.coalesce("_kept", parent)).drop("_up", "_kept")
+        else:
+            rows = rows.withColumn("parent_id", F.lit(None).cast("bigint"))
+        if table == "weather_stations":
+            out[table] = rows.withColumn("kept_id", F.col("id"))
+            continue
+        place = Window.partitionBy("parent_id", folded_name(F.col(name), trim=True))
+        known = F.col(name).isNotNull() & (F.col("parent_id").isNotNull() if parent else F.lit(True))
+        out[table] = above = rows.withColumn("kept_id", F.when(known, F.min("id").over(place)).otherwise(F.col("id")))
+    return out
+
+
+def merge_duplicate_locations(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+    """Merge places that the location tables hold under several ids, and repoint everything below them.
+
+    The merged tables are written below ``work``, one row per kept id.
+    Returns every id with the id it is kept under and its parent's.
+    """
+    folder = run_folder(work or work_dir(spark, "merge_duplicate_locations"), "merged")
+    merged = merged_locations({table: read_table(spark, root, table) for table in PARENTS})
+    parts = []
+    for table, parent in PARENTS.items():
+        kept = merged[table].where("id = kept_id")
+        kept = kept.withColumn(parent, F.col("parent_id")) if parent else kept
+        kept.select(*read_table(spark, root, table).columns).write.parquet(table_path(folder, table))
+        parts.append(merged[table].select(F.lit(table).alias("table_name"), "id", "kept_id", "parent_id"))
+    return reduce(DataFrame.unionByName, parts)

@@ -146,3 +146,28 @@ d AS (SELECT a.station_id, a.hour, any_value(a.temp_c) - avg(b.temp_c) AS differ
       FROM l a JOIN l b ON a.city_id = b.city_id AND a.hour = b.hour AND a.station_id <> b.station_id GROUP BY 1, 2)
 SELECT station_id, CAST(date_trunc('month', hour) AS DATE) AS month, count(*) AS hours, avg(difference) AS mean_difference FROM d GROUP BY 1, 2
 """
+
+COMPLETE_HOURLY_TEMPERATURES = f"""
+WITH {_CHAIN},
+s AS (SELECT * FROM (
+  SELECT station_id, date_trunc('hour', record_time) AS hour, temp_c,
+         row_number() OVER (PARTITION BY station_id, date_trunc('hour', record_time) ORDER BY record_time, id) AS rn
+  FROM weather_data) WHERE rn = 1),
+l AS (SELECT s.station_id, s.hour, s.temp_c, c.city_id FROM s JOIN chain c ON c.station_id = s.station_id WHERE c.city_id IS NOT NULL AND s.temp_c IS NOT NULL),
+d AS (SELECT a.station_id, a.hour, any_value(a.temp_c) - avg(b.temp_c) AS difference
+      FROM l a JOIN l b ON a.city_id = b.city_id AND a.hour = b.hour AND a.station_id <> b.station_id GROUP BY 1, 2),
+bias AS (SELECT station_id, date_trunc('month', hour) AS month, avg(difference) AS mean_difference FROM d GROUP BY 1, 2),
+h AS (SELECT station_id, unnest(generate_series(min(hour), max(hour), INTERVAL 1 HOUR)) AS hour FROM s GROUP BY 1),
+v AS (
+  SELECT h.station_id, h.hour, s.temp_c AS measured, CASE WHEN s.station_id IS NULL THEN (b.temp_c + a.temp_c) / 2.0 END AS interpolated,
+         (SELECT avg(l.temp_c) FROM l JOIN chain c ON c.station_id = h.station_id AND c.city_id = l.city_id
+          WHERE l.hour = h.hour AND l.station_id <> h.station_id) + bias.mean_difference AS neighbours
+  FROM h LEFT JOIN s ON s.station_id = h.station_id AND s.hour = h.hour
+  LEFT JOIN s b ON b.station_id = h.station_id AND b.hour = h.hour - INTERVAL 1 HOUR
+  LEFT JOIN s a ON a.station_id = h.station_id AND a.hour = h.hour + INTERVAL 1 HOUR
+  LEFT JOIN bias ON bias.station_id = h.station_id AND bias.month = date_trunc('month', h.hour))
+SELECT station_id, hour, coalesce(measured, interpolated, neighbours) AS temp_c,
+       CASE WHEN measured IS NOT NULL THEN 'measured' WHEN interpolated IS NOT NULL THEN 'interpolated'
+            WHEN neighbours IS NOT NULL THEN 'neighbours' ELSE 'missing' END AS source
+FROM v
+"""

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stationflow.functions.casts import parse_record_time
-from stationflow.functions.json import is_json_object, sole_object, utf8_text
-from stationflow.functions.time import epoch_seconds
+from stationflow.functions.json import is_json_object, last_key_wins, sole_object, sole_value, utf8_text
+from stationflow.functions.time import epoch_seconds, utc_date
 from stationflow.operators.readings import MESSAGE, decode_value, parse_message, reading_columns, topic_readings
 from stationflow.operators.ranking import first_by
+from stationflow.operators.shapes import message_shapes, value_type
 from stationflow.schemas import MESSAGE_FIELDS, READING_COLUMNS, READING_SOURCES
 from stationflow.session import work_dir
 from stationflow.sinks.files import write_quarantine
@@ -176,6 +177,19 @@ def unknown_message_keys(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def provider_schema_history(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+    """Per day of arrival: the paths and value types that messages carry at every depth, with the messages that have each.
+
+    A new row dates a change of the provider's schema; a type that fades out
+    beside a new one shows how fast it spread.
+    """
+    rows = records(spark, root)
+    with last_key_wins(spark):
+        parsed = rows.select(utc_date(F.col("timestamp")).alias("day"), sole_value(utf8_text(F.col("value"))).alias(MESSAGE))
+    objects = parsed.where(value_type(F.col(MESSAGE)) == "object")
+    return message_shapes(objects, MESSAGE, ["day"], work or work_dir(spark, "provider_schema_history"))
+
+
 def quarantined_messages(records_df: DataFrame) -> DataFrame:
     """Messages the readings job drops, with their raw bytes and the first reason that applies."""
     text = decode_value(F.col("value"))

@@ -2,8 +2,9 @@
 
 One HTTP GET per station request row, run on executors with
 ``mapInPandas``: ``concurrency`` partitions fetch in parallel, each request
-has a timeout, and a failed attempt is retried once after ``delay_s``.  The
-transport is injected, so the access key travels with it and never becomes
+has a timeout, and a failed attempt is retried once after ``delay_s``.  Each
+task paces its requests, and waits longer when the provider turns it away.
+The transport is injected, so the access key travels with it and never becomes
 a column, and tests can supply their own.
 """
 
@@ -26,6 +27,9 @@ FETCH_LOG_SCHEMA = (
     "attempt INT, status_code INT, body STRING, error STRING"
 )
 
+# HTTP status of a provider that limits its callers.
+TOO_MANY_REQUESTS = 429
+
 PARAM_COLUMNS = ["q", "format", "num_of_days", "tp", "date"]
 
 # A transport takes the request parameters and returns (HTTP status, body text).
@@ -52,6 +56,28 @@ class HttpTransport:
             return err.code, err.read().decode("utf-8", errors="replace")
 
 
+class TokenBucket:
+    """Lets at most ``per_second`` requests a second through, after ``burst`` at once."""
+
+    def __init__(self, per_second: float, burst: int, sleep: Callable[[float], None], clock: Callable[[], dt.datetime]):
+        self._rate, self._burst, self._sleep, self._clock = per_second, burst, sleep, clock
+        self._tokens, self._filled = float(burst), clock()
+
+    def _fill(self) -> None:
+        now = self._clock()
+        self._tokens = min(self._burst, self._tokens + (now - self._filled).total_seconds() * self._rate)
+        self._filled = now
+
+    def take(self) -> None:
+        """Wait until a request may go out."""
+        self._fill()
+        # The sleep can end a little early, so the clock decides.
+        while self._tokens < 1 - 1e-6:
+            self._sleep((1 - self._tokens) / self._rate)
+            self._fill()
+        self._tokens -= 1
+
+
 def has_observation(status: int | None, body: str | None) -> bool:
     """True when a response can be collected: status 200 and a non-empty current condition list."""
     if status != 200 or body is None:
@@ -74,6 +100,8 @@ def fetch_responses(
     retries: int = 1,
     delay_s: float = 60.0,
     concurrency: int = 32,
+    per_second: float | None = None,
+    limited_delay_s: float = 300.0,
     sleep: Callable[[float], None] = time.sleep,
     clock: Callable[[], dt.datetime] = _now,
 ) -> DataFrame:
@@ -83,7 +111,11 @@ def fetch_responses(
     ``concurrency`` tasks.  An attempt fails on a transport error (timeout,
     refused connection), a non-200 status or a body without a current
     condition.  Each task retries its failed requests together, up to
-    ``retries`` times, after one wait of ``delay_s`` seconds.  The result is
+    ``retries`` times, after one wait of ``delay_s`` seconds.  An answer with
+    status 429 (too many requests) ends the round early: what the task has not
+    sent yet waits with the failed requests, and for ``limited_delay_s``.
+    ``per_second`` limits the requests of all tasks together: each task gets
+    an equal share of it.  The result is
     lazy and side-effecting: write it once and read the written log, never
     act on it twice.
     """
@@ -103,15 +135,27 @@ def fetch_responses(
                     status_code=status, body=body, error=error)
 
     def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        bucket = TokenBucket(per_second / concurrency, 1, sleep, clock) if per_second else None
+
         for batch in batches:
-            waiting, rows = batch.to_dict("records"), []
-            for number in range(1, retries + 2):
-                tried = [(request, attempt(request, number)) for request in waiting]
-                rows += [row for _, row in tried]
-                waiting = [request for request, row in tried if row["error"] is not None]
-                if not waiting or number > retries:
+            waiting, rows = [(request, 1) for request in batch.to_dict("records")], []
+            for last in [False] * retries + [True]:
+                failed, limited = [], False
+                for place, (request, number) in enumerate(waiting, 1):
+                    if bucket:
+                        bucket.take()
+                    row = attempt(request, number)
+                    rows.append(row)
+                    if row["error"] is not None:
+                        failed.append((request, number + 1))
+                    limited = row["status_code"] == TOO_MANY_REQUESTS and not last
+                    if limited:
+                        failed += waiting[place:]
+                        break
+                waiting = failed
+                if last or not waiting:
                     break
-                sleep(delay_s)
+                sleep(limited_delay_s if limited else delay_s)
             out = pd.DataFrame(rows, columns=[c.split()[0] for c in FETCH_LOG_SCHEMA.split(", ")])
             out["status_code"] = out["status_code"].astype("Int32")
             yield out

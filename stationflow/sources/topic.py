@@ -8,6 +8,7 @@ writes; it also serves replays and tests where no broker exists.
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 from collections.abc import Mapping
 
@@ -17,11 +18,37 @@ from pyspark.sql import functions as F
 from stationflow.sources.tables import stream_path
 
 
+# Where a first start begins: a name, a time, or an offset or time for each partition.
+Start = str | dt.datetime | Mapping[int, int] | Mapping[int, dt.datetime]
+
+
+def _milliseconds(time: dt.datetime) -> int:
+    if time.tzinfo is None:
+        raise ValueError("a start time needs a time zone")
+    return int(time.timestamp() * 1000)
+
+
+def start_options(topic: str, starting: Start) -> dict[str, str]:
+    """The Kafka source's options for a first start.
+
+    A time begins at the first record appended then or later.  Partitions
+    without one begin at their end, instead of failing the query.
+    """
+    if isinstance(starting, str):
+        return {"startingOffsets": starting}
+    at_end = {"startingOffsetsByTimestampStrategy": "latest"}
+    if isinstance(starting, dt.datetime):
+        return {"startingTimestamp": str(_milliseconds(starting)), **at_end}
+    if any(isinstance(value, dt.datetime) for value in starting.values()):
+        return {"startingOffsetsByTimestamp": json.dumps({topic: {str(p): _milliseconds(t) for p, t in starting.items()}}), **at_end}
+    return {"startingOffsets": json.dumps({topic: {str(p): int(o) for p, o in starting.items()}})}
+
+
 def read_kafka_topic(
     spark: SparkSession,
     servers: str,
     topic: str,
-    starting: str | Mapping[int, int] = "latest",
+    starting: Start = "latest",
     stream: bool = True,
     max_offsets_per_trigger: int | None = None,
     min_partitions: int | None = None,
@@ -29,17 +56,16 @@ def read_kafka_topic(
 ) -> DataFrame:
     """Subscribe to one Kafka topic.
 
-    ``starting`` is ``"latest"``, ``"earliest"`` or a map of partition to
-    offset; it only applies on a first start, a checkpoint takes precedence.
+    ``starting`` is ``"latest"``, ``"earliest"``, a time, or a map of
+    partition to offset or time; it only applies on a first start, a
+    checkpoint takes precedence.
     ``max_offsets_per_trigger`` bounds a micro-batch and ``min_partitions``
     splits large partitions across more tasks.  Needs the Kafka connector on
     the classpath.
     """
     reader = spark.readStream if stream else spark.read
     reader = reader.format("kafka").option("kafka.bootstrap.servers", servers).option("subscribe", topic)
-    if isinstance(starting, Mapping):
-        starting = json.dumps({topic: {str(p): int(o) for p, o in starting.items()}})
-    reader = reader.option("startingOffsets", starting)
+    reader = reader.options(**start_options(topic, starting))
     if max_offsets_per_trigger and stream:
         reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
     if min_partitions:

@@ -18,14 +18,15 @@ from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, St
 
 from stationflow.functions.time import hour_of
 from stationflow.operators.locations import resolve_ids
+from stationflow.operators.ranking import first_by
 from stationflow.operators.readings import topic_readings
 from stationflow.session import RECOMMENDED_CONF
-from stationflow.streaming.runner import batch_writer, start
+from stationflow.streaming.runner import BATCH_COLUMN, batch_writer, read_batches, start
 
 CITY_HOUR = ["city_id", "hour"]
 CONDITIONS_SCHEMA = ("city_id bigint, hour timestamp_ntz, city_name string, stations bigint, readings bigint, "
-                     "avg_temp_c double, avg_pressure double, max_wind_kmph float")
-_READING = "station_id int, second bigint, partition int, offset bigint, temp_c int, pressure float, wind float"
+                     "avg_temp_c double, avg_pressure double, max_wind_kmph float, version bigint")
+_READING = "station_id int, second bigint, partition int, offset bigint, temp_c double, pressure float, wind float"
 _COLUMNS = [field.split()[0] for field in _READING.split(", ")]
 
 
@@ -39,6 +40,7 @@ class CityHour(StatefulProcessor):
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self._kept = handle.getListState("readings", _READING)
+        self._version = handle.getValueState("version", "version bigint")
 
     def handleInputRows(self, key: tuple, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
         kept = {(r[0], r[1]): tuple(r) for r in self._kept.get()}
@@ -53,12 +55,15 @@ class CityHour(StatefulProcessor):
         if not changed:
             return
         self._kept.put(list(kept.values()))
+        # Spark can hand over the rows of one batch in several calls, and each gives a row.
+        version = self._version.get()[0] + 1 if self._version.exists() else 1
+        self._version.update((version,))
         readings = [kept[pair] for pair in sorted(kept)]
         winds = [r[6] for r in readings if r[6] is not None]
         yield pd.DataFrame({
             "city_id": [key[0]], "hour": [dt.datetime(1970, 1, 1) + dt.timedelta(hours=readings[0][1] // 3600)], "city_name": [city],
             "stations": [len({r[0] for r in readings})], "readings": [len(readings)], "avg_temp_c": [_mean([r[4] for r in readings])],
-            "avg_pressure": [_mean([r[5] for r in readings])], "max_wind_kmph": [max(winds, default=None)]})
+            "avg_pressure": [_mean([r[5] for r in readings])], "max_wind_kmph": [max(winds, default=None)], "version": [version]})
 
     def close(self) -> None:
         pass
@@ -82,7 +87,7 @@ def _state_on_disk(spark: SparkSession) -> Iterator[None]:
 def start_city_hourly_conditions(
     records: DataFrame, stations: DataFrame, cities: DataFrame, log_path: str, checkpoint: str, trigger: str | None = "availableNow",
 ) -> StreamingQuery:
-    """Log the hours that each micro-batch changed; ``latest_rows`` by city and hour is the current table.
+    """Log the hours that each micro-batch changed; ``current_conditions`` reads the table that results.
 
     A reading counts in its hour however late it comes, so state is never
     dropped: one small row for each distinct reading.
@@ -93,7 +98,13 @@ def start_city_hourly_conditions(
     readings = topic_readings(records, keep=("partition", "offset"))
     rows = readings.join(home, F.col("station_id") == F.col("_station")).select(
         "city_id", hour_of(F.col("record_time")).alias("hour"), "city_name", "station_id", F.unix_timestamp("record_time").alias("second"),
-        "partition", "offset", F.col("temp_c").cast("int").alias("temp_c"), "pressure", F.col("windspeed_kmph").alias("wind"))
+        "partition", "offset", F.col("temp_c").cast("double").alias("temp_c"), "pressure", F.col("windspeed_kmph").alias("wind"))
     hours = rows.groupBy(*CITY_HOUR).transformWithStateInPandas(CityHour(), CONDITIONS_SCHEMA, "Update", "None")
     with _state_on_disk(records.sparkSession):
         return start(hours.writeStream.outputMode("update").foreachBatch(batch_writer(log_path)), checkpoint, trigger)
+
+
+def current_conditions(spark: SparkSession, log_path: str) -> DataFrame:
+    """The latest version of every city and hour in the log."""
+    rows = read_batches(spark, log_path).drop(BATCH_COLUMN)
+    return first_by(rows, CITY_HOUR, [F.col("version")], columns=[c for c in rows.columns if c not in (*CITY_HOUR, "version")], largest=True)

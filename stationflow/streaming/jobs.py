@@ -16,7 +16,7 @@ from stationflow.session import work_dir
 from stationflow.sinks.files import write_archive_objects
 from stationflow.sources.tables import stream_table, table_path
 from stationflow.streaming.collect import archive_to, publish_to_files, start_collect_observations
-from stationflow.streaming.conditions import CITY_HOUR, start_city_hourly_conditions
+from stationflow.streaming.conditions import current_conditions, start_city_hourly_conditions
 from stationflow.streaming.runner import latest_rows, newest_batch, read_batches, run_to_end
 from stationflow.streaming.topic import (
     start_dedupe_messages,
@@ -98,7 +98,7 @@ def stream_city_hourly_conditions(spark: SparkSession, root: str) -> DataFrame:
     work = work_dir(spark, "stream_city_hourly_conditions")
     run_to_end(start_city_hourly_conditions(_topic(spark, root, work), read_table(spark, root, "weather_stations"),
                                             read_table(spark, root, "cities"), f"{work}/hours", f"{work}/checkpoint"))
-    return latest_rows(spark, f"{work}/hours", CITY_HOUR)
+    return current_conditions(spark, f"{work}/hours")
 
 
 def stream_collect_observations(spark: SparkSession, root: str) -> DataFrame:

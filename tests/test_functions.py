@@ -112,3 +112,11 @@ def test_provider_bodies_are_exactly_one_value(spark):
     assert [(r["response_id"], json.loads(r["message"])["a"]) for r in got] == [(1, {"b": 2})]
     outcomes = with_parsed_body(df).select("response_id", response_outcome(F.col("status_code"), F.col(PARSED))).collect()
     assert dict(map(tuple, outcomes)) == {1: "ok", 2: "malformed", 3: "malformed", 4: "no_current_condition", 5: "malformed", 6: "no_current_condition"}
+
+
+def test_text_that_closes_the_list_itself(spark):
+    """A valid message with more text behind it is no message, however that text looks."""
+    good = '{"station_id":1,"record_time":"2025-01-01 00:00:00"}'
+    texts = [good, good + ',{"_end":"."}] ', good + ',"_end"] ', good + "]", good + ',{"_end":"."}]}']
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i INT, t STRING")
+    assert [r["i"] for r in text_readings(rows, "t", keep=("i",)).collect()] == [0]

@@ -10,13 +10,15 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from stationflow.functions.time import ntz_instant, utc_hour
+from stationflow.functions.time import hour_of, ntz_instant, utc_hour
+from stationflow.operators.locations import with_locations
 from stationflow.operators.ranking import first_by
 from stationflow.operators.readings import topic_readings
-from stationflow.plans import collector, store, topic
+from stationflow.plans import collector, locations, store, topic
 from stationflow.sinks.files import read_archive, write_archive_objects
 from stationflow.sources.tables import read_table
 from stationflow.streaming.collect import archive_to, deliver, publish_to_files, start_collect_observations
+from stationflow.streaming.conditions import current_conditions, start_city_hourly_conditions
 from stationflow.streaming.runner import latest_rows, newest_batch, read_batches, run_to_end
 from stationflow.streaming.topic import (
     start_dedupe_messages,
@@ -170,6 +172,23 @@ def test_hourly_windows_and_dated_files(spark):
     assert_same_rows(spark_rows(files.select(*readings.columns)), spark_rows(readings), "dated files")
 
 
+def test_city_conditions_do_not_depend_on_batches(spark):
+    """Later messages come first, so that copies which count for less have to be corrected, also after a restart."""
+    staging, files = _split_table("topic_records", "timestamp", 4)
+    source, work = os.path.join(staging, "topic"), tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    stations, cities = (read_table(spark, ROOT, name) for name in ("weather_stations", "cities"))
+    for part in (files[2:], files[:2], files[:0]):
+        _link(part, source)
+        stream = topic_stream(spark, source, f"{work}/ck", starting="earliest", max_files_per_trigger=1)
+        run_to_end(start_city_hourly_conditions(stream, stations, cities, f"{work}/hours", f"{work}/ck"))
+    got = current_conditions(spark, f"{work}/hours")
+    located = with_locations(topic.dedupe_readings(spark, ROOT), locations.chain(spark, ROOT).select("station_id", "city_id", "city_name"))
+    want = located.where("city_id IS NOT NULL").groupBy("city_id", hour_of(F.col("record_time")).alias("hour")).agg(
+        F.first("city_name").alias("city_name"), F.countDistinct("station_id").alias("stations"), F.count("*").alias("readings"),
+        F.avg("temp_c").alias("avg_temp_c"), F.avg("pressure").alias("avg_pressure"), F.max("windspeed_kmph").alias("max_wind_kmph"))
+    assert_same_rows(spark_rows(got.select(*want.columns)), spark_rows(want), "city conditions")
+
+
 def test_every_output_is_tried(spark):
     seen = []
 
