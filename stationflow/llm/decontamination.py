@@ -25,7 +25,8 @@ ITEMS_PER_PASS = 4000
 
 def _items(benchmark: DataFrame, id_column: str, text_column: str) -> DataFrame:
     """Items with their shingles and the window length of their size class."""
-    items = benchmark.select(F.col(id_column).alias("passage"), shingle_hashes(F.col(text_column)).alias("part")).where("size(part) > 0")
+    # In a struct, null ids are equal to each other.
+    items = benchmark.select(F.struct(F.col(id_column).alias("item")).alias("passage"), shingle_hashes(F.col(text_column)).alias("part")).where("size(part) > 0")
     longest = F.ceil(F.pow(F.lit(SIZE_RATIO), F.ceil(F.log(F.size("part")) / F.log(F.lit(SIZE_RATIO)) - 1e-9)))
     return items.distinct().withColumn("width", F.ceil(longest * 1.25).cast("int"))
 
@@ -45,13 +46,13 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = SIMILA
     pair; other columns are ignored.  Null and empty texts match nothing,
     items without words are skipped, items shorter than a shingle match only
     a document of just these words.  Rows with a null id match as a null id,
-    repeated rows give one pair, and empty tables give an empty result.
+    on either side; repeated rows give one pair, and empty tables give an empty result.
     """
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     items = stored(_items(benchmark, item_id_column, item_text_column), "items")
     passes = math.ceil(items.count() / ITEMS_PER_PASS) or 1
     found = [find_passages(texts, items.where(F.pmod(F.xxhash64("part"), F.lit(passes)) == k), BANDS, similarity) for k in range(passes)]
-    return reduce(DataFrame.unionByName, found).select(F.col("id").alias(id_column), F.col("passage").alias("item"), "containment")
+    return reduce(DataFrame.unionByName, found).select(F.col("id").alias(id_column), "passage.item", "containment")
 
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = SIMILARITY, id_column: str = "doc_id",

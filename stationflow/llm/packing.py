@@ -149,6 +149,43 @@ def best_fit(items: np.ndarray, lengths: np.ndarray, bins: np.ndarray, fill: lis
             open_ |= 1 << space - need
 
 
+def fill_bins(lengths: np.ndarray, capacity: int, random: np.random.Generator) -> np.ndarray:
+    """Fill one bin after the other: the longest piece left, then one or two that use up its room exactly.
+
+    Where none do, the longest that fits goes in and the search goes on.
+    Several pairs can fit exactly, and chance picks one, so that every call
+    gives another packing with many full bins.
+    """
+    waiting: list[list[int]] = [[] for _ in range(capacity + 1)]
+    for item, length in enumerate(lengths.tolist()):
+        waiting[length].append(item)
+    there = np.array([bool(items) for items in waiting])
+    bins, number, longest = np.empty(len(lengths), dtype=np.int64), 0, capacity
+
+    def take(length: int) -> int:
+        bins[waiting[length].pop()] = number
+        there[length] = bool(waiting[length])
+        return length
+
+    while there[:longest + 1].any():
+        while not there[longest]:
+            longest -= 1
+        room = capacity - take(longest)
+        while room:
+            half = room // 2
+            pairs = np.flatnonzero(there[1:half + 1] & there[room - half:room][::-1]) + 1
+            if there[room]:
+                room -= take(room)
+            elif len(pairs) and (one := int(random.choice(pairs))) and (2 * one != room or len(waiting[one]) > 1):
+                room -= take(one) + take(room - one)
+            elif len(fitting := np.flatnonzero(there[:room + 1])):
+                room -= take(int(fitting[-1]))
+            else:
+                break
+        number += 1
+    return bins
+
+
 def _fitness(bins: np.ndarray, lengths: np.ndarray) -> tuple[int, float]:
     """Fewer bins first, then fuller full ones."""
     fill = np.bincount(bins, lengths)
@@ -156,15 +193,14 @@ def _fitness(bins: np.ndarray, lengths: np.ndarray) -> tuple[int, float]:
 
 
 def crossover(mother: np.ndarray, father: np.ndarray, lengths: np.ndarray, capacity: int, random: np.random.Generator) -> np.ndarray:
-    """Inject whole well-filled bins of ``father`` into ``mother``.
+    """Inject whole bins of ``father`` into ``mother``, the fullest ones first.
 
-    Bins of the mother that hold an injected piece are dissolved, and their
+    Of equally full bins, chance picks some.  Bins of the mother that hold an injected piece are dissolved, and their
     other pieces are placed again by best fit, the longest first.
     """
     fill = np.bincount(father, lengths)
-    full = np.argsort(fill + random.random(len(fill)))[len(fill) // 2:]
     chosen = np.zeros(len(fill), dtype=bool)
-    chosen[random.choice(full, max(1, int(len(fill) * INJECTED)), replace=False)] = True
+    chosen[np.argsort(-fill - random.random(len(fill)))[:max(1, int(len(fill) * INJECTED))]] = True
     injected = chosen[father]
     dissolved = np.zeros(mother.max() + 1, dtype=bool)
     dissolved[mother[injected]] = True
@@ -179,16 +215,16 @@ def crossover(mother: np.ndarray, father: np.ndarray, lengths: np.ndarray, capac
 
 
 def evolve(lengths: np.ndarray, population: list[np.ndarray], capacity: int, seed: int) -> np.ndarray:
-    """The best packing after an epoch; without a population, one is made by best fit."""
+    """The best packing after an epoch; without a population, one is made by best fit and by filling bins."""
     random = np.random.default_rng(seed)
     population = list(population)
-    while len(population) < 3:
-        # The longest first, with noise that grows from member to member.
-        noise = len(population) * capacity * 0.05 * random.random(len(lengths))
+    least = math.ceil(int(lengths.sum()) / capacity)
+    if not population:
         bins, fill = np.empty(len(lengths), dtype=np.int64), []
-        best_fit(np.argsort(noise - lengths), lengths, bins, fill, capacity)
+        best_fit(np.argsort(-lengths), lengths, bins, fill, capacity)
         population.append(bins)
-    least = math.ceil(int(lengths.sum()) / capacity)
+    while len(population) < 3 and min(bins.max() for bins in population) + 1 > least:
+        population.append(fill_bins(lengths, capacity, random))
     for _ in range(CROSSOVERS):
         population.sort(key=lambda bins: _fitness(bins, lengths), reverse=True)
         if population[0].max() + 1 <= least:
