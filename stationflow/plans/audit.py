@@ -84,10 +84,9 @@ def corrections(stored: DataFrame, sent: DataFrame) -> DataFrame:
     days = differing_days(stored, sent)
     suspect, source = (df.withColumn("day", F.to_date("record_time")).join(days, ["station_id", "day"], "left_semi").drop("day")
                        for df in (stored, sent))
-    damaged = suspect.alias("s").join(source.alias("m"), _same("s", "m", PAIR + MEASURE_COLUMNS)
-                                      & (F.col("s.station_id") == F.col("m.station_id")) & (F.col("s.record_time") == F.col("m.record_time")), "left_anti")
-    first = first_by(source, PAIR, [F.col(c) for c in POSITION], many_keys=True)
     pair = (F.col("s.station_id") == F.col("m.station_id")) & (F.col("s.record_time") == F.col("m.record_time"))
+    damaged = suspect.alias("s").join(source.alias("m"), pair & _same("s", "m", MEASURE_COLUMNS), "left_anti")
+    first = first_by(source, PAIR, [F.col(c) for c in POSITION], many_keys=True)
     differing = F.array_compact(F.array(*[F.when(~F.col(f"s.{c}").eqNullSafe(F.col(f"m.{c}")), c) for c in MEASURE_COLUMNS]))
     return damaged.alias("s").join(first.alias("m"), pair).select(
         "s.id", "s.station_id", "s.record_time", *[f"m.{c}" for c in POSITION], differing.alias("differing"), *[f"m.{c}" for c in MEASURE_COLUMNS])

@@ -115,9 +115,8 @@ def fetch_responses(
     status 429 (too many requests) ends the round early: what the task has not
     sent yet waits with the failed requests, and for ``limited_delay_s``.
     ``per_second`` limits the requests of all tasks together: each task gets
-    an equal share of it.  The result is
-    lazy and side-effecting: write it once and read the written log, never
-    act on it twice.
+    an equal share of it.  The result is lazy and side-effecting: write it
+    once and read the written log, never act on it twice.
     """
 
     def attempt(request: dict, number: int) -> dict:
@@ -136,7 +135,6 @@ def fetch_responses(
 
     def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         bucket = TokenBucket(per_second / concurrency, 1, sleep, clock) if per_second else None
-
         for batch in batches:
             waiting, rows = [(request, 1) for request in batch.to_dict("records")], []
             for last in [False] * retries + [True]:
