@@ -28,6 +28,9 @@ BLOCK = 2048
 # The audit compares about this many vectors at a time with all others, until
 # it has seen enough that have links, and asks for this share of their links.
 AUDITED, ENOUGH, RECALL = 1000, 200, 0.98
+# Where links are rare it ends after this many vectors.  If none of them has a
+# link, fewer than one vector in 10,000 has any (with 95 % confidence).
+MOST_AUDITED = 31 * AUDITED
 
 # Rounds in a row that may find nothing new while the audit still misses links.
 IDLE_ROUNDS = 8
@@ -148,12 +151,12 @@ def _recall(members: DataFrame, count: int, least: float) -> float:
 
     A vector weighs the less the more links it has, so that a large group
     counts no more than a pair.  Tables with few links are audited further,
-    to the last vector if need be.
+    up to ``MOST_AUDITED`` vectors, so that the number of passes has a bound.
     """
     slices = math.ceil(count / AUDITED) or 1
     own = F.pmod(F.xxhash64("id", F.lit(1)), F.lit(slices))
     seen, first, width = [], 0, 1
-    while first < slices and sum(map(len, seen)) < ENOUGH:
+    while first < min(slices, MOST_AUDITED // AUDITED) and sum(map(len, seen)) < ENOUGH:
         sample = members.where((own >= first) & (own < first + width)).select("id", "dim", "unit", "component").toPandas()
         seen.append(_audit(members, sample, least))
         first, width = first + width, min(2 * width, 16)
@@ -161,15 +164,16 @@ def _recall(members: DataFrame, count: int, least: float) -> float:
     return float(np.average(linked["found"] / linked["links"], weights=1 / linked["links"])) if len(linked) else 1.0
 
 
-def _count_links(members: DataFrame, least: float) -> DataFrame:
+def _count_links(members: DataFrame, count: int, least: float) -> DataFrame:
     """Links of every vector: all of them lie within its group, which is compared block by block."""
     sizes = members.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks")).where("blocks > 0")
     placed = members.join(sizes, "component").withColumn("own", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
     pairs = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
         "id", "unit", "copies", "component", "own", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
     tasks = F.when(F.col("blocks") > 1, F.xxhash64("component", "low", "high"))
+    buckets = math.ceil(count / LEAF) or 1
 
-    def count(rows: pd.DataFrame) -> pd.DataFrame:
+    def compare(rows: pd.DataFrame) -> pd.DataFrame:
         found = []
         for (_, low, high), own in rows.groupby(["component", "low", "high"]):
             unit, copies, ids = _matrix(own["unit"]), own["copies"].to_numpy(), own["id"].to_numpy()
@@ -179,8 +183,8 @@ def _count_links(members: DataFrame, least: float) -> DataFrame:
             if low != high:
                 found.append((ids[b], copies[a] @ near))
         return pd.DataFrame({"node": np.concatenate([f[0] for f in found]), "links": np.concatenate([f[1] for f in found])})
-    dealt = pairs.join(sizes, "component").withColumn("task", F.coalesce(tasks, F.pmod(F.xxhash64("component"), F.lit(64))))
-    return dealt.groupBy("task").applyInPandas(count, "node bigint, links bigint").groupBy("node").agg(F.sum("links").alias("links"))
+    dealt = pairs.join(sizes, "component").withColumn("task", F.coalesce(tasks, F.pmod(F.xxhash64("component"), F.lit(buckets))))
+    return dealt.groupBy("task").applyInPandas(compare, "node bigint, links bigint").groupBy("node").agg(F.sum("links").alias("links"))
 
 
 def near_vectors(vectors: DataFrame, least: float, id_column: str = "vec_id", vector_column: str = "embedding") -> DataFrame:
@@ -201,10 +205,11 @@ def near_vectors(vectors: DataFrame, least: float, id_column: str = "vec_id", ve
     are null, empty, zero, or hold null or non-finite values link with
     nothing, nor do rows without id, whose component is null and which are
     kept.  Vectors link only with those of their own length.  Rows with one
-    id are one vector.  Other columns are ignored.
+    id are one vector: if they differ, the smallest by length and bytes of its
+    unit vector stands for the id.  Other columns are ignored.
     """
     rows = vectors.select(F.col(id_column).cast("long").alias("id"), F.col(vector_column).alias("vector"))
-    units = stored(_units(rows).distinct(), "units")
+    units = stored(_units(rows).groupBy("id").agg(F.min(F.struct("dim", "unit")).alias("one")).select("id", "one.*"), "units")
     nodes = stored(units.groupBy("dim", "unit").agg(F.min("id").alias("id"), F.count("*").alias("copies")), "nodes")
     count, graph, chains = nodes.count(), None, None
     n_groups, idle = count, 0
@@ -228,7 +233,7 @@ def near_vectors(vectors: DataFrame, least: float, id_column: str = "vec_id", ve
         idle += 1
         if idle == IDLE_ROUNDS:
             raise RuntimeError(f"the neighbour graph still misses links after {IDLE_ROUNDS} rounds without a new one")
-    linked = members.join(_count_links(members, least), F.col("id") == F.col("node")).select("unit", "component", (F.col("links") - 1).alias("links"))
+    linked = members.join(_count_links(members, count, least), F.col("id") == F.col("node")).select("unit", "component", (F.col("links") - 1).alias("links"))
     named = units.join(linked, "unit").select(F.col("id").alias("own"), "links", "component").distinct()
     return rows.select("id").join(named, F.col("id") == F.col("own"), "left").select(
         F.col("id").alias(id_column), F.coalesce("links", F.lit(0)).alias("n_links"), F.coalesce("component", "id").alias("component_id"),

@@ -49,6 +49,14 @@ def test_near_vectors(spark, monkeypatch, leaf):
     assert near_vectors(table.where("false"), 0.95).count() == 0
 
 
+def test_one_vector_per_id(spark):
+    """An id with two vectors joins no groups: the smaller one stands for it, in every row."""
+    up, right = [0.0, 1.0], [1.0, 0.0]
+    table = spark.createDataFrame([(1, up), (2, right), (3, up), (3, right), (3, right)], "vec_id BIGINT, embedding ARRAY<DOUBLE>")
+    got = sorted(tuple(r) for r in near_vectors(table, 0.95).collect())
+    assert got == [(1, 1, 1, True), (2, 0, 2, True), (3, 1, 1, False), (3, 1, 1, False), (3, 1, 1, False)]
+
+
 def test_pairs_beside_a_large_group(spark, monkeypatch):
     # One narrow partition a round: the first round misses many pairs, but nothing of the large group.
     monkeypatch.setattr("stationflow.llm.vectors.LEAF", 40)
