@@ -17,7 +17,7 @@ from stationflow.plans.store import check_readings
 from stationflow.plans.topic import POSITION, positioned_readings
 from stationflow.schemas import MEASURE_COLUMNS
 from stationflow.session import run_folder, work_dir
-from stationflow.sinks.store import append_rows, stored_rows, write_rejects
+from stationflow.sinks.store import append_rows, correct_readings, on_dates, record_dates, stored_rows, write_rejects
 from stationflow.sources.tables import read_table
 
 PAIR = ["station_id", "record_time"]
@@ -92,6 +92,12 @@ def corrections(stored: DataFrame, sent: DataFrame) -> DataFrame:
         "s.id", "s.station_id", "s.record_time", *[f"m.{c}" for c in POSITION], differing.alias("differing"), *[f"m.{c}" for c in MEASURE_COLUMNS])
 
 
+def _sent_readings(spark: SparkSession, root: str, work: str) -> DataFrame:
+    """Readings of all messages with a station, each with its place on the topic."""
+    readings = positioned_readings(spark, root).where(F.col("station_id").isNotNull())
+    return _written(readings.withColumn("station_id", F.col("station_id").cast("bigint")), work, "sent")
+
+
 def stored_reading_corrections(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     """Readings of the recent export that were damaged after loading, with the values their messages carry.
 
@@ -99,9 +105,25 @@ def stored_reading_corrections(spark: SparkSession, root: str, work: str | None
     on days where they differ.
     """
     work = work or work_dir(spark, "stored_reading_corrections")
-    readings = positioned_readings(spark, root).where(F.col("station_id").isNotNull())
-    sent = _written(readings.withColumn("station_id", F.col("station_id").cast("bigint")), work, "sent")
-    return corrections(read_table(spark, root, "weather_data_recent"), sent)
+    return corrections(read_table(spark, root, "weather_data_recent"), _sent_readings(spark, root, work))
+
+
+def apply_reading_corrections(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+    """Repair damaged readings in the store, in place, with the values their messages carry.
+
+    The store lies below ``work``; the first run fills it with the recent
+    export.  Only record dates with damaged readings are rewritten.  Returns
+    the repaired readings as the store holds them afterwards, and which of
+    their columns changed; a further run finds nothing left to repair.
+    """
+    work = work or work_dir(spark, "apply_reading_corrections")
+    store = f"{work}/store"
+    if stored_rows(spark, store, "weather_data") is None:
+        append_rows(read_table(spark, root, "weather_data_recent"), store, "weather_data")
+    found = _written(corrections(stored_rows(spark, store, "weather_data"), _sent_readings(spark, root, work)), work, "corrections")
+    correct_readings(found, store, work)
+    repaired = on_dates(stored_rows(spark, store, "weather_data"), record_dates(found))
+    return repaired.join(found.select("id", "differing"), "id").select("id", *PAIR, "differing", *MEASURE_COLUMNS)
 
 
 def json_text(text: Column, spark: SparkSession) -> Column:

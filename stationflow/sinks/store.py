@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stationflow.operators.rules import conform_table
+from stationflow.schemas import MEASURE_COLUMNS
 from stationflow.session import run_folder
 from stationflow.sinks.files import by_record_date, with_record_date
 from stationflow.sources import paths
@@ -52,6 +53,25 @@ def on_dates(stored: DataFrame, dates: Sequence[dt.date]) -> DataFrame:
     return near.where(F.col("record_date").isin(list(dates))) if "record_date" in stored.columns else near
 
 
+def correct_readings(corrections: DataFrame, store: str, work: str) -> None:
+    """Write corrected measurements over the stored readings with the same ids.
+
+    Only the record dates of ``corrections`` are read.  Their readings are
+    written below ``work`` first and then take the place of those dates, so a
+    run that failed can be repeated.  Ids that the store lacks change nothing.
+    """
+    spark = corrections.sparkSession
+    stored, dates = stored_rows(spark, store, "weather_data"), record_dates(corrections)
+    if stored is None or not dates:
+        return
+    new = corrections.select("id", F.struct(*MEASURE_COLUMNS).alias("_new"))
+    values = {c: F.when(F.col("_new").isNotNull(), F.col(f"_new.{c}")).otherwise(F.col(c)) for c in MEASURE_COLUMNS}
+    staged = run_folder(work, "corrected")
+    on_dates(stored, dates).join(new, "id", "left").withColumns(values).select(stored.columns).write.parquet(staged)
+    by_record_date(spark.read.parquet(staged)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+        .partitionBy("record_date").parquet(table_path(store, "weather_data"))
+
+
 def write_rejects(checked: DataFrame, path: str) -> None:
     """Rows that break a rule, with the names of the rules in ``rules``."""
     checked.where(F.size("rules") > 0).write.mode("append").parquet(path)

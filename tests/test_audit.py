@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from stationflow.plans import audit, collector, forecasts, locations, topic
 from stationflow.schemas import MEASURE_COLUMNS
+from stationflow.sinks.store import stored_rows
 from stationflow.sources.tables import read_table, table_path
 from tests import message_rules as ref
 from tests.conftest import data_root
@@ -92,6 +93,20 @@ def test_corrections(spark, folder):
     assert got == want and (want or folder == "odd")
 
 
+@FOLDERS
+def test_applied_corrections(spark, tmp_path, folder):
+    """The store ends up as the export with exactly the corrected values, and a second run changes nothing."""
+    root, work = os.path.join(data_root(), folder), str(tmp_path)
+    want = {r["id"]: measures(r) for r in collected(spark, root, "weather_data_recent")}
+    found = {r["id"]: measures(r) for r in audit.stored_reading_corrections(spark, root).collect()}
+    got = {r["id"]: measures(r) for r in audit.apply_reading_corrections(spark, root, work).collect()}
+    assert got == found
+    for _ in range(2):
+        stored = stored_rows(spark, f"{work}/store", "weather_data").collect()
+        assert {r["id"]: measures(r) for r in stored} == want | found and len(stored) == len(want)
+        assert audit.apply_reading_corrections(spark, root, work).count() == 0
+
+
 def test_corrections_compare_rows_only_on_differing_days(spark):
     sent = topic.dedupe_readings(spark, ROOT).where("station_id IS NOT NULL").withColumn("station_id", F.col("station_id").cast("bigint"))
     stored = sent.drop("partition", "offset").withColumn("id", F.monotonically_increasing_id())
