@@ -7,6 +7,7 @@ import random
 import re
 import string
 from bisect import bisect_right
+from collections import Counter
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 
@@ -34,8 +35,9 @@ CONTEXT = re.compile("|".join(CONTEXT_WORDS), re.I | re.A)
 # A candidate follows a sensitive word within this many characters.
 REACH = 40
 RUN = re.compile(r"[A-Za-z0-9+/_=~-]{16,}")
-# Keys mix letters and digits; long plain words do not count.
-MIXED = re.compile(r"(?=[^0-9\s]{0,1000}[0-9])(?=[^A-Za-z\s]{0,1000}[A-Za-z])")
+# Paths and names are short words between these signs; a key has a longer part.
+SEPARATORS = re.compile(r"[/_=~-]")
+KEY_PART = 12
 # Signs that a candidate may start with although the key begins behind them.
 LEADING = "=_~-"
 # What stands between the lines of one key: white space, quotes, escapes, comment signs.
@@ -47,11 +49,11 @@ LINE_WIDTH, LAST_LINE_WIDTH = 32, 48
 # Text on either side of a candidate that primes the compressor.
 SURROUNDINGS = 1000
 
-# A candidate is reported when each character adds this many compressed bytes,
-# or this share of what random strings of its length and alphabet add.  Names
-# that the surroundings or the identifiers explain add 0.3 to 0.8 bytes.
+# A candidate is reported when it adds this share of the compressed bytes that
+# random strings of its length and alphabet add.  Ordinary names add about two thirds.
 NOVELTY = 0.85
-ALPHABETS = ("0123456789abcdef", "0123456789ABCDEF", string.digits + string.ascii_lowercase, string.digits + string.ascii_uppercase,
+ALPHABETS = (string.digits + "abcdef", string.digits + "ABCDEF", string.ascii_lowercase, string.ascii_uppercase,
+             string.digits + string.ascii_lowercase, string.digits + string.ascii_uppercase, string.ascii_letters,
              string.digits + string.ascii_letters + "+/")
 
 # Names that code often holds; the compressor knows them before it sees a candidate.
@@ -67,24 +69,52 @@ permission position prefix private_key process production property protocol prov
 reference refresh_token registry repository request resource response return schema secret_key selector sequence
 server service session_id settings signature singleton snapshot specification string subscription template
 temporary timestamp transaction transport undefined updated_at username validation value variable version window
-""".encode()
-# The same names as parts of longer ones.
-IDENTIFIERS += b"_".join(IDENTIFIERS.split()) + b"_\n"
+"""
+# Words of technical English that join the names, and those whose letters set the compressor's statistics.
+DICTIONARY_WORDS, SAMPLE_WORDS = 1000, 200
 
 Span = tuple[int, int, str]
 
 
+def _folded(text: str) -> bytes:
+    """Lower case, with the words of joined names apart."""
+    return re.sub(r"(?<=[a-z0-9])(?=[A-Z])", "_", text).lower().encode()
+
+
+@lru_cache(maxsize=1)
+def _known_words() -> tuple[bytes, bytes]:
+    """Words that explain a string, and a text with ordinary letters.
+
+    The words are the most frequent ones of Python's own language guide,
+    which every installation carries, so that no list has to be kept here.
+    """
+    from pydoc_data.topics import topics
+
+    counts = Counter(word for text in topics.values() for word in re.findall("[a-z]{3,}", text.lower()))
+    words = [word for word, _ in counts.most_common(3 * DICTIONARY_WORDS)]
+    # What is frequent comes last, where references to it are short.
+    frequent = [word for word in words if len(word) > 3][DICTIONARY_WORDS - 1::-1]
+    sample = random.Random(0).sample(words[:len(words) // 2], SAMPLE_WORDS)
+    # Names stand there alone and as parts of longer ones.
+    names = IDENTIFIERS.split()
+    return " ".join(["_".join([*frequent, *names]), *names]).encode(), "_".join([*sample, string.digits, "/"]).encode()
+
+
 def novelty(candidate: str, before: str, after: str) -> float:
     """Compressed bytes per character that ``candidate`` adds to its surroundings.
 
-    The surrounding text and the identifiers prime the compressor as a
-    dictionary, so that names used nearby or common in code cost little.
+    The surrounding text and common words prime the compressor as a
+    dictionary, so that names used nearby or common in code cost little.  A
+    text of ordinary words goes ahead of the candidate: it makes frequent
+    letters cheap, which a short string alone could not.
     """
     import zstandard
 
-    primed = zstandard.ZstdCompressionDict(IDENTIFIERS + f"{after}\n{before}".encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+    words, sample = _known_words()
+    primed = zstandard.ZstdCompressionDict(b"\n".join([_folded(after), _folded(before), words]), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+    primed.precompute_compress(level=19)
     size = zstandard.ZstdCompressor(level=19, dict_data=primed, write_content_size=False).compress
-    return (len(size(candidate.encode())) - len(size(b""))) / len(candidate)
+    return (len(size(sample + _folded(candidate))) - len(size(sample))) / len(candidate)
 
 
 def _patterns(text: str) -> list[Span]:
@@ -100,7 +130,7 @@ def _patterns(text: str) -> list[Span]:
 @lru_cache(maxsize=4096)
 def _random_novelty(alphabet: str, length: int) -> float:
     digits = random.Random(length)
-    return sum(novelty("".join(digits.choices(alphabet, k=length)), "", "") for _ in range(4)) / 4
+    return sum(novelty("".join(digits.choices(alphabet, k=length)), "", "") for _ in range(8)) / 8
 
 
 def _least_novelty(candidate: str) -> float:
@@ -109,7 +139,7 @@ def _least_novelty(candidate: str) -> float:
     alphabet = next((a for a in ALPHABETS if used <= set(a)), ALPHABETS[-1])
     # Costs change slowly with the length, so that few lengths need a trial.
     step = 1 << max(0, len(candidate).bit_length() - 5)
-    return NOVELTY * min(1.0, _random_novelty(alphabet, min(len(candidate) // step * step, 1 << 14)))
+    return NOVELTY * _random_novelty(alphabet, min(len(candidate) // step * step, 1 << 14))
 
 
 def _lines(text: str, start: int, end: int) -> list[tuple[int, int]]:
@@ -175,10 +205,8 @@ def _novel(text: str, known: list[Span]) -> list[Span]:
             if end - start < 16 or end - start >= last or SURROUNDINGS < end - start > 0.9 * last or 1 in taken[start:end]:
                 continue
             judged[end] = end - start
-            if not MIXED.match(text, start):
-                continue
             key = end - len(text[start:end].lstrip(LEADING))
-            if key == end:
+            if text[key:end].isdigit() or max(map(len, SEPARATORS.split(text[key:end]))) < KEY_PART:
                 continue
             lines = _lines(text, key, end)
             if _is_random(text, lines):
@@ -217,8 +245,8 @@ def scan_secrets(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     Fixed patterns find assignments to sensitive names, access key ids and
     long hexadecimal strings.  Strings near other sensitive words are judged
     by novelty: the bytes they add when a zstandard compressor already knows
-    the code around them and common identifiers, held against those of random
-    strings.  A key over many lines has one finding a line, and every copy of
+    the code around them and common words, held against those of random
+    strings.  Numbers, paths and names made of short words are no findings.  A key over many lines has one finding a line, and every copy of
     a key in the text is a finding.
 
     One row per input row: the id, ``spans`` (start, end, kind; code points,

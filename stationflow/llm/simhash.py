@@ -37,15 +37,16 @@ def _fingerprint(text: str | None, words: int) -> int:
 
 
 def fingerprints(docs: DataFrame, words: int, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """``id`` and 64-bit ``fingerprint`` of every whole text."""
-    texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
+    """``id``, a hash ``text_hash`` and the 64-bit ``fingerprint`` of every whole text."""
+    texts = docs.select(F.col(id_column).cast("long").alias("id"), F.xxhash64(text_column).alias("text_hash"), F.col(text_column).alias("text"))
 
     def make():
         def apply(batch: pa.RecordBatch) -> pa.RecordBatch:
             marks = [_fingerprint(text, words) for text in batch.column("text").to_pylist()]
-            return pa.record_batch([batch.column("id"), pa.array(marks, pa.int64())], names=["id", "fingerprint"])
+            return pa.record_batch([batch.column("id"), batch.column("text_hash"), pa.array(marks, pa.int64())],
+                                   names=["id", "text_hash", "fingerprint"])
         return apply
-    return map_texts(texts, make, "id bigint, fingerprint bigint")
+    return map_texts(texts, make, "id bigint, text_hash bigint, fingerprint bigint")
 
 
 def _masks(bits: int, radius: int) -> list[np.ndarray]:
@@ -108,6 +109,18 @@ def near_links(marks: DataFrame, max_bits: int) -> DataFrame:
     return dealt.groupBy("cell").applyInPandas(collide, "a bigint, b bigint")
 
 
+def _grouped(docs: DataFrame, words: int, max_bits: int, id_column: str, text_column: str) -> DataFrame:
+    """Fingerprints with their ``group``, and ``first``: the smallest id and text hash in it."""
+    marks = stored(fingerprints(docs, words, id_column, text_column), "fingerprints")
+    # Groups join fingerprints, not ids: an id with two texts does not tie their groups together.
+    distinct = marks.where("id IS NOT NULL").groupBy("fingerprint").agg(F.min(F.struct("id", "text_hash")).alias("first"))
+    groups = components(near_links(distinct.select("fingerprint", F.col("fingerprint").alias("id")), max_bits))
+    named = distinct.join(groups, F.col("fingerprint") == F.col("node"), "left").select(
+        F.col("fingerprint").alias("mark"), F.coalesce("component", "fingerprint").alias("group"), "first")
+    firsts = named.groupBy("group").agg(F.min("first").alias("first"))
+    return marks.join(named.drop("first").join(firsts, "group"), (F.col("fingerprint") == F.col("mark")) & F.col("id").isNotNull(), "left")
+
+
 def near_copies(docs: DataFrame, words: int, max_bits: int, id_column: str = "doc_id",
                 text_column: str = "text") -> DataFrame:
     """SimHash fingerprint and group of near copies of every document.
@@ -121,24 +134,25 @@ def near_copies(docs: DataFrame, words: int, max_bits: int, id_column: str = "do
     One row per input row, other columns ignored.  A null or empty text has
     fingerprint zero and links like any other.  A row without id keeps its
     fingerprint, joins no group and has a null component.  Repeated rows
-    share their group; an empty table gives an empty result.
+    share their group, and different texts with one id may be in different
+    groups; an empty table gives an empty result.
     """
-    marks = stored(fingerprints(docs, words, id_column, text_column), "fingerprints")
-    distinct = marks.where("id IS NOT NULL").groupBy("fingerprint").agg(F.min("id").alias("id"))
-    groups = components(near_links(distinct, max_bits))
-    named = distinct.join(groups, F.col("id") == F.col("node"), "left").select(
-        F.col("fingerprint").alias("mark"), F.coalesce("component", "id").alias("component_id"))
-    return marks.join(named, (F.col("fingerprint") == F.col("mark")) & F.col("id").isNotNull(), "left").select(
-        F.col("id").alias(id_column), F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+    return _grouped(docs, words, max_bits, id_column, text_column).select(
+        F.col("id").alias(id_column), F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), F.col("first.id").alias("component_id"))
 
 
 def drop_near_copies(docs: DataFrame, words: int, max_bits: int, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """One document of each group of near copies, with all its columns: the one with the smallest id.
 
-    Of rows that repeat an id, one stays.  Rows without id all stay.
+    Texts are told apart by id and hash, so an id that stands for several
+    different texts keeps one of each group.  Of repeated rows, one stays.
+    Rows without id all stay.
     """
-    single = docs.join(near_copies(docs, words, max_bits, id_column, text_column).where(F.col(id_column) != F.col("component_id"))
-                      .select(id_column).distinct(), id_column, "left_anti").select(docs.columns)
-    rank = F.row_number().over(Window.partitionBy(id_column).orderBy(id_column))
-    number = spare_name(docs, "number")
-    return single.withColumn(number, rank).where((F.col(number) == 1) | F.col(id_column).isNull()).drop(number)
+    key, number = spare_name(docs, "key"), spare_name(docs, "number")
+    keyed = docs.withColumn(key, F.struct(F.col(id_column).cast("long").alias("id"), F.xxhash64(text_column).alias("text_hash")))
+    copies = _grouped(docs, words, max_bits, id_column, text_column).select(F.struct("id", "text_hash").alias(key), "first")
+    single = keyed.join(copies.where(F.col(key) != F.col("first")).select(key).distinct(), key, "left_anti")
+    # Rows without id are each on their own, so that they neither drop out nor meet in one task.
+    alone = F.when(F.col(id_column).isNull(), F.monotonically_increasing_id())
+    repeats = Window.partitionBy(key, alone).orderBy(key)
+    return single.withColumn(number, F.row_number().over(repeats)).where(F.col(number) == 1).select(docs.columns)
