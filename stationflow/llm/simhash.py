@@ -148,11 +148,12 @@ def drop_near_copies(docs: DataFrame, words: int, max_bits: int, id_column: str
     different texts keeps one of each group.  Of repeated rows, one stays.
     Rows without id all stay.
     """
-    key, number = spare_name(docs, "key"), spare_name(docs, "number")
-    keyed = docs.withColumn(key, F.struct(F.col(id_column).cast("long").alias("id"), F.xxhash64(text_column).alias("text_hash")))
-    copies = _grouped(docs, words, max_bits, id_column, text_column).select(F.struct("id", "text_hash").alias(key), "first")
-    single = keyed.join(copies.where(F.col(key) != F.col("first")).select(key).distinct(), key, "left_anti")
-    # Rows without id are each on their own, so that they neither drop out nor meet in one task.
+    id_key, text_key, number = spare_name(docs, "id_key"), spare_name(docs, "text_key"), spare_name(docs, "number")
+    keyed = docs.withColumn(id_key, F.col(id_column).cast("long")).withColumn(text_key, F.xxhash64(text_column))
+    copies = _grouped(docs, words, max_bits, id_column, text_column).where(F.struct("id", "text_hash") != F.col("first")).select(
+        F.col("id").alias(id_key), F.col("text_hash").alias(text_key)).distinct()
+    single = keyed.join(copies, [id_key, text_key], "left_anti")
+    # Rows without id are each on their own, so that none drops out as a repeat.
     alone = F.when(F.col(id_column).isNull(), F.monotonically_increasing_id())
-    repeats = Window.partitionBy(key, alone).orderBy(key)
+    repeats = Window.partitionBy(id_key, text_key, alone).orderBy(id_key)
     return single.withColumn(number, F.row_number().over(repeats)).where(F.col(number) == 1).select(docs.columns)
