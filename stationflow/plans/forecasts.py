@@ -48,6 +48,7 @@ def forecast_verification(spark: SparkSession, root: str) -> DataFrame:
         *[F.col(c).alias(f"_{c}") for c in ELEMENTS])
     observed = first_by(readings, ["station_id", "forecast_for"], [F.col("record_time")], many_keys=True)
     errors = F.array(*[F.struct(F.lit(c).alias("element"), (F.col(c).cast("double") - F.col(f"_{c}").cast("double")).alias("error")) for c in ELEMENTS])
-    rows = predicted.join(observed, ["station_id", "forecast_for"]).select("station_id", "lead_hours", F.inline(errors)).where("error IS NOT NULL")
+    # Spark takes columns read from messages for far smaller than they are and would broadcast all readings.
+    rows = predicted.join(observed.hint("merge"), ["station_id", "forecast_for"]).select("station_id", "lead_hours", F.inline(errors)).where("error IS NOT NULL")
     return rows.groupBy("station_id", "element", "lead_hours").agg(
         F.count("*").alias("forecasts"), F.avg("error").alias("mean_error"), F.avg(F.abs("error")).alias("mean_abs_error"))

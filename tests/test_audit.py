@@ -195,6 +195,12 @@ def test_merged_locations(spark, tmp_path, folder):
         return "".join(c for c in letters if not unicodedata.combining(c))
     want, above = set(), {}
     for table, parent in locations.PARENTS.items():
+def test_forecasts_are_not_joined_by_broadcast(spark):
+    """Readings of the whole topic don't fit in the memory of the driver."""
+    got = forecasts.forecast_verification(spark, os.path.join(data_root(), "sf0.001"))
+    assert "Broadcast" not in got._jdf.queryExecution().executedPlan().toString()
+
+
         rows, kept = {}, {}
         for r in collected(spark, root, table):
             name, up = r[locations.NAME_COLUMNS[table]], r[parent] if parent else None
