@@ -53,6 +53,14 @@ def archive_topic_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     ).where(F.col("in_archive") != F.col("in_topic"))
 
 
+def missing_on_topic(objects: DataFrame, readings: DataFrame) -> DataFrame:
+    """Archive objects with a station whose station and time none of ``readings`` has: ``object_key`` and ``message``."""
+    replayed = text_readings(objects, "body", keep=("object_key", "body")).where(F.col("station_id").isNotNull())
+    on_topic = readings.where(F.col("station_id").isNotNull()).select(*PAIR).distinct()
+    # Spark takes columns read from messages for far smaller than they are and would broadcast the whole topic's pairs.
+    return replayed.join(on_topic.hint("merge"), PAIR, "left_anti").select("object_key", F.col("body").alias("message"))
+
+
 def republish_missing_observations(spark: SparkSession, root: str, work: str | None = None,
                                    publish: Callable[[DataFrame], None] | None = None) -> DataFrame:
     """Publish the archive objects whose reading never reached the topic; returns keys and values.
@@ -61,11 +69,7 @@ def republish_missing_observations(spark: SparkSession, root: str, work: str | N
     values go to a folder in the form of a topic export.
     """
     work = work or work_dir(spark, "republish")
-    objs = archive(spark, root)
-    replayed = text_readings(objs, "body", keep=("object_key", "body")).where(F.col("station_id").isNotNull())
-    on_topic = topic_to_readings(spark, root).where(F.col("station_id").isNotNull()).select(*PAIR).distinct()
-    missing = replayed.join(on_topic, PAIR, "left_anti")
-    missing.select("object_key", F.col("body").alias("message")).write.parquet(f"{work}/messages")
+    missing_on_topic(archive(spark, root), topic_to_readings(spark, root)).write.parquet(f"{work}/messages")
     messages = spark.read.parquet(f"{work}/messages")
     if publish:
         publish(messages)

@@ -213,3 +213,10 @@ def test_archive_replay_and_reconciliation(spark, case):
                if r["station_id"] is not None and (r["station_id"], r["record_time"]) not in t_pairs]
     df = archive.republish_missing_observations(spark, root)
     assert_same_rows(spark_rows(df), rows_of(missing, df.columns, 6), "republish")
+
+
+def test_missing_observations_are_not_found_by_broadcast(spark):
+    """The pairs of the whole topic don't fit in the memory of the driver."""
+    root = os.path.join(data_root(), "sf0.001")
+    got = archive.missing_on_topic(archive.archive(spark, root), topic.topic_to_readings(spark, root))
+    assert "Broadcast" not in got._jdf.queryExecution().executedPlan().toString()
