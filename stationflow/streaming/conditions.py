@@ -1,77 +1,53 @@
 """Each city's weather per hour, kept up to date from the topic stream.
 
 An observation can reach the topic several times, and a copy that counts for
-less may come first.  An aggregate cannot take such a copy back, so the state
-of a city's hour holds its readings, and every change is summed up anew.
+less may come first.  An aggregate of values cannot take such a copy back, so
+the state of a city's hour holds its readings, and every change is summed up
+anew.
 """
 
 from __future__ import annotations
 
-import datetime as dt
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from stationflow.functions.time import hour_of
 from stationflow.operators.locations import resolve_ids
-from stationflow.operators.ranking import first_by
 from stationflow.operators.readings import topic_readings
 from stationflow.session import RECOMMENDED_CONF
-from stationflow.streaming.runner import BATCH_COLUMN, batch_writer, read_batches, start
+from stationflow.streaming.runner import latest_rows, start, write_batch
 
 CITY_HOUR = ["city_id", "hour"]
-CONDITIONS_SCHEMA = ("city_id bigint, hour timestamp_ntz, city_name string, stations bigint, readings bigint, "
-                     "avg_temp_c double, avg_pressure double, max_wind_kmph float, version bigint")
-_READING = "station_id int, second bigint, partition int, offset bigint, temp_c double, pressure float, wind float"
-_COLUMNS = [field.split()[0] for field in _READING.split(", ")]
-
-
-def _mean(values: list) -> float | None:
-    present = [float(v) for v in values if v is not None]
-    return sum(present) / len(present) if present else None
-
-
-class CityHour(StatefulProcessor):
-    """Holds the readings of one city and hour: per station and time, the one that the topic holds first."""
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self._kept = handle.getListState("readings", _READING)
-        self._version = handle.getValueState("version", "version bigint")
-
-    def handleInputRows(self, key: tuple, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        kept = {(r[0], r[1]): tuple(r) for r in self._kept.get()}
-        changed, city = False, None
-        for batch in rows:
-            city = batch["city_name"].iloc[0]
-            values = batch[_COLUMNS].astype(object)
-            for row in values.where(values.notna(), None).itertuples(index=False, name=None):
-                known = kept.get(row[:2])
-                if known is None or row[2:4] < known[2:4]:
-                    kept[row[:2]], changed = row, True
-        if not changed:
-            return
-        self._kept.put(list(kept.values()))
-        # Spark can hand over the rows of one batch in several calls, and each gives a row.
-        version = self._version.get()[0] + 1 if self._version.exists() else 1
-        self._version.update((version,))
-        readings = [kept[pair] for pair in sorted(kept)]
-        winds = [r[6] for r in readings if r[6] is not None]
-        yield pd.DataFrame({
-            "city_id": [key[0]], "hour": [dt.datetime(1970, 1, 1) + dt.timedelta(hours=readings[0][1] // 3600)], "city_name": [city],
-            "stations": [len({r[0] for r in readings})], "readings": [len(readings)], "avg_temp_c": [_mean([r[4] for r in readings])],
-            "avg_pressure": [_mean([r[5] for r in readings])], "max_wind_kmph": [max(winds, default=None)], "version": [version]})
-
-    def close(self) -> None:
-        pass
+# The order counts: readings sort by station and time, then by their place on the topic.
+_READING = ["station_id", "second", "partition", "offset", "temp_c", "pressure", "wind"]
+
+
+def _mean(readings: str, field: str) -> Column:
+    present = F.filter(F.transform(readings, lambda r: r[field].cast("double")), lambda v: v.isNotNull())
+    return F.when(F.size(present) > 0, F.aggregate(present, F.lit(0.0), lambda total, v: total + v) / F.size(present))
+
+
+def summed_hours(hours: DataFrame) -> DataFrame:
+    """The weather of each city and hour from its ``seen`` readings: per station and time, the one that the topic holds first."""
+    # Generators keep the steps apart, so that each hour is sorted once.
+    rows = hours.select(*CITY_HOUR, "city_name", F.inline(F.array(F.struct(F.array_sort("seen").alias("seen")))))
+
+    def first(reading: Column, place: Column) -> Column:
+        before = F.get("seen", place - 1)
+        return (place == 0) | (reading["station_id"] != before["station_id"]) | (reading["second"] != before["second"])
+    rows = rows.select(*CITY_HOUR, "city_name", F.inline(F.array(F.struct(F.filter("seen", first).alias("kept")))))
+    return rows.select(
+        *CITY_HOUR, "city_name", F.size(F.array_distinct("kept.station_id")).cast("bigint").alias("stations"), F.size("kept").cast("bigint").alias("readings"),
+        _mean("kept", "temp_c").alias("avg_temp_c"), _mean("kept", "pressure").alias("avg_pressure"), F.array_max("kept.wind").alias("max_wind_kmph"))
 
 
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Streams started meanwhile keep their state in RocksDB, which this kind of state needs."""
+    """Streams started meanwhile keep their state in RocksDB, so that it can outgrow memory."""
     name = "spark.sql.streaming.stateStore.providerClass"
     before = spark.conf.get(name, None)
     spark.conf.set(name, RECOMMENDED_CONF[name])
@@ -90,7 +66,7 @@ def start_city_hourly_conditions(
     """Log the hours that each micro-batch changed; ``current_conditions`` reads the table that results.
 
     A reading counts in its hour however late it comes, so state is never
-    dropped: one small row for each distinct reading.
+    dropped: one small row for each message.
     """
     home = resolve_ids(stations, "station_name").select(F.col("id").alias("_station"), "city_id") \
         .join(resolve_ids(cities, "city_name").select(F.col("id").alias("city_id"), "city_name"), "city_id", "left") \
@@ -99,12 +75,14 @@ def start_city_hourly_conditions(
     rows = readings.join(home, F.col("station_id") == F.col("_station")).select(
         "city_id", hour_of(F.col("record_time")).alias("hour"), "city_name", "station_id", F.unix_timestamp("record_time").alias("second"),
         "partition", "offset", F.col("temp_c").cast("double").alias("temp_c"), "pressure", F.col("windspeed_kmph").alias("wind"))
-    hours = rows.groupBy(*CITY_HOUR).transformWithStateInPandas(CityHour(), CONDITIONS_SCHEMA, "Update", "None")
+    hours = rows.groupBy(*CITY_HOUR).agg(F.max("city_name").alias("city_name"), F.collect_set(F.struct(*_READING)).alias("seen"))
+
+    def log(changed: DataFrame, batch_id: int) -> None:
+        write_batch(summed_hours(changed), log_path, batch_id)
     with _state_on_disk(records.sparkSession):
-        return start(hours.writeStream.outputMode("update").foreachBatch(batch_writer(log_path)), checkpoint, trigger)
+        return start(hours.writeStream.outputMode("update").foreachBatch(log), checkpoint, trigger)
 
 
 def current_conditions(spark: SparkSession, log_path: str) -> DataFrame:
-    """The latest version of every city and hour in the log."""
-    rows = read_batches(spark, log_path).drop(BATCH_COLUMN)
-    return first_by(rows, CITY_HOUR, [F.col("version")], columns=[c for c in rows.columns if c not in (*CITY_HOUR, "version")], largest=True)
+    """The latest row of every city and hour in the log."""
+    return latest_rows(spark, log_path, CITY_HOUR)

@@ -18,7 +18,7 @@ from stationflow.plans import collector, locations, store, topic
 from stationflow.sinks.files import read_archive, write_archive_objects
 from stationflow.sources.tables import read_table
 from stationflow.streaming.collect import archive_to, deliver, publish_to_files, start_collect_observations
-from stationflow.streaming.conditions import current_conditions, start_city_hourly_conditions
+from stationflow.streaming.conditions import current_conditions, start_city_hourly_conditions, summed_hours
 from stationflow.streaming.runner import latest_rows, newest_batch, read_batches, run_to_end
 from stationflow.streaming.topic import (
     start_dedupe_messages,
@@ -189,6 +189,14 @@ def test_city_conditions_do_not_depend_on_batches(spark):
     assert_same_rows(spark_rows(got.select(*want.columns)), spark_rows(want), "city conditions")
 
 
+def test_city_hour_counts_the_first_copy(spark):
+    """Copies of one reading count once, with the values of the copy that the topic holds first."""
+    seen = [(1, 60, 0, 9, 5.0, 1000.0, 3.0), (1, 60, 0, 2, 1.0, None, 2.0), (1, 60, 1, 1, 9.0, 1.0, 99.0), (2, 60, 1, 5, 4.0, 990.0, None)]
+    rows = spark.createDataFrame([(7, None, "Town", seen)], "city_id bigint, hour timestamp_ntz, city_name string, seen array<struct<station_id:int, "
+                                 "second:bigint, partition:int, offset:bigint, temp_c:double, pressure:float, wind:float>>")
+    assert [tuple(r) for r in summed_hours(rows).collect()] == [(7, None, "Town", 2, 2, 2.5, 990.0, 2.0)]
+
+
 def test_every_output_is_tried(spark):
     seen = []
 
