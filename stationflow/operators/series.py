@@ -46,23 +46,34 @@ def trailing_window_stats(
     """Per reading: count and mean of non-NULL ``value_col`` of the same station
     with record_time in (t - seconds, t].
 
-    Each row is placed in its own day bucket and, as a halo row, in the next
-    day's bucket; a range window inside (station, day) then sees the full
-    look-back (``seconds`` must not exceed one day).  Halo rows are dropped
-    after the window.  Times are whole seconds.
+    Each value enters a running sum at its own time and leaves it ``seconds``
+    later, so the work grows with the rows and not with the rows in a window.
+    Sums run inside (station, day); values of the day before enter ahead of
+    the day's first second (``seconds`` must not exceed one day).  Times are
+    whole seconds and values whole numbers, whose sums are exact.
     """
     if seconds > 86400:
-        raise ValueError("look-back longer than one day needs more halo buckets")
-    day = F.datediff(F.to_date("record_time"), F.lit("1970-01-01"))
-    own = readings.withColumn("_bucket", day).withColumn("_own", F.lit(True))
-    halo = readings.withColumn("_bucket", day + F.lit(1)).withColumn("_own", F.lit(False))
-    both = own.unionByName(halo).withColumn("_sec", epoch_seconds(F.col("record_time")))
-    w = Window.partitionBy("station_id", "_bucket").orderBy("_sec").rangeBetween(-(seconds - 1), 0)
+        raise ValueError("look-back longer than one day needs more days before")
+    day = F.floor(F.col("_sec") / F.lit(86400))
+    timed = readings.withColumn("_sec", epoch_seconds(F.col("record_time"))).withColumn("_bucket", day)
+    own = timed.withColumn("_sign", F.lit(1)).withColumn("_own", F.lit(True))
+    empty = [F.lit(None).cast(t).alias(c) for c, t in readings.dtypes if c not in ("station_id", value_col)]
+    leaving = F.col("_sec") + F.lit(seconds)
+    next_day = (F.col("_bucket") + 1) * 86400
+    steps = F.array(
+        F.struct(leaving.alias("_at"), F.floor(leaving / F.lit(86400)).alias("_in"), F.lit(-1).alias("_sign")),
+        F.when(leaving >= next_day, F.struct((next_day - 1).alias("_at"), (F.col("_bucket") + 1).alias("_in"), F.lit(1).alias("_sign"))))
+    others = timed.where(F.col(value_col).isNotNull()).select("station_id", value_col, F.inline(F.array_compact(steps))) \
+        .select("station_id", value_col, *empty, F.col("_at").alias("_sec"), F.col("_in").alias("_bucket"), "_sign", F.lit(False).alias("_own"))
+    w = Window.partitionBy("station_id", "_bucket").orderBy("_sec").rangeBetween(Window.unboundedPreceding, 0)
+    count = F.sum(F.when(F.col(value_col).isNotNull(), F.col("_sign")).otherwise(0)).over(w)
+    total = F.sum(F.col(value_col).cast("bigint") * F.col("_sign")).over(w)
     return (
-        both.withColumn(count_col, F.count(value_col).over(w))
-        .withColumn(mean_col, F.avg(F.col(value_col).cast("double")).over(w))
+        own.unionByName(others)
+        .withColumn(count_col, count)
+        .withColumn(mean_col, F.when(F.col(count_col) > 0, total.cast("double") / F.col(count_col)))
         .where(F.col("_own"))
-        .drop("_bucket", "_own", "_sec")
+        .drop("_bucket", "_own", "_sec", "_sign")
     )
 
 

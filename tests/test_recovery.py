@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from stationflow.operators.series import trailing_window_stats
 from stationflow.plans import archive, collector, history, locations, models, recovery, store
 from stationflow.sources.tables import read_table
 from stationflow.streaming.collect import publish_to_files
@@ -93,6 +94,20 @@ def test_models_meet_their_quality(spark):
     assert errors[0] <= errors[1]
 
 
+def test_rolling_mean_of_a_busy_station(spark):
+    """A reading every two seconds: each value enters and leaves a running sum instead of being read again for every row."""
+    start = F.lit("2025-01-01 00:00:00").cast("timestamp_ntz")
+    rows = spark.range(60_000).select("id", F.lit(1).alias("station_id"), (start + F.make_dt_interval(secs=F.col("id") * 2)).alias("record_time"),
+                                      F.when(F.col("id") % 10 > 0, F.col("id") % 7).cast("smallint").alias("temp_c"))
+    got = trailing_window_stats(rows, "temp_c", 86400, "n", "mean")
+    assert "specifiedwindowframe(RangeFrame, unboundedpreceding$(), currentrow$())" in got._jdf.queryExecution().analyzed().toString()
+    found = {r["id"]: (r["n"], r["mean"]) for r in got.where("id IN (0, 1, 43199, 43200, 43201, 59999)").collect()}
+    for i, pair in found.items():
+        values = [j % 7 for j in range(max(0, i - 43199), i + 1) if j % 10]
+        assert pair == (len(values), sum(values) / len(values) if values else None)
+    assert len(found) == 6
+
+
 def test_climate_clusters_are_settled(spark):
     rows = models.station_climate_clusters(spark, ROOT).toPandas()
     features = rows[["mean_temp_c", "diurnal_range_c", "daily_precip_mm", "mean_cloud_cover"]]
