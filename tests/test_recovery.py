@@ -94,6 +94,12 @@ def test_models_meet_their_quality(spark):
     assert errors[0] <= errors[1]
 
 
+def test_training_parts_grow_with_the_rows(spark):
+    rows = spark.range(1000)
+    assert models.in_even_parts(rows, ["id"], 1000).rdd.getNumPartitions() == rows.rdd.getNumPartitions()
+    assert models.in_even_parts(rows, ["id"], 400 * models.ROWS_PER_TASK).rdd.getNumPartitions() == 400
+
+
 def test_rolling_mean_of_a_busy_station(spark):
     """A reading every two seconds: each value enters and leaves a running sum instead of being read again for every row."""
     start = F.lit("2025-01-01 00:00:00").cast("timestamp_ntz")
