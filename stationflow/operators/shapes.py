@@ -17,9 +17,10 @@ _MAP, _LIST = "map<string,variant>", "array<variant>"
 
 def value_type(value: Column) -> Column:
     """The JSON type of a VARIANT value."""
-    name = F.schema_of_variant(value)
-    return (F.when(name.startswith("OBJECT"), "object").when(name.startswith("ARRAY"), "array")
-            .when(name == "STRING", "string").when(name == "BOOLEAN", "boolean").when(name == "VOID", "null").otherwise("number"))
+    names = {"OBJ": "object", "ARR": "array", "STR": "string", "BOO": "boolean", "VOI": "null"}
+    # A lookup reads the value once; a chain of conditions would read it again for each of them.
+    lookup = F.create_map(*[F.lit(x) for pair in names.items() for x in pair])
+    return F.coalesce(F.try_element_at(lookup, F.substring(F.schema_of_variant(value), 1, 3)), F.lit("number"))
 
 
 def _children(node: Column) -> Column:
@@ -41,19 +42,24 @@ def message_shapes(messages: DataFrame, value: str, keys: list[str], work: str)
     there is no limit to the depth.
     """
     top = F.array(F.struct(F.lit("").alias("path"), F.col(value).alias("value")))
-    rows = messages.select(*keys, F.array().cast("array<struct<path:string,type:string>>").alias("found"), top.alias("nodes"))
+    rows = messages.select(*keys, F.array().cast("array<string>").alias("found"), top.alias("nodes"))
     done = []
     while True:
         for _ in range(_LEVELS):
-            # A generator keeps each level a step of its own, computed once for both of its uses.
+            # Generators keep each step of a level apart, computed once for all of its uses.
             rows = rows.select(*keys, "found", F.inline(F.array(F.struct(F.flatten(F.transform("nodes", _children)).alias("nodes")))))
-            types = F.transform("nodes", lambda n: F.struct(n["path"].alias("path"), value_type(n["value"]).alias("type")))
-            rows = rows.select(*keys, F.array_union("found", types).alias("found"),
-                               F.filter("nodes", lambda n: value_type(n["value"]).isin("object", "array")).alias("nodes"))
+            typed = F.transform("nodes", lambda n: F.struct(n["path"].alias("path"), n["value"].alias("value"), value_type(n["value"]).alias("type")))
+            rows = rows.select(*keys, "found", F.inline(F.array(F.struct(typed.alias("nodes")))))
+            # Spark hashes texts in a union, but compares structs pair by pair.
+            types = F.transform("nodes", lambda n: F.concat(n["type"], F.lit(":"), n["path"]))
+            deeper = F.transform(F.filter("nodes", lambda n: n["type"].isin("object", "array")), lambda n: F.struct(n["path"].alias("path"), n["value"].alias("value")))
+            rows = rows.select(*keys, F.array_union("found", types).alias("found"), deeper.alias("nodes"))
         path = run_folder(work, "shapes")
         rows.write.parquet(path)
         walked = messages.sparkSession.read.parquet(path)
-        done.append(walked.where(F.size("nodes") == 0).select(*keys, F.inline("found")))
+        done.append(walked.where(F.size("nodes") == 0).select(*keys, F.explode("found").alias("_found")))
         rows = walked.where(F.size("nodes") > 0)
         if rows.isEmpty():
-            return reduce(DataFrame.unionByName, done).groupBy(*keys, "path", F.col("type").alias("value_type")).agg(F.count("*").alias("messages"))
+            counts = reduce(DataFrame.unionByName, done).groupBy(*keys, "_found").agg(F.count("*").alias("messages"))
+            place = F.instr("_found", ":")
+            return counts.select(*keys, F.substr("_found", place + 1).alias("path"), F.substr("_found", F.lit(1), place - 1).alias("value_type"), "messages")

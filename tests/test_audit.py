@@ -12,6 +12,7 @@ from statistics import fmean
 import pytest
 from pyspark.sql import functions as F
 
+from stationflow.operators.shapes import message_shapes
 from stationflow.plans import audit, collector, forecasts, locations, topic
 from stationflow.schemas import MEASURE_COLUMNS
 from stationflow.sinks.store import stored_rows
@@ -65,6 +66,14 @@ def test_schema_history_of_nested_and_changing_values(spark, tmp_path):
     assert got == dict(want) and got["b[].c[].d.e.f", "number"] == 1
 
 
+def test_schema_of_a_wide_message(spark, tmp_path):
+    """Thousands of keys, which are not compared pair by pair."""
+    keys = [f"k:{i}" for i in range(5000)]
+    rows = spark.range(1).select(F.lit("{" + ",".join(f'"{k}":[1]' for k in keys) + "}").alias("text"))
+    got = message_shapes(rows.select(F.lit(1).alias("day"), F.parse_json("text").alias("value")), "value", ["day"], str(tmp_path))
+    assert {tuple(r) for r in got.select("path", "value_type", "messages").collect()} == {(k + end, kind, 1) for k in keys for end, kind in (("", "array"), ("[]", "number"))}
+
+
 def sent_readings(spark, root):
     """Readings of each station and time, in topic order, with their positions."""
     out = defaultdict(list)
@@ -186,6 +195,12 @@ def test_forecasts_against_readings(spark, folder):
     assert sorted(tuple(round(v, 6) if isinstance(v, float) else v for v in r) for r in got.collect()) == want
 
 
+def test_forecasts_are_not_joined_by_broadcast(spark):
+    """Readings of the whole topic don't fit in the memory of the driver."""
+    got = forecasts.forecast_verification(spark, os.path.join(data_root(), "sf0.001"))
+    assert "Broadcast" not in got._jdf.queryExecution().executedPlan().toString()
+
+
 @FOLDERS
 def test_merged_locations(spark, tmp_path, folder):
     root = os.path.join(data_root(), folder)
@@ -195,12 +210,6 @@ def test_merged_locations(spark, tmp_path, folder):
         return "".join(c for c in letters if not unicodedata.combining(c))
     want, above = set(), {}
     for table, parent in locations.PARENTS.items():
-def test_forecasts_are_not_joined_by_broadcast(spark):
-    """Readings of the whole topic don't fit in the memory of the driver."""
-    got = forecasts.forecast_verification(spark, os.path.join(data_root(), "sf0.001"))
-    assert "Broadcast" not in got._jdf.queryExecution().executedPlan().toString()
-
-
         rows, kept = {}, {}
         for r in collected(spark, root, table):
             name, up = r[locations.NAME_COLUMNS[table]], r[parent] if parent else None
